@@ -38,3 +38,17 @@ def wall_to_instant(wall: Column, tz: str = MARKET_TZ) -> Column:
 def minute_of_day(ts: Column) -> Column:
     """Minutes since midnight of a timestamp in the session time zone (UTC)."""
     return F.hour(ts) * 60 + F.minute(ts)
+
+
+def floor_time(ts: Column, seconds: int) -> Column:
+    """Start of the ``seconds``-wide bucket holding ``ts``, buckets aligned to
+    the epoch (so to 00:00 UTC for widths that divide a day). A naive input
+    gives a naive result."""
+    step = seconds * 1_000_000
+    micros = F.unix_micros(ts.cast("timestamp"))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+
+
+def floor_wall_time(wall: Column, seconds: int) -> Column:
+    """``floor_time`` for naive wall-clock timestamps."""
+    return floor_time(wall, seconds).cast("timestamp_ntz")

@@ -7,6 +7,8 @@ keep Spark's hash aggregate with map-side partial aggregation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,20 @@ def standard_rollup(order: Column) -> list[Column]:
         + ohlc_from_candles(order, "bid_")
         + ohlc_from_candles(order, "ask_")
     )
+
+
+def candle_order(columns: list[str]) -> Column:
+    """Ordering key of finer candles inside a rollup.
+
+    Candles are ordered by ``candle_open``. When the input still carries the
+    builder's flush time ``written_at``, it breaks ties between repeated keys
+    (a minute reopened by a late tick): the first-written candle supplies the
+    open and the last-written one the close. The key is one decimal so the
+    aggregate stays hash based.
+    """
+    opened = F.unix_micros(F.col("candle_open")).cast("decimal(38,0)")
+    if "written_at" not in columns:
+        return F.col("candle_open")
+    return opened * F.lit(Decimal(10**17)).cast("decimal(18,0)") + F.unix_micros(
+        F.col("written_at")
+    ).cast("decimal(18,0)")

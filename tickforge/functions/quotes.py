@@ -7,6 +7,8 @@ for text that is present but not valid, which stops the job.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,4 +68,4 @@ def arrival_key(tick_time: Column, seq: Column | None) -> Column:
     micros = F.unix_micros(tick_time).cast("decimal(38,0)")
     if seq is None:
         return micros
-    return micros * F.lit(10**19).cast("decimal(20,0)") + seq.cast("decimal(20,0)")
+    return micros * F.lit(Decimal(10**19)).cast("decimal(20,0)") + seq.cast("decimal(20,0)")

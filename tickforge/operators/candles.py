@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.config import CLOSE_HOUR, MARKET_TZ
-from tickforge.functions.market_time import hours, shifted_wall_time, wall_to_instant
-from tickforge.functions.ohlc import ohlc_from_values, standard_rollup
+from tickforge.functions.market_time import (
+    floor_time,
+    floor_wall_time,
+    hours,
+    shifted_wall_time,
+    wall_to_instant,
+)
+from tickforge.functions.ohlc import candle_order, ohlc_from_values, standard_rollup
 from tickforge.functions.quotes import arrival_key
 from tickforge.schemas import CANDLE_COLUMNS, SIDE_PRICES, STANDARD_COLUMNS, STANDARD_PRICES
 
@@ -63,9 +69,15 @@ def build_candles(
     )
 
 
+def _extra(df: DataFrame) -> list[str]:
+    """The flush time, when present, rides along as a tie-breaker for rollups."""
+    return ["written_at"] if "written_at" in df.columns else []
+
+
 def stage_m1(m1: DataFrame) -> DataFrame:
     """Builder candles to standard names: ``bucket`` becomes ``candle_open`` and
-    the mid prices ``open``..``close``. No dedup; ``tick_count`` is kept."""
+    the mid prices ``open``..``close``. No dedup; ``tick_count`` is kept, and so
+    is ``written_at`` when the input has it."""
     return m1.select(
         "instrument",
         F.col("bucket").alias("candle_open"),
@@ -75,6 +87,7 @@ def stage_m1(m1: DataFrame) -> DataFrame:
         F.col("mid_close").alias("close"),
         *[c for c in SIDE_PRICES if not c.startswith("mid_")],
         "tick_count",
+        *_extra(m1),
     )
 
 
@@ -84,6 +97,7 @@ def adjust_candles(m1: DataFrame, tz: str = MARKET_TZ, close_hour: int = CLOSE_H
     return m1.select(
         *STANDARD_COLUMNS,
         shifted_wall_time(F.col("candle_open"), tz, close_hour).alias("shifted_ny"),
+        *_extra(m1),
     ).withColumn("trading_date", F.to_date(F.col("shifted_ny")))
 
 
@@ -92,7 +106,7 @@ def resample(m1: DataFrame, width: str) -> DataFrame:
     aligned to 00:00 UTC. Empty buckets give no row; partial ones stand."""
     return (
         m1.groupBy("instrument", F.window(F.col("candle_open"), width).start.alias("bucket"))
-        .agg(*standard_rollup(F.col("candle_open")))
+        .agg(*standard_rollup(candle_order(m1.columns)))
         .select("instrument", F.col("bucket").alias("candle_open"), *STANDARD_PRICES)
     )
 
@@ -115,7 +129,7 @@ def resample_aligned(
         raise ValueError("label must be 'wall' or 'instant'")
     grouped = adjusted.groupBy(
         "instrument", F.window(F.col("shifted_ny"), width).start.alias("bucket")
-    ).agg(*standard_rollup(F.col("candle_open")))
+    ).agg(*standard_rollup(candle_order(adjusted.columns)))
     wall = F.col("bucket") + hours(close_hour)
     start = wall if label == "wall" else wall_to_instant(wall, tz)
     return grouped.select("instrument", start.cast("timestamp").alias("candle_open"), *STANDARD_PRICES)
@@ -125,12 +139,50 @@ def resample_daily(adjusted: DataFrame, tz: str = MARKET_TZ, close_hour: int = C
     """OHLC rollup per New York trading date, labelled with the naive UTC time of
     the close that opened it (22:00 in winter, 21:00 in summer)."""
     grouped = adjusted.groupBy("instrument", "trading_date").agg(
-        *standard_rollup(F.col("candle_open"))
+        *standard_rollup(candle_order(adjusted.columns))
     )
     label = wall_to_instant(F.to_timestamp_ntz(F.col("trading_date")) + hours(close_hour), tz)
     return grouped.select("instrument", label.alias("candle_open"), *STANDARD_PRICES)
 
 
+# Longer timeframes built from M1: name and bucket width in seconds.
+UTC_TIMEFRAMES = (("M5", 5 * 60), ("M15", 15 * 60), ("H1", 60 * 60))
+ALIGNED_TIMEFRAMES = (("H4", 4 * 60 * 60),)
+
+
+def all_timeframes(
+    adjusted: DataFrame,
+    tz: str = MARKET_TZ,
+    close_hour: int = CLOSE_HOUR,
+) -> DataFrame:
+    """M5, M15, H1, H4 (wall label) and D1 candles from adjusted M1 in one pass.
+
+    Each M1 row is tagged with its bucket in every timeframe and one grouped
+    aggregation builds all of them, so M1 is scanned once and shuffled once
+    (after map-side partial aggregation). D1 labels are returned as their UTC
+    clock time in a ``timestamp`` column, like the others.
+    """
+    labels = [
+        F.struct(F.lit(name).alias("timeframe"), floor_time(F.col("candle_open"), width).alias("label"))
+        for name, width in UTC_TIMEFRAMES
+    ]
+    labels += [
+        F.struct(
+            F.lit(name).alias("timeframe"),
+            (floor_wall_time(F.col("shifted_ny"), width) + hours(close_hour)).cast("timestamp").alias("label"),
+        )
+        for name, width in ALIGNED_TIMEFRAMES
+    ]
+    daily = wall_to_instant(F.to_timestamp_ntz(F.col("trading_date")) + hours(close_hour), tz)
+    labels.append(F.struct(F.lit("D1").alias("timeframe"), daily.cast("timestamp").alias("label")))
+    tagged = adjusted.select(*STANDARD_COLUMNS, *_extra(adjusted), F.inline(F.array(*labels)))
+    return (
+        tagged.groupBy("timeframe", "instrument", "label")
+        .agg(*standard_rollup(candle_order(adjusted.columns)))
+        .select("timeframe", "instrument", F.col("label").alias("candle_open"), *STANDARD_PRICES)
+    )
+
+
 def arrival_candles(ticks: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     """Candles that follow arrival order, as a live builder folding ticks one by one.
 

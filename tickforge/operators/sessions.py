@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickforge.config import ATR_PERIODS, REGIME_HIGH, REGIME_LOW, SESSION_ORDER, SESSIONS
 from tickforge.functions.market_time import minute_of_day
+from tickforge.functions.ohlc import candle_order
 from tickforge.schemas import SESSION_CANDLE_COLUMNS, SESSION_PATTERN_COLUMNS, SESSION_STATS_COLUMNS
 
 Session = tuple[str, int, int]
@@ -44,11 +45,17 @@ def assign_sessions(m1: DataFrame, sessions: Sequence[Session] = SESSIONS) -> Da
         "high",
         "low",
         "close",
+        *(["written_at"] if "written_at" in m1.columns else []),
     )
 
 
 def session_candles(pairs: DataFrame) -> DataFrame:
-    """Mid OHLC per instrument, UTC calendar date of ``candle_open`` and session."""
+    """Mid OHLC per instrument, UTC calendar date of ``candle_open`` and session.
+
+    Among repeated candles at the first or last minute, the first-written one
+    supplies the open and the last-written one the close (see ``candle_order``).
+    """
+    order = candle_order(pairs.columns)
     return (
         pairs.groupBy(
             "instrument",
@@ -56,10 +63,10 @@ def session_candles(pairs: DataFrame) -> DataFrame:
             "session_name",
         )
         .agg(
-            F.min_by("open", "candle_open").alias("open"),
+            F.min_by("open", order).alias("open"),
             F.max("high").alias("high"),
             F.min("low").alias("low"),
-            F.max_by("close", "candle_open").alias("close"),
+            F.max_by("close", order).alias("close"),
         )
         .select(*SESSION_CANDLE_COLUMNS)
     )

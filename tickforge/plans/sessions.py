@@ -16,7 +16,7 @@ from tickforge.operators import quality, sessions
 from tickforge.operators.candles import build_candles, stage_m1
 from tickforge.operators.ticks import clean_ticks
 from tickforge.schemas import KEYS
-from tickforge.sources.lake import read_landed, read_m1, table_path
+from tickforge.sources.lake import read_landed, read_m1_raw, table_path
 from tickforge.sources.sinks import materialize
 
 
@@ -59,7 +59,7 @@ def build_session_tables(spark: SparkSession, m1: DataFrame, root: str) -> dict[
 
 def _m1(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return stage_m1(read_m1(spark, table_path(data_dir, "m1_candles")))
+    return stage_m1(read_m1_raw(spark, table_path(data_dir, "m1_candles")))
 
 
 def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,8 @@ def tick_session_patterns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (one-minute candle, session) pair whose fixed UTC hours contain it."""
-    return sessions.assign_sessions(_m1(spark, data_dir))
+    pairs = sessions.assign_sessions(_m1(spark, data_dir))
+    return pairs.select("instrument", "candle_open", "session_name", "open", "high", "low", "close")
 
 
 def session_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
