@@ -1,8 +1,9 @@
 """Comparison of a Spark result with an expected pandas frame.
 
 Values are normalised first: dates and timestamps become naive UTC
-``Timestamp`` values, nullable booleans and integers become plain objects, and
-floats are compared with a relative tolerance. Rows are matched as a multiset
+``Timestamp`` values, nullable booleans and integers become plain objects,
+structs become tuples of their values in field order, and floats are compared
+with a relative tolerance. Rows are matched as a multiset
 after sorting on every column.
 """
 
@@ -15,12 +16,10 @@ import pandas as pd
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT or v is pd.NA:
-        return None
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -31,15 +30,14 @@ def _norm_value(v):
         return pd.Timestamp(v)
     if isinstance(v, dt.date):
         return pd.Timestamp(v)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm_value(v.item())
-        except (ValueError, AttributeError):
-            return v
+    if hasattr(v, "asDict"):
+        return _norm_value(v.asDict())
+    if isinstance(v, (str, bytes, bool, int)):
+        return v
+    if hasattr(v, "tolist"):
+        return _norm_value(v.tolist())
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    if isinstance(v, list) and v and isinstance(v[0], tuple):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v))
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     return v

@@ -33,8 +33,16 @@ def stage_ticks(raw: DataFrame) -> DataFrame:
     """
     bid = strict_price(first_price("bids"), "bid")
     ask = strict_price(first_price("asks"), "ask")
+    # The check is a filter so that it runs even when no parsed column is used.
+    texts = [F.col("time"), first_price("bids"), first_price("asks")]
+    bad = None
+    for text, kind in zip(texts, ("timestamp", "double", "double")):
+        cond = text.isNotNull() & text.try_cast(kind).isNull()
+        bad = cond if bad is None else bad | cond
+    valid = F.when(bad, F.raise_error(F.lit("tick text does not parse"))).otherwise(F.lit(True))
     return (
         raw.filter(F.col("status") == F.lit(TRADEABLE))
+        .filter(valid)
         .select(
             "instrument",
             strict_instant(F.col("time")).alias("tick_time"),

@@ -46,19 +46,25 @@ def read_landing(
     path: str,
     broker: str,
     instrument: str,
-    dates: Iterable[dt.date] | None = None,
+    dates: Iterable[dt.date] | DataFrame | None = None,
 ) -> DataFrame:
     """Landed raw ticks of one broker, one instrument and a set of days.
 
-    Without ``dates`` the day is today (UTC). Repeated rows stay repeated.
+    ``dates`` is a list of days, or a DataFrame with an ``ingest_date``
+    column (a semi join, which Spark turns into dynamic partition pruning on
+    a partitioned landing area). Without it the day is today (UTC). Broker
+    and instrument must match exactly; repeated rows stay repeated.
     """
     landed = read_parquet(spark, path, LANDED)
     cond = (F.col("broker") == F.lit(broker)) & (F.col("instrument") == F.lit(instrument))
     if dates is None:
         cond = cond & (F.col("ingest_date") == F.current_date())
-    else:
+    elif not isinstance(dates, DataFrame):
         cond = cond & F.col("ingest_date").isin(list(dates))
-    return landed.filter(cond).select(*LANDED_COLUMNS)
+    picked = landed.filter(cond)
+    if isinstance(dates, DataFrame):
+        picked = picked.join(dates.select("ingest_date").distinct(), "ingest_date", "left_semi")
+    return picked.select(*LANDED_COLUMNS)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
