@@ -20,9 +20,12 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> str:
     """Write ``df`` to ``path`` (zstd Parquet by default), optionally partitioned."""
     writer = df.write.mode(mode).format(fmt).option("compression", PARQUET_CODEC)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
