@@ -109,3 +109,11 @@ def all_timeframes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every longer timeframe from M1 in one job, tagged with its timeframe."""
     m1 = m1_standard(spark, data_dir)
     return build_timeframes(spark, m1, run_dir(spark, "timeframes"))
+
+
+def arrival_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-order candles of the landed ticks, as the live builder would have
+    emitted them (each instrument's last, still open candle left out)."""
+    prepare_session(spark)
+    ticks = clean_ticks(read_landed(spark, table_path(data_dir, "landed_ticks")))
+    return candles.arrival_candles(ticks)

@@ -1,0 +1,2 @@
+-- The M1 store after streaming every candle into it: each input row once, in DuckDB SQL.
+SELECT instrument, bucket, bid_open, bid_high, bid_low, bid_close, ask_open, ask_high, ask_low, ask_close, mid_open, mid_high, mid_low, mid_close, tick_count FROM m1_candles
