@@ -21,9 +21,21 @@ from tickforge.schemas import SESSION_CANDLE_COLUMNS, SESSION_PATTERN_COLUMNS, S
 
 Session = tuple[str, int, int]
 
-_same = Window.partitionBy("instrument", "session_name").orderBy("trading_date")
-_chain = Window.partitionBy("instrument").orderBy("trading_date", "session_order")
-_by_atr = Window.partitionBy("instrument", "session_name").orderBy("atr_5")
+
+
+def _same():
+    """The same session of one instrument, in date order."""
+    return Window.partitionBy("instrument", "session_name").orderBy("trading_date")
+
+
+def _chain():
+    """All ordered sessions of one instrument, in date and session order."""
+    return Window.partitionBy("instrument").orderBy("trading_date", "session_order")
+
+
+def _by_atr():
+    """The same session of one instrument, by ATR."""
+    return Window.partitionBy("instrument", "session_name").orderBy("atr_5")
 
 
 def assign_sessions(m1: DataFrame, sessions: Sequence[Session] = SESSIONS) -> DataFrame:
@@ -74,7 +86,7 @@ def session_candles(pairs: DataFrame) -> DataFrame:
 
 def with_prev_close(candles: DataFrame) -> DataFrame:
     """``prev_close``: close of the same session on the previous date present."""
-    return candles.withColumn("prev_close", F.lag("close").over(_same))
+    return candles.withColumn("prev_close", F.lag("close").over(_same()))
 
 
 def with_range_metrics(candles: DataFrame) -> DataFrame:
@@ -104,7 +116,7 @@ def with_atr(candles: DataFrame, periods: int = ATR_PERIODS) -> DataFrame:
     """``atr_5``: plain mean of ``true_range`` over this row and up to
     ``periods - 1`` earlier rows of the same instrument and session."""
     return candles.withColumn(
-        "atr_5", F.avg("true_range").over(_same.rowsBetween(-(periods - 1), Window.currentRow))
+        "atr_5", F.avg("true_range").over(_same().rowsBetween(-(periods - 1), Window.currentRow))
     )
 
 
@@ -149,9 +161,9 @@ def with_prev_session(ordered: DataFrame) -> DataFrame:
     """Close, high and low of the preceding session present for the instrument;
     Tokyo follows the previous date's last session."""
     return (
-        ordered.withColumn("prev_session_close", F.lag("close").over(_chain))
-        .withColumn("prev_session_high", F.lag("high").over(_chain))
-        .withColumn("prev_session_low", F.lag("low").over(_chain))
+        ordered.withColumn("prev_session_close", F.lag("close").over(_chain()))
+        .withColumn("prev_session_high", F.lag("high").over(_chain()))
+        .withColumn("prev_session_low", F.lag("low").over(_chain()))
     )
 
 
@@ -167,7 +179,7 @@ def with_atr_rank(df: DataFrame) -> DataFrame:
     """``session_atr_rank``: (rank - 1) / (rows - 1) of ``atr_5`` within the
     instrument and session over all history (later rows included); ties share
     the lower rank and a lone row gets 0."""
-    return df.withColumn("session_atr_rank", F.percent_rank().over(_by_atr))
+    return df.withColumn("session_atr_rank", F.percent_rank().over(_by_atr()))
 
 
 def with_vol_regime(df: DataFrame, low: float = REGIME_LOW, high: float = REGIME_HIGH) -> DataFrame:
