@@ -169,8 +169,9 @@ def compact_ticks(
         .distinct()
     )
     # Stage the merge first: the bronze overwrite then never reads what it replaces.
+    # The staging copy is not partitioned, which keeps it to one file per task.
     staging = f"{run_dir(spark, 'compaction-staging')}/merged"
-    write_table(merged, staging, partition_by=PARTITION_COLUMNS)
+    write_table(merged, staging)
     staged = spark.read.schema(BRONZE).parquet(staging).select(*BRONZE_COLUMNS)
     write_clustered(staged, bronze_path)
 

@@ -90,7 +90,13 @@ def build_timeframes(spark: SparkSession, m1: DataFrame, root: str) -> DataFrame
     """Write M5..D1 from standard M1 in one pass; each timeframe lands in its
     own folder ``root/silver/ohlc/timeframe=<name>``. Returns the written rows."""
     path = f"{root}/silver/ohlc"
-    write_table(candles.all_timeframes(candles.adjust_candles(m1)), path, partition_by=["timeframe"])
+    built = candles.all_timeframes(candles.adjust_candles(m1))
+    # Range partitioning writes each timeframe's candles in instrument and time
+    # order, a few files per timeframe, and splits a large timeframe over tasks.
+    clustered = built.repartitionByRange("timeframe", "instrument", "candle_open").sortWithinPartitions(
+        "timeframe", "instrument", "candle_open"
+    )
+    write_table(clustered, path, partition_by=["timeframe"])
     written = spark.read.parquet(path)
     return written.select(
         "timeframe", *[c for c in written.columns if c != "timeframe"]
