@@ -45,9 +45,11 @@ def build_candles(
     ticks give no row; the last bucket of each instrument is included.
 
     With ``one_tick_per_seq`` rows sharing a ``seq`` are copies of one tick
-    (a replayed delivery). The input is then hash partitioned by the candle
-    key once, so removing the copies and building the candles share a single
-    shuffle instead of two.
+    (a replayed delivery). Copies are removed by a grouped ``seq``, which
+    Spark partially aggregates before its shuffle, so even a tick copied
+    many times never reaches one task whole; the candles are then built with
+    their own map-side partial aggregation, so a busy minute reaches its task
+    as at most one partial candle per input partition.
     """
     has_seq = "seq" in ticks.columns
     bucketed = ticks.withColumn(
@@ -57,9 +59,7 @@ def build_candles(
         else F.window(F.col("tick_time"), width).start,
     )
     if one_tick_per_seq and has_seq:
-        bucketed = bucketed.repartition("instrument", "bucket").dropDuplicates(
-            ["instrument", "bucket", "seq"]
-        )
+        bucketed = bucketed.dropDuplicates(["seq"])
     order = arrival_key(F.col("tick_time"), F.col("seq") if has_seq else None)
     bucketed = bucketed.withColumn("_order", order)
     return (

@@ -54,29 +54,38 @@ def merge_ticks(bronze: DataFrame, landed: DataFrame) -> DataFrame:
     return touched.select(*BRONZE_COLUMNS).unionByName(landed.select(*BRONZE_COLUMNS))
 
 
-def cluster_by_time(bronze: DataFrame, prefix_len: int = 16) -> DataFrame:
+def cluster_by_time(bronze: DataFrame, prefix_len: int = 19) -> DataFrame:
     """Every row with ``time_rank`` = 1 + rows of its partition whose time text
     sorts strictly before it (code-point order, null first; ties share a rank).
 
     Ranking a whole partition in one window would put a hot partition in one
-    task. Rows are instead split into blocks by a prefix of their time text
-    (the minute, by default); the prefix preserves the text order, so a rank
-    is the rank inside the block plus the sizes of the earlier blocks, which
-    come from a small per-block count.
+    task, so the rank is built from counts instead. Rows are first counted per
+    distinct time (a partially aggregated group, so repeated times collapse
+    before the shuffle). Distinct times are then split into blocks by a prefix
+    of the text (to the second, by default); the prefix preserves the text
+    order, so a time's rank is the count of smaller times in its block plus
+    the sizes of all earlier blocks. Each window sees one block of distinct
+    times, or the small per-block summary of one partition.
     """
     # A null time shares the empty block with empty text: both sort before all else.
-    blocked = bronze.withColumn("_block", F.coalesce(F.substring(F.col("time"), 1, prefix_len), F.lit("")))
-    sizes = blocked.groupBy(*PARTITION_COLUMNS, "_block").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*PARTITION_COLUMNS).orderBy("_block")
-    offsets = sizes.withColumn(
-        "_before",
-        F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_n")
-    in_block = Window.partitionBy(*PARTITION_COLUMNS, "_block").orderBy(F.col("time").asc_nulls_first())
-    return (
-        blocked.join(offsets, PARTITION_COLUMNS + ["_block"])
-        .withColumn("time_rank", (F.col("_before") + F.rank().over(in_block)).cast("long"))
-        .select(*BRONZE_COLUMNS, "time_rank")
+    counted = bronze.groupBy(*PARTITION_COLUMNS, "time").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_block", F.coalesce(F.substring(F.col("time"), 1, prefix_len), F.lit(""))
+    )
+    sizes = counted.groupBy(*PARTITION_COLUMNS, "_block").agg(F.sum("_n").alias("_block_n"))
+    earlier = Window.partitionBy(*PARTITION_COLUMNS).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_block_n").over(earlier), F.lit(0))).drop("_block_n")
+    in_block = (
+        Window.partitionBy(*PARTITION_COLUMNS, "_block")
+        .orderBy(F.col("time").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranks = counted.join(offsets, PARTITION_COLUMNS + ["_block"]).select(
+        *PARTITION_COLUMNS,
+        "time",
+        (F.lit(1) + F.col("_before") + F.coalesce(F.sum("_n").over(in_block), F.lit(0))).cast("long").alias("time_rank"),
+    )
+    return bronze.join(ranks, PARTITION_COLUMNS + ["time"], "left").select(*BRONZE_COLUMNS, "time_rank").withColumn(
+        "time_rank", F.coalesce(F.col("time_rank"), F.lit(1).cast("long"))
     )
 
 
