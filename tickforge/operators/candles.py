@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.config import CLOSE_HOUR, MARKET_TZ
+from tickforge.config import CLOSE_HOUR, MARKET_TZ, shared_dir
 from tickforge.functions.market_time import (
     floor_time,
     floor_wall_time,
@@ -192,13 +192,15 @@ def arrival_candles(ticks: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     (still open) gives one candle, so a late tick can repeat a key. Rows
     sharing a ``seq`` are one tick.
 
-    Runs are found without putting an instrument's history in one task: ticks
-    are cut into blocks of ``block_size`` consecutive offsets, runs are found
-    inside each block, and a small per-block summary stitches the blocks
-    together (the last minute of the previous block and the number of runs
-    started before it).
+    No task ever holds an instrument's history. Ticks are cut into blocks of
+    ``block_size`` consecutive offsets and runs are found inside each block
+    with a window, giving one partial candle per run segment. Segments are far
+    fewer than ticks; they are checkpointed to the shared folder, and a small
+    per-block summary (first and last minute, segment count) stitches segments
+    that continue across a block boundary into one run.
     """
-    one = ticks.dropDuplicates(["seq"]).select(
+    one = ticks.select("instrument", "seq", "tick_time", "bid", "ask", "mid").distinct()
+    one = one.select(
         "instrument",
         "seq",
         "bid",
@@ -208,52 +210,56 @@ def arrival_candles(ticks: DataFrame, block_size: int = 1 << 20) -> DataFrame:
         F.floor(F.col("seq") / F.lit(block_size)).alias("_block"),
     )
     in_block = Window.partitionBy("instrument", "_block").orderBy("seq")
-    flagged = one.withColumn("_prev", F.lag("bucket").over(in_block)).withColumn(
-        "_starts", F.when(F.col("_prev").isNull() | (F.col("_prev") != F.col("bucket")), 1).otherwise(0)
+    starts = F.when(F.lag("bucket").over(in_block) == F.col("bucket"), 0).otherwise(1)
+    runs = one.withColumn("_starts", starts).withColumn(
+        "_local", F.sum("_starts").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    blocks = flagged.groupBy("instrument", "_block").agg(
-        F.min_by("bucket", "seq").alias("_first"),
-        F.max_by("bucket", "seq").alias("_last"),
-        F.sum("_starts").alias("_local_starts"),
+    seq = F.col("seq")
+    segments = runs.groupBy("instrument", "_block", "_local").agg(
+        F.min("bucket").alias("bucket"),
+        F.min("seq").alias("_first"),
+        F.max("seq").alias("_last"),
+        *_tick_candle_aggs(seq),
+        F.count(F.lit(1)).alias("tick_count"),
     )
+    shared_dir(ticks.sparkSession)
+    segments = segments.checkpoint(eager=True)
+
     chain = Window.partitionBy("instrument").orderBy("_block")
     blocks = (
-        blocks.withColumn("_prev_last", F.lag("_last").over(chain))
-        # The block's first tick starts a run unless it continues the previous block's minute.
+        segments.groupBy("instrument", "_block")
+        .agg(
+            F.min_by("bucket", "_first").alias("_first_bucket"),
+            F.max_by("bucket", "_last").alias("_last_bucket"),
+            F.count(F.lit(1)).alias("_segments"),
+        )
+        # A block's first segment continues the previous block's last run when
+        # both are in the same minute.
         .withColumn(
-            "_starts_here",
-            F.col("_local_starts")
-            - F.when(F.col("_prev_last") == F.col("_first"), 1).otherwise(0),
+            "_continues",
+            F.when(F.lag("_last_bucket").over(chain) == F.col("_first_bucket"), 1).otherwise(0),
         )
+        .withColumn("_starts_here", F.col("_segments") - F.col("_continues"))
         .withColumn(
             "_runs_before",
-            F.coalesce(
-                F.sum("_starts_here").over(chain.rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
+            F.coalesce(F.sum("_starts_here").over(chain.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         )
         .withColumn("_runs_total", F.sum("_starts_here").over(Window.partitionBy("instrument")))
-        .select("instrument", "_block", "_prev_last", "_runs_before", "_runs_total")
+        .select("instrument", "_block", "_continues", "_runs_before", "_runs_total")
     )
-    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_runs = (
-        flagged.join(blocks, ["instrument", "_block"])
-        .withColumn(
-            "_starts",
-            F.when(
-                F.col("_prev").isNull() & (F.col("_prev_last") == F.col("bucket")), 0
-            ).otherwise(F.col("_starts")),
-        )
-        .withColumn("_run", F.col("_runs_before") + F.sum("_starts").over(running))
+    numbered = (
+        segments.join(blocks, ["instrument", "_block"])
+        .withColumn("_run", F.col("_runs_before") + F.col("_local") - F.col("_continues"))
         .filter(F.col("_run") < F.col("_runs_total"))
     )
-    order = F.col("seq")
-    return (
-        with_runs.groupBy("instrument", "_run")
-        .agg(
-            F.min("bucket").alias("bucket"),
-            *_tick_candle_aggs(order),
-            F.count(F.lit(1)).alias("tick_count"),
-        )
-        .select(*CANDLE_COLUMNS)
-    )
+    first, last = F.col("_first"), F.col("_last")
+    merged = [F.min("bucket").alias("bucket")]
+    for side in ("bid", "ask", "mid"):
+        merged += [
+            F.min_by(f"{side}_open", first).alias(f"{side}_open"),
+            F.max(f"{side}_high").alias(f"{side}_high"),
+            F.min(f"{side}_low").alias(f"{side}_low"),
+            F.max_by(f"{side}_close", last).alias(f"{side}_close"),
+        ]
+    merged.append(F.sum("tick_count").alias("tick_count"))
+    return numbered.groupBy("instrument", "_run").agg(*merged).select(*CANDLE_COLUMNS)
