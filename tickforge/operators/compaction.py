@@ -11,7 +11,7 @@ that splits a hot partition over several tasks instead of one.
 
 Landed files are never removed by this code. When a request asks for its
 landed files to be deleted, their names go to a removal log after the bronze
-write succeeds; readers skip logged files through :func:`live_landed`, and
+write succeeds; readers skip logged files (``read_landing(..., removed_log=...)``), and
 the storage's own retention rules reclaim the space.
 """
 
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from tickforge.config import run_dir
 from tickforge.schemas import BRONZE, BRONZE_COLUMNS, PARTITION_COLUMNS
+from tickforge.sources.lake import REMOVED_COLUMNS, live_landed, read_removed
 from tickforge.sources.sinks import write_table
 
 REMOVED_LOG = "_removed_landing_files"
-REMOVED_COLUMNS = PARTITION_COLUMNS + ["file_name"]
 
 
 def dedup_ticks(raw: DataFrame) -> DataFrame:
@@ -110,23 +110,6 @@ def write_clustered(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def read_removed(spark: SparkSession, log_path: str) -> DataFrame:
-    """Landed files already removed by earlier compactions (empty if none)."""
-    try:
-        return spark.read.parquet(log_path).select(*REMOVED_COLUMNS)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame(
-                [], "broker string, instrument string, ingest_date date, file_name string"
-            )
-        raise
-
-
-def live_landed(landed: DataFrame, removed: DataFrame) -> DataFrame:
-    """Landed rows whose file is not in the removal log."""
-    return landed.join(removed, REMOVED_COLUMNS, "left_anti")
-
-
 @dataclass
 class CompactionResult:
     """What a compaction run did: the per-request report and where bronze lives."""

@@ -41,19 +41,42 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, FEED)
 
 
+# Columns that identify a landed file in the removal log.
+REMOVED_COLUMNS = ["broker", "instrument", "ingest_date", "file_name"]
+
+
+def read_removed(spark: SparkSession, log_path: str) -> DataFrame:
+    """Landed files that compaction has removed (empty when there is no log)."""
+    try:
+        return spark.read.parquet(log_path).select(*REMOVED_COLUMNS)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame(
+                [], "broker string, instrument string, ingest_date date, file_name string"
+            )
+        raise
+
+
+def live_landed(landed: DataFrame, removed: DataFrame) -> DataFrame:
+    """Landed rows whose file is not in the removal log."""
+    return landed.join(removed, REMOVED_COLUMNS, "left_anti")
+
+
 def read_landing(
     spark: SparkSession,
     path: str,
     broker: str,
     instrument: str,
     dates: Iterable[dt.date] | DataFrame | None = None,
+    removed_log: str | None = None,
 ) -> DataFrame:
     """Landed raw ticks of one broker, one instrument and a set of days.
 
     ``dates`` is a list of days, or a DataFrame with an ``ingest_date``
     column (a semi join, which Spark turns into dynamic partition pruning on
     a partitioned landing area). Without it the day is today (UTC). Broker
-    and instrument must match exactly; repeated rows stay repeated.
+    and instrument must match exactly; repeated rows stay repeated. With
+    ``removed_log``, files that compaction removed are skipped.
     """
     landed = read_parquet(spark, path, LANDED)
     cond = (F.col("broker") == F.lit(broker)) & (F.col("instrument") == F.lit(instrument))
@@ -64,6 +87,8 @@ def read_landing(
     picked = landed.filter(cond)
     if isinstance(dates, DataFrame):
         picked = picked.join(dates.select("ingest_date").distinct(), "ingest_date", "left_semi")
+    if removed_log:
+        picked = live_landed(picked, read_removed(spark, removed_log))
     return picked.select(*LANDED_COLUMNS)
 
 
