@@ -112,3 +112,25 @@ def test_m1_repeated_key_is_reported(spark):
     ]
     dups = quality.duplicate_keys(stage_m1(m1(spark, rows)), ["instrument", "candle_open"]).collect()
     assert [(r.instrument, r.n) for r in dups] == [("EUR_USD", 2)]
+
+
+def test_quality_report_agrees_with_each_check(spark):
+    from tests.conftest import data_dir
+    from tickforge.plans import quality as jobs
+
+    folder = data_dir("odd")
+    report = {(r.table_name, r.check_name): r.failures for r in jobs.quality_report_job(spark, folder).collect()}
+    assert report[("ohlc_m1", "ohlc_invariants")] == jobs.m1_candle_violations_job(spark, folder).count()
+    by_timeframe = {
+        r.timeframe: r["count"]
+        for r in jobs.timeframe_candle_violations_job(spark, folder).groupBy("timeframe").count().collect()
+    }
+    for tf in ("M1", "M5", "M15", "H1", "H4", "D1"):
+        assert report[(f"ohlc_{tf.lower()}", "ohlc_invariants")] == by_timeframe.get(tf, 0)
+    assert report[("ohlc_m1", "unique_key")] == jobs.duplicate_m1_keys_job(spark, folder).count()
+    assert report[("session_stats", "derived_metrics")] == jobs.session_stats_violations_job(spark, folder).count()
+    assert report[("session_patterns", "derived_metrics")] == jobs.session_pattern_violations_job(spark, folder).count()
+    assert report[("session_candles", "ohlc_invariants")] == jobs.session_candle_violations_job(spark, folder).count()
+    accepted = sum(v for (t, c), v in report.items() if c.startswith("accepted_"))
+    unexpected = jobs.unexpected_session_values_job(spark, folder).agg(F.sum("n")).first()[0] or 0
+    assert accepted == unexpected

@@ -86,7 +86,8 @@ def _count_true(conds: Mapping[str, Column]) -> Column:
     return sum((F.when(c, 1).otherwise(0) for c in conds.values()), F.lit(0))
 
 
-def _any(conds: Mapping[str, Column]) -> Column:
+def any_condition(conds: Mapping[str, Column]) -> Column:
+    """True when any condition holds; a null condition counts as not holding."""
     out = None
     for c in conds.values():
         c = F.coalesce(c, F.lit(False))
@@ -96,18 +97,18 @@ def _any(conds: Mapping[str, Column]) -> Column:
 
 def candle_violations(candles: DataFrame) -> DataFrame:
     """Standard candles that break at least one of the 19 invariants."""
-    return candles.filter(_any(candle_conditions()))
+    return candles.filter(any_condition(candle_conditions()))
 
 
 def candle_violation_counts(candles: DataFrame) -> DataFrame:
     """Offending standard candles with ``n_conditions`` = invariants they break."""
     conds = candle_conditions()
-    return candles.filter(_any(conds)).withColumn("n_conditions", _count_true(conds).cast("int"))
+    return candles.filter(any_condition(conds)).withColumn("n_conditions", _count_true(conds).cast("int"))
 
 
 def session_candle_violations(df: DataFrame) -> DataFrame:
     """Session candles that break one of the five mid-price invariants."""
-    return df.filter(_any(ohlc_conditions()))
+    return df.filter(any_condition(ohlc_conditions()))
 
 
 def session_stats_checks() -> dict[str, Column]:
@@ -123,7 +124,7 @@ def session_stats_checks() -> dict[str, Column]:
 def session_stats_violations(df: DataFrame) -> DataFrame:
     """Stats with a negative range or ATR, a true range below the range, or a
     close position outside [0, 1]."""
-    return df.filter(_any(session_stats_checks())).select(
+    return df.filter(any_condition(session_stats_checks())).select(
         "instrument",
         "trading_date",
         "session_name",

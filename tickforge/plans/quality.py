@@ -14,7 +14,8 @@ from tickforge.operators import quality, sessions
 from tickforge.operators.candles import adjust_candles, all_timeframes
 from tickforge.operators.ticks import TRADEABLE, clean_ticks
 from tickforge.plans.candles import m1_standard
-from tickforge.schemas import STANDARD_COLUMNS
+from tickforge.plans.sessions import session_checks
+from tickforge.schemas import KEYS, STANDARD_COLUMNS
 from tickforge.sources import lake
 from tickforge.sources.lake import table_path
 
@@ -128,3 +129,42 @@ def crossed_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean compacted ticks whose ask is below the bid."""
     ticks = clean_ticks(_bronze(spark, data_dir), keep=("broker",))
     return quality.crossed_quotes(ticks).select("broker", "instrument", "tick_time", "bid", "ask")
+
+
+def candle_checks(m1: DataFrame, timeframes: DataFrame) -> DataFrame:
+    """Failing-row counts of the candle checks: the invariants on M1 and every
+    longer timeframe, and the M1 key. Zero counts are kept."""
+    candles = m1.select(F.lit("M1").alias("timeframe"), *STANDARD_COLUMNS).unionByName(
+        timeframes.select("timeframe", *STANDARD_COLUMNS)
+    )
+    names = F.array(*[F.lit(t) for t in ("M1", "M5", "M15", "H1", "H4", "D1")])
+    flagged = candles.groupBy("timeframe").agg(
+        F.count_if(F.coalesce(quality.any_condition(quality.candle_conditions()), F.lit(False))).alias("failures")
+    )
+    invariants = (
+        candles.sparkSession.range(1)
+        .select(F.explode(names).alias("timeframe"))
+        .join(flagged, "timeframe", "left")
+        .select(
+            F.concat(F.lit("ohlc_"), F.lower("timeframe")).alias("table_name"),
+            F.lit("ohlc_invariants").alias("check_name"),
+            F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+        )
+    )
+    keys = quality.duplicate_keys(m1, KEYS["m1"]).agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit("ohlc_m1").alias("table_name"), F.lit("unique_key").alias("check_name"), "failures"
+    )
+    return invariants.unionByName(keys)
+
+
+def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing-row counts of every build check over the tables derived from the
+    one-minute candle store: candle invariants per timeframe, unique keys,
+    session metric bounds and accepted values. One row per table and check."""
+    m1 = m1_standard(spark, data_dir)
+    candles = sessions.session_candles(sessions.assign_sessions(m1))
+    stats = sessions.session_stats(candles)
+    patterns = sessions.session_patterns(stats)
+    return candle_checks(m1, all_timeframes(adjust_candles(m1))).unionByName(
+        session_checks(candles, stats, patterns)
+    )

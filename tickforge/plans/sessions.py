@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.config import prepare_session, run_dir
+from tickforge.config import SESSION_ORDER, SESSIONS, prepare_session, run_dir
 from tickforge.operators import quality, sessions
 from tickforge.operators.candles import build_candles, stage_m1
 from tickforge.operators.ticks import clean_ticks
@@ -29,11 +29,15 @@ def session_checks(candles: DataFrame, stats: DataFrame, patterns: DataFrame) ->
         ("session_stats", "unique_key", quality.duplicate_keys(stats, KEYS["session_stats"])),
         ("session_patterns", "derived_metrics", quality.session_pattern_violations(patterns)),
         ("session_patterns", "unique_key", quality.duplicate_keys(patterns, KEYS["session_patterns"])),
+        ("session_candles", "accepted_session_name", quality.unexpected_values(candles, "session_name", [s[0] for s in SESSIONS])),
+        ("session_patterns", "accepted_session_name", quality.unexpected_values(patterns, "session_name", [s[0] for s in SESSION_ORDER])),
+        ("session_patterns", "accepted_session_order", quality.unexpected_values(patterns, "session_order", [s[1] for s in SESSION_ORDER])),
+        ("session_patterns", "accepted_vol_regime", quality.unexpected_values(patterns, "session_vol_regime", ["low", "normal", "high"])),
     ]
     out = None
     for table, check, failing in checks:
         row = failing.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failures"
+            F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.col("failures").cast("long")
         )
         out = row if out is None else out.unionByName(row)
     return out

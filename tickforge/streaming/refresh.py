@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickforge.operators import quality
 from tickforge.operators.candles import stage_m1
 from tickforge.operators.ticks import adjust_ticks, clean_ticks, union_sources
 from tickforge.plans.candles import build_timeframes
+from tickforge.plans.quality import candle_checks
 from tickforge.plans.sessions import build_session_tables
-from tickforge.schemas import KEYS, M1_RAW, STANDARD_COLUMNS
+from tickforge.schemas import M1_RAW
 from tickforge.sources.lake import read_m1_raw, read_raw_ticks
 from tickforge.sources.sinks import materialize
 from tickforge.streaming.ingest import stream_source
@@ -27,21 +27,6 @@ from tickforge.streaming.ingest import stream_source
 log = logging.getLogger(__name__)
 
 
-def candle_checks(m1: DataFrame, timeframes: DataFrame) -> DataFrame:
-    """Failing-row counts of the candle checks (invariants per timeframe, M1 key)."""
-    candles = m1.select(F.lit("M1").alias("timeframe"), *STANDARD_COLUMNS).unionByName(timeframes)
-    invariants = (
-        quality.candle_violations(candles)
-        .groupBy("timeframe")
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(F.concat(F.lit("ohlc_"), F.lower("timeframe")).alias("table_name"), F.lit("ohlc_invariants").alias("check_name"), "failures")
-    )
-    keys = quality.duplicate_keys(m1, KEYS["m1"]).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("ohlc_m1").alias("table_name"), F.lit("unique_key").alias("check_name"), "failures"
-    )
-    return invariants.unionByName(keys)
-
-
 def build_derived_tables(
     spark: SparkSession,
     m1_path: str,
