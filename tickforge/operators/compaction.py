@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,7 +137,14 @@ def compact_ticks(
     logged as removed, so a rerun finds nothing and changes nothing.
     """
     removed_log = removed_log or f"{bronze_path.rstrip('/')}/{REMOVED_LOG}"
-    live = live_landed(landed, read_removed(spark, removed_log))
+    # Only the requested partitions' landed rows matter; they are read once and
+    # kept (spilling to disk if needed) for the file counts, the merge and the log.
+    requested = requests.select(*PARTITION_COLUMNS).distinct()
+    live = (
+        live_landed(landed, read_removed(spark, removed_log))
+        .join(requested, PARTITION_COLUMNS, "left_semi")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     files = live.groupBy(*PARTITION_COLUMNS).agg(F.count_distinct("file_name").alias("_files"))
 
     in_order = Window.partitionBy(*PARTITION_COLUMNS).orderBy("requested_at", "request_id")
@@ -148,9 +156,13 @@ def compact_ticks(
         )
         == 1,
     )
-    found = requests.join(files, PARTITION_COLUMNS, "left").withColumn(
-        "files_compacted",
-        F.when(F.col("_deleted_before"), F.lit(0)).otherwise(F.coalesce(F.col("_files"), F.lit(0))).cast("long"),
+    found = (
+        requests.join(files, PARTITION_COLUMNS, "left")
+        .withColumn(
+            "files_compacted",
+            F.when(F.col("_deleted_before"), F.lit(0)).otherwise(F.coalesce(F.col("_files"), F.lit(0))).cast("long"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     merged_parts = found.filter(F.col("files_compacted") > 0).select(*PARTITION_COLUMNS).distinct()
 
@@ -200,4 +212,6 @@ def compact_ticks(
     deleting = found.filter(F.col("delete_raw") & (F.col("files_compacted") > 0)).select(*PARTITION_COLUMNS).distinct()
     newly_removed = live.join(deleting, PARTITION_COLUMNS, "left_semi").select(*REMOVED_COLUMNS).distinct()
     write_table(newly_removed, removed_log, mode="append")
+    live.unpersist()
+    found.unpersist()
     return CompactionResult(report=report, bronze_path=bronze_path)
