@@ -112,3 +112,60 @@ def test_refresh_rebuilds_only_for_new_files(spark, scratch):
     assert spark.read.parquet(gold).count() == 2
     checks = spark.read.parquet(f"{root}/quality/candle_checks")
     assert checks.filter(F.col("failures") > 0).count() == 0
+
+
+def test_current_candle_table_across_batches(spark, scratch):
+    from tickforge.operators.serving import current_candles
+    from tickforge.streaming.serving import read_current_candles, track_current_candles
+
+    src, root, ck = f"{scratch}/ticks", f"{scratch}/current", f"{scratch}/ck"
+    rows = [
+        landed_row(1, "2026-01-14T10:00:05Z", "100", "102"),
+        landed_row(2, "2026-01-14T10:01:05Z", "101", "103"),
+        landed_row(3, "2026-01-14T10:01:10Z", "99", "104"),
+        landed_row(4, "2026-01-14T10:01:20Z", "98", "100", instrument="GBP_USD"),
+        landed_row(5, "2026-01-14T10:01:30Z", "105", "106"),
+    ]
+    copy = landed_row(3, "2026-01-14T10:01:10Z", "99", "104", file_name="again.parquet")
+    _tick_files(spark, src, [rows[:2], rows[2:4], [rows[4], copy]])
+    stream = ingest.stream_source(spark, src, LANDED, max_files_per_trigger=1)
+    track_current_candles(stream, root, ck).awaitTermination()
+    got = read_current_candles(spark, root)
+    expected = current_candles(candles.build_candles(clean_ticks(landed(spark, rows))))
+    assert sorted(got.collect()) == sorted(expected.collect())
+    eur = [r for r in got.collect() if r.instrument == "EUR_USD"][0]
+    assert (eur.tick_count, eur.bid_open, eur.bid_close, eur.bid_low) == (3, 101.0, 105.0, 99.0)
+
+
+def test_replayed_batch_leaves_current_candles_unchanged(spark):
+    from tickforge.streaming.serving import update_current
+
+    ticks = clean_ticks(landed(spark, [landed_row(1, "2026-01-14T10:00:05Z", "100", "102")]))
+    first = update_current(None, ticks)
+    more = clean_ticks(landed(spark, [landed_row(2, "2026-01-14T10:00:06Z", "101", "102")]))
+    once = update_current(first, more).collect()
+    again = update_current(first, more).collect()
+    assert once == again and once[0].tick_count == 2
+
+
+def test_recent_cache_across_batches(spark, scratch):
+    from tickforge.operators.serving import recent_candles
+    from tickforge.streaming.serving import read_recent_candles, track_recent_candles
+
+    src, root, ck = f"{scratch}/m1", f"{scratch}/recent", f"{scratch}/ck"
+    first = [
+        candle_row("EUR_USD", "2026-01-12 10:00", 1.0, 1.0, 1.0, 1.0, written="2026-01-12 10:15"),
+        candle_row("EUR_USD", "2026-01-14 10:00", 1.0, 1.0, 1.0, 1.0, written="2026-01-14 10:15"),
+    ]
+    second = [
+        candle_row("EUR_USD", "2026-01-14 10:00", 2.0, 2.0, 2.0, 2.0, written="2026-01-14 10:30"),
+        candle_row("GBP_USD", "2026-01-14 11:00", 3.0, 3.0, 3.0, 3.0, written="2026-01-14 11:15"),
+    ]
+    _append(m1(spark, first), src)
+    _append(m1(spark, second), src)
+    stream = ingest.stream_source(spark, src, M1_RAW, max_files_per_trigger=1)
+    track_recent_candles(stream, root, ck).awaitTermination()
+    got = read_recent_candles(spark, root)
+    expected = recent_candles(m1(spark, first + second))
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert sorted((r.instrument, r.mid_open) for r in got.collect()) == [("EUR_USD", 2.0), ("GBP_USD", 3.0)]
