@@ -156,3 +156,31 @@ def staged_tick_required(raw: DataFrame) -> dict[str, Column]:
         "mid": F.when(bid.isNotNull() & ask.isNotNull(), F.lit(True)),
         "status": F.col("status"),
     }
+
+
+def check_counts(df: DataFrame, table: str, checks: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Failing-row counts of several row checks on one table in a single pass,
+    plus the unique-key check when ``keys`` is given: rows of
+    (table_name, check_name, failures), zeros included."""
+    counts = df.agg(
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, cond in enumerate(checks.values())]
+    )
+    pairs = F.array(
+        *[
+            F.struct(F.lit(name).alias("check_name"), F.col(f"c{i}").cast("long").alias("failures"))
+            for i, name in enumerate(checks)
+        ]
+    )
+    out = counts.select(F.lit(table).alias("table_name"), F.inline(pairs))
+    if keys:
+        dup = duplicate_keys(df, keys).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+        out = out.unionByName(
+            dup.select(F.lit(table).alias("table_name"), F.lit("unique_key").alias("check_name"), "failures")
+        )
+    return out
+
+
+def outside(column: str, allowed: Iterable) -> Column:
+    """A non-null value outside ``allowed`` (exact match)."""
+    value = F.col(column)
+    return value.isNotNull() & ~value.isin(list(allowed))

@@ -17,7 +17,7 @@ from tickforge.sources.lake import (
     read_raw_ticks,
     table_path,
 )
-from tickforge.sources.sinks import write_table
+from tickforge.sources.sinks import table_location, write_table
 
 TIMEFRAMES = ("M5", "M15", "H1", "H4", "D1")
 
@@ -88,8 +88,8 @@ def resample_d1_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_timeframes(spark: SparkSession, m1: DataFrame, root: str) -> DataFrame:
     """Write M5..D1 from standard M1 in one pass; each timeframe lands in its
-    own folder ``root/silver/ohlc/timeframe=<name>``. Returns the written rows."""
-    path = f"{root}/silver/ohlc"
+    own folder ``<root>/silver/ohlc/timeframe=<name>``. Returns the written rows."""
+    path = table_location(root, "ohlc")
     built = candles.all_timeframes(candles.adjust_candles(m1))
     # Range partitioning writes each timeframe's candles in instrument and time
     # order, a few files per timeframe, and splits a large timeframe over tasks.
@@ -105,7 +105,7 @@ def build_timeframes(spark: SparkSession, m1: DataFrame, root: str) -> DataFrame
 
 def read_timeframe(spark: SparkSession, root: str, timeframe: str) -> DataFrame:
     """One timeframe table written by ``build_timeframes``."""
-    df = spark.read.parquet(f"{root}/silver/ohlc/timeframe={timeframe}")
+    df = spark.read.parquet(f"{table_location(root, 'ohlc')}/timeframe={timeframe}")
     if timeframe == "D1":
         df = df.withColumn("candle_open", F.col("candle_open").cast("timestamp_ntz"))
     return df

@@ -17,30 +17,45 @@ from tickforge.operators.candles import build_candles, stage_m1
 from tickforge.operators.ticks import clean_ticks
 from tickforge.schemas import KEYS
 from tickforge.sources.lake import read_landed, read_m1_raw, table_path
-from tickforge.sources.sinks import materialize
+from tickforge.sources.sinks import materialize, table_location
 
 
 def session_checks(candles: DataFrame, stats: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Failing-row counts of every gold check, one row per check (zeros included)."""
-    checks = [
-        ("session_candles", "ohlc_invariants", quality.session_candle_violations(candles)),
-        ("session_candles", "unique_key", quality.duplicate_keys(candles, KEYS["session_candles"])),
-        ("session_stats", "derived_metrics", quality.session_stats_violations(stats)),
-        ("session_stats", "unique_key", quality.duplicate_keys(stats, KEYS["session_stats"])),
-        ("session_patterns", "derived_metrics", quality.session_pattern_violations(patterns)),
-        ("session_patterns", "unique_key", quality.duplicate_keys(patterns, KEYS["session_patterns"])),
-        ("session_candles", "accepted_session_name", quality.unexpected_values(candles, "session_name", [s[0] for s in SESSIONS])),
-        ("session_patterns", "accepted_session_name", quality.unexpected_values(patterns, "session_name", [s[0] for s in SESSION_ORDER])),
-        ("session_patterns", "accepted_session_order", quality.unexpected_values(patterns, "session_order", [s[1] for s in SESSION_ORDER])),
-        ("session_patterns", "accepted_vol_regime", quality.unexpected_values(patterns, "session_vol_regime", ["low", "normal", "high"])),
-    ]
-    out = None
-    for table, check, failing in checks:
-        row = failing.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.col("failures").cast("long")
+    """Failing-row counts of every gold check, one row per table and check
+    (zeros included); each table is checked in one pass plus its key check."""
+    rank = F.col("session_atr_rank")
+    return (
+        quality.check_counts(
+            candles,
+            "session_candles",
+            {
+                "ohlc_invariants": quality.any_condition(quality.ohlc_conditions()),
+                "accepted_session_name": quality.outside("session_name", [s[0] for s in SESSIONS]),
+            },
+            KEYS["session_candles"],
         )
-        out = row if out is None else out.unionByName(row)
-    return out
+        .unionByName(
+            quality.check_counts(
+                stats,
+                "session_stats",
+                {"derived_metrics": quality.any_condition(quality.session_stats_checks())},
+                KEYS["session_stats"],
+            )
+        )
+        .unionByName(
+            quality.check_counts(
+                patterns,
+                "session_patterns",
+                {
+                    "derived_metrics": (rank < 0) | (rank > 1),
+                    "accepted_session_name": quality.outside("session_name", [s[0] for s in SESSION_ORDER]),
+                    "accepted_session_order": quality.outside("session_order", [s[1] for s in SESSION_ORDER]),
+                    "accepted_vol_regime": quality.outside("session_vol_regime", ["low", "normal", "high"]),
+                },
+                KEYS["session_patterns"],
+            )
+        )
+    )
 
 
 def build_session_tables(spark: SparkSession, m1: DataFrame, root: str) -> dict[str, DataFrame]:
@@ -48,10 +63,10 @@ def build_session_tables(spark: SparkSession, m1: DataFrame, root: str) -> dict[
     standard M1 candles, then check them; returns the written tables and the
     check report (also written)."""
     candles = materialize(
-        spark, sessions.session_candles(sessions.assign_sessions(m1)), f"{root}/gold/session_candles"
+        spark, sessions.session_candles(sessions.assign_sessions(m1)), table_location(root, "session_candles")
     )
-    stats = materialize(spark, sessions.session_stats(candles), f"{root}/gold/session_stats")
-    patterns = materialize(spark, sessions.session_patterns(stats), f"{root}/gold/session_patterns")
+    stats = materialize(spark, sessions.session_stats(candles), table_location(root, "session_stats"))
+    patterns = materialize(spark, sessions.session_patterns(stats), table_location(root, "session_patterns"))
     report = materialize(spark, session_checks(candles, stats, patterns), f"{root}/quality/session_checks")
     return {
         "session_candles": candles,

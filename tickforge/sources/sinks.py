@@ -7,7 +7,7 @@ table, not from raw ticks) and lets one scan feed several consumers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +41,37 @@ def materialize(
     """Write ``df`` and return the written table, with the same column order."""
     write_table(df, path, partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+# Layer of every derived table: staged ticks in bronze, other staging and
+# intermediate tables in silver, session marts in gold.
+LAYERS = {
+    "ticks": "bronze",
+    "ticks_all_sources": "silver",
+    "ticks_ny_adjusted": "silver",
+    "m1": "silver",
+    "m1_ny_adjusted": "silver",
+    "ohlc": "silver",
+    "session_candles": "gold",
+    "session_stats": "gold",
+    "session_patterns": "gold",
+}
+
+
+def table_location(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``: ``<root>/<layer>/<name>``."""
+    return f"{root.rstrip('/')}/{LAYERS.get(name, 'silver')}/{name}"
+
+
+def write_tables(
+    tables: Mapping[str, DataFrame],
+    root: str,
+    fmt: str = "parquet",
+    partition_by: Mapping[str, Sequence[str]] | None = None,
+) -> dict[str, str]:
+    """Write every table to its layer under ``root``; returns name -> location."""
+    partition_by = partition_by or {}
+    return {
+        name: write_table(df, table_location(root, name), partition_by.get(name, ()), fmt=fmt)
+        for name, df in tables.items()
+    }

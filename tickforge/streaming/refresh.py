@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickforge.operators.candles import stage_m1
+from tickforge.operators.candles import adjust_candles, stage_m1
 from tickforge.operators.ticks import adjust_ticks, clean_ticks, union_sources
 from tickforge.plans.candles import build_timeframes
 from tickforge.plans.quality import candle_checks
 from tickforge.plans.sessions import build_session_tables
 from tickforge.schemas import M1_RAW
 from tickforge.sources.lake import read_m1_raw, read_raw_ticks
-from tickforge.sources.sinks import materialize
+from tickforge.sources.sinks import materialize, table_location
 from tickforge.streaming.ingest import stream_source
 
 log = logging.getLogger(__name__)
@@ -33,15 +33,26 @@ def build_derived_tables(
     root: str,
     bronze_path: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Write silver ticks (when ``bronze_path`` is given), M1 and the longer
-    timeframes, and the gold session tables, then the check report."""
+    """Write every derived table under ``root`` and check them.
+
+    With ``bronze_path`` the tick tables come first: clean ticks of every
+    broker (bronze layer), tagged by source and adjusted to New York trading
+    time (silver). Then M1 and its adjusted form, the longer timeframes (one
+    pass over M1), the gold session tables, and the check reports. Each table
+    is written once and the next step reads the written copy.
+    """
     tables: dict[str, DataFrame] = {}
     if bronze_path:
-        ticks = union_sources(clean_ticks(read_raw_ticks(spark, bronze_path), keep=("broker",)))
-        tables["ticks"] = materialize(spark, ticks, f"{root}/silver/ticks_all_sources")
-        tables["ticks_ny"] = materialize(spark, adjust_ticks(tables["ticks"]), f"{root}/silver/ticks_ny_adjusted")
-    m1 = materialize(spark, stage_m1(read_m1_raw(spark, m1_path)), f"{root}/silver/m1")
+        ticks = clean_ticks(read_raw_ticks(spark, bronze_path), keep=("broker",))
+        tables["ticks"] = materialize(spark, ticks, table_location(root, "ticks"))
+        tagged = union_sources(tables["ticks"])
+        tables["ticks_all_sources"] = materialize(spark, tagged, table_location(root, "ticks_all_sources"))
+        tables["ticks_ny_adjusted"] = materialize(
+            spark, adjust_ticks(tables["ticks_all_sources"]), table_location(root, "ticks_ny_adjusted")
+        )
+    m1 = materialize(spark, stage_m1(read_m1_raw(spark, m1_path)), table_location(root, "m1"))
     tables["m1"] = m1
+    tables["m1_ny_adjusted"] = materialize(spark, adjust_candles(m1), table_location(root, "m1_ny_adjusted"))
     tables["timeframes"] = build_timeframes(spark, m1, root)
     tables.update(build_session_tables(spark, m1, root))
     report = materialize(spark, candle_checks(m1, tables["timeframes"]), f"{root}/quality/candle_checks")
