@@ -113,3 +113,14 @@ def test_time_rank_matches_a_full_sort(spark):
         return 1 + sum(1 for u in times if ((0, "") if u is None else (1, u)) < key)
 
     assert got == sorted(((t or "~null"), rank(t)) for t in times)
+
+
+def test_history_is_distinct_with_and_without_the_bronze_shortcut(spark, scratch):
+    bronze_path, landed_df = _setup(spark, scratch)
+    bronze = read_raw_ticks(spark, bronze_path)
+    full = compaction.tick_history(bronze, landed_df)
+    quick = compaction.tick_history(bronze, landed_df, bronze_distinct=True)
+    assert sorted(full.collect()) == sorted(quick.collect())
+    assert full.count() == 5
+    repeated = bronze.unionByName(bronze)
+    assert compaction.tick_history(repeated, landed_df).count() == 5

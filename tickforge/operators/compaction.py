@@ -55,6 +55,28 @@ def merge_ticks(bronze: DataFrame, landed: DataFrame) -> DataFrame:
     return touched.select(*BRONZE_COLUMNS).unionByName(landed.select(*BRONZE_COLUMNS))
 
 
+def tick_history(bronze: DataFrame, landed: DataFrame, bronze_distinct: bool = False) -> DataFrame:
+    """Compacted plus newly landed ticks as distinct raw rows (nulls equal).
+
+    The distinct is partially aggregated, so repeats collapse before the
+    shuffle. When the caller knows the bronze rows are already distinct (as
+    compaction writes them), ``bronze_distinct`` limits the distinct to the
+    partitions that also have landed rows and lets every other bronze
+    partition pass through without a shuffle.
+    """
+    if not bronze_distinct:
+        return bronze.select(*BRONZE_COLUMNS).unionByName(landed.select(*BRONZE_COLUMNS)).distinct()
+    touched = landed_partitions(landed)
+    untouched = bronze.join(touched, PARTITION_COLUMNS, "left_anti").select(*BRONZE_COLUMNS)
+    merged = (
+        bronze.join(touched, PARTITION_COLUMNS, "left_semi")
+        .select(*BRONZE_COLUMNS)
+        .unionByName(landed.select(*BRONZE_COLUMNS))
+        .distinct()
+    )
+    return untouched.unionByName(merged)
+
+
 def cluster_by_time(bronze: DataFrame, prefix_len: int = 19) -> DataFrame:
     """Every row with ``time_rank`` = 1 + rows of its partition whose time text
     sorts strictly before it (code-point order, null first; ties share a rank).

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.config import prepare_session, run_dir
-from tickforge.operators import candles
+from tickforge.operators import candles, compaction
 from tickforge.operators.ticks import clean_ticks
-from tickforge.schemas import BRONZE_COLUMNS
 from tickforge.sources.feed import decode_feed
 from tickforge.sources.lake import (
     read_feed,
@@ -46,8 +45,8 @@ def feed_to_m1_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compacted ticks plus newly landed ones, as distinct raw rows."""
     bronze = read_raw_ticks(spark, table_path(data_dir, "bronze_ticks"))
-    landed = read_landed(spark, table_path(data_dir, "landed_ticks")).select(*BRONZE_COLUMNS)
-    return bronze.unionByName(landed).distinct()
+    landed = read_landed(spark, table_path(data_dir, "landed_ticks"))
+    return compaction.tick_history(bronze, landed)
 
 
 def tick_history_m1_job(spark: SparkSession, data_dir: str) -> DataFrame:
