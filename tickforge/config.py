@@ -7,7 +7,6 @@ cluster's defaults are.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,7 +46,6 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     conf.set("spark.sql.parquet.compression.codec", PARQUET_CODEC)
-    conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -79,12 +77,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/tickforge/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path``, or None when it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
