@@ -17,11 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickforge.config import PARQUET_CODEC
 from tickforge.operators.ticks import clean_ticks
-from tickforge.schemas import FEED, PARTITION_COLUMNS, RAW_COLUMNS
+from tickforge.schemas import FEED, MESSAGE, PARTITION_COLUMNS, RAW_COLUMNS
 from tickforge.sources.feed import decode_feed
 
 LANDING_INTERVAL = "60 seconds"
 
+# Rows of the candle builder's inbox: the decoded message and where it came from.
+INBOX = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("broker", T.StringType())] + MESSAGE.fields
+)
+
 
 def stream_source(
     spark: SparkSession,
@@ -136,7 +141,7 @@ def start_ingest(
     decoded = decode_feed(lines)
     landing = land_raw_ticks(decoded, landing_root, f"{checkpoint_root}/landing", interval)
     inbox_writer = (
-        decoded.drop("received_at")
+        decoded.select(*INBOX.fieldNames())
         .writeStream.format("parquet")
         .option("compression", PARQUET_CODEC)
         .option("path", inbox_path)

@@ -42,12 +42,12 @@ def ingest_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, inbox = ingest.start_ingest(lines, f"{root}/landing", f"{root}/inbox", f"{root}/checkpoint", None)
     landing.awaitTermination()
     inbox.awaitTermination()
-    received = ingest.stream_source(spark, f"{root}/inbox", spark.read.parquet(f"{root}/inbox").schema)
+    received = ingest.stream_source(spark, f"{root}/inbox", ingest.INBOX)
     builder = live.write_m1_stream(
         live.live_m1_candles(received), f"{root}/m1", f"{root}/checkpoint/candles", interval=None
     )
     builder.awaitTermination()
-    return spark.read.parquet(f"{root}/inbox").select("seq", "broker", *RAW_COLUMNS)
+    return read_parquet(spark, f"{root}/inbox", ingest.INBOX)
 
 
 def stream_feed_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
