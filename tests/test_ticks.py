@@ -117,3 +117,19 @@ def test_union_and_adjust_keep_or_drop_source(spark):
     by_map = union_sources({"x": clean_ticks(raw), "y": clean_ticks(raw)})
     assert by_map.groupBy("source").count().orderBy("source").collect()[1]["count"] == 2
     assert by_map.filter(F.col("source") == "x").count() == 2
+
+
+def test_time_must_be_a_bare_full_datetime(spark):
+    raw = landed(
+        spark,
+        [
+            landed_row(1, " 2026-01-14T10:00:00Z", "1", "2"),
+            landed_row(2, "2026-01-14T10:00:00Z junk", "1", "2"),
+            landed_row(3, "2026-01-14T10:00Z", "1", "2"),
+            landed_row(4, "2026-01-14 10:00:00.5+01:00", "1", "2"),
+            landed_row(5, "2026-01-14T10:00:00", "1", "2"),
+        ],
+    )
+    out = {r.seq: r.tick_time for r in clean_ticks(raw).collect()}
+    assert sorted(out) == [3, 4, 5]
+    assert out[4].isoformat().startswith("2026-01-14T09:00:00.5")

@@ -12,9 +12,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A full ISO 8601 date-time starts with a calendar date and a clock time;
-# a bare date or year is not enough, although Spark's cast would accept it.
-FULL_DATETIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
+# A full ISO 8601 date-time: calendar date, clock time to the minute or finer,
+# optional fraction and UTC offset, nothing around it. A bare date or year is
+# not enough, although Spark's cast would accept it.
+FULL_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
 def first_price(book: str | Column) -> Column:
@@ -31,9 +32,12 @@ def parse_price(text: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO 8601 text to a UTC instant, truncated to microseconds; null if invalid."""
-    value = text.try_cast("timestamp")
-    return F.when(text.rlike(FULL_DATETIME), value)
+    """ISO 8601 text to a UTC instant, truncated to microseconds; null if invalid.
+
+    A time given to the minute gets ``:00`` seconds, which Spark's cast needs.
+    """
+    with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-].*)?$", "$1:00$2")
+    return F.when(text.rlike(FULL_DATETIME), with_seconds.try_cast("timestamp"))
 
 
 def strict_price(text: Column, what: str) -> Column:

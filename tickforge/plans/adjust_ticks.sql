@@ -1,7 +1,7 @@
 -- New York trading-day time of every clean compacted tick, in DuckDB SQL.
 WITH parsed AS (
     SELECT broker, instrument, status,
-           CASE WHEN regexp_matches(time, '^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}')
+           CASE WHEN regexp_matches(time, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$')
                 THEN timezone('UTC', TRY_CAST(time AS TIMESTAMPTZ)) END AS tick_time,
            TRY_CAST(bids[1].price AS DOUBLE) AS bid,
            TRY_CAST(asks[1].price AS DOUBLE) AS ask

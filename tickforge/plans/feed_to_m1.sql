@@ -16,7 +16,7 @@ fields AS (
 ),
 parsed AS (
     SELECT seq, instrument,
-           CASE WHEN regexp_matches(time, '^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}')
+           CASE WHEN regexp_matches(time, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$')
                 THEN timezone('UTC', TRY_CAST(time AS TIMESTAMPTZ)) END AS tick_time,
            TRY_CAST(bid_text AS DOUBLE) AS bid, TRY_CAST(ask_text AS DOUBLE) AS ask
     FROM fields
