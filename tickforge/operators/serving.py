@@ -46,10 +46,8 @@ def recent_candles(
     """
     latest = latest_per_key(candles.select(*CANDLE_COLUMNS, "written_at"), ["instrument", "bucket"], "written_at")
     if as_of is None:
-        horizon = candles.agg(F.max("written_at").alias("_as_of"))
-        # One row: the broadcast is bounded whatever the data size.
-        latest = latest.crossJoin(F.broadcast(horizon))
-        cutoff = F.col("_as_of") - hours(ttl_hours)
+        # A scalar subquery: computed once, then applied as a constant.
+        cutoff = candles.agg(F.max("written_at")).scalar() - hours(ttl_hours)
     else:
         cutoff = F.lit(as_of).cast("timestamp") - hours(ttl_hours)
     return latest.filter(F.col("written_at") > cutoff).select(*CANDLE_COLUMNS, "written_at")

@@ -134,12 +134,9 @@ def update_recent(previous: DataFrame | None, batch: DataFrame, ttl_hours: int =
     if previous is not None:
         rows = rows.unionByName(previous.select(*CANDLE_COLUMNS, "written_at"))
     latest = latest_per_key(rows, ["instrument", "bucket"], "written_at")
-    horizon = rows.agg(F.max("written_at").alias("_as_of"))
-    # One row: the broadcast is bounded whatever the data size.
-    kept = latest.crossJoin(F.broadcast(horizon)).filter(
-        F.col("written_at") > F.col("_as_of") - hours(ttl_hours)
-    )
-    return kept.select(*CANDLE_COLUMNS, "written_at")
+    # A scalar subquery: computed once, then applied as a constant.
+    cutoff = rows.agg(F.max("written_at")).scalar() - hours(ttl_hours)
+    return latest.filter(F.col("written_at") > cutoff).select(*CANDLE_COLUMNS, "written_at")
 
 
 def track_recent_candles(
