@@ -20,6 +20,7 @@ from tickforge.functions.market_time import (
 )
 from tickforge.functions.ohlc import candle_order, ohlc_from_values, standard_rollup
 from tickforge.functions.quotes import arrival_key
+from tickforge.operators.ticks import one_row_per_tick
 from tickforge.schemas import CANDLE_COLUMNS, SIDE_PRICES, STANDARD_COLUMNS, STANDARD_PRICES
 
 
@@ -45,21 +46,21 @@ def build_candles(
     ticks give no row; the last bucket of each instrument is included.
 
     With ``one_tick_per_seq`` rows sharing a ``seq`` are copies of one tick
-    (a replayed delivery). Copies are removed by a grouped ``seq``, which
+    (a replayed delivery). Copies are removed by grouping on ``seq``, which
     Spark partially aggregates before its shuffle, so even a tick copied
     many times never reaches one task whole; the candles are then built with
     their own map-side partial aggregation, so a busy minute reaches its task
     as at most one partial candle per input partition.
     """
     has_seq = "seq" in ticks.columns
-    bucketed = ticks.withColumn(
-        "bucket",
+    if one_tick_per_seq and has_seq:
+        ticks = one_row_per_tick(ticks)
+    bucket = (
         F.date_trunc("minute", F.col("tick_time"))
         if width == "1 minute"
-        else F.window(F.col("tick_time"), width).start,
+        else F.window(F.col("tick_time"), width).start
     )
-    if one_tick_per_seq and has_seq:
-        bucketed = bucketed.dropDuplicates(["seq"])
+    bucketed = ticks.withColumn("bucket", bucket)
     order = arrival_key(F.col("tick_time"), F.col("seq") if has_seq else None)
     bucketed = bucketed.withColumn("_order", order)
     return (
@@ -199,8 +200,7 @@ def arrival_candles(ticks: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     per-block summary (first and last minute, segment count) stitches segments
     that continue across a block boundary into one run.
     """
-    one = ticks.select("instrument", "seq", "tick_time", "bid", "ask", "mid").distinct()
-    one = one.select(
+    one = one_row_per_tick(ticks).select(
         "instrument",
         "seq",
         "bid",

@@ -124,3 +124,14 @@ def adjust_ticks(
     out = out.withColumn("trading_date", F.to_date(F.col("shifted_ny")))
     order = ["instrument", "mid", "bid", "ask", "tick_time", "shifted_ny", "trading_date"]
     return out.select(*order, *(["source"] if keep_source else []))
+
+
+def one_row_per_tick(ticks: DataFrame) -> DataFrame:
+    """Typed ticks with copies of one tick (rows sharing ``seq``) reduced to one.
+
+    Grouping by instrument and ``seq`` with fixed-width aggregates keeps this a
+    hash aggregate that collapses copies map-side, before any shuffle.
+    """
+    return ticks.groupBy("instrument", "seq").agg(
+        *[F.first(c).alias(c) for c in ("tick_time", "bid", "ask", "mid")]
+    )

@@ -16,7 +16,7 @@ from tickforge.config import RECENT_TTL_HOURS
 from tickforge.functions.market_time import hours
 from tickforge.functions.quotes import arrival_key
 from tickforge.operators.serving import latest_per_key
-from tickforge.operators.ticks import clean_ticks
+from tickforge.operators.ticks import clean_ticks, one_row_per_tick
 from tickforge.schemas import CANDLE_COLUMNS, PRICE_SIDES
 from tickforge.sources.sinks import write_table
 
@@ -56,7 +56,7 @@ def _partial_candles(ticks: DataFrame) -> DataFrame:
             F.max_by(side, order).alias(f"{side}_close"),
         ]
     return (
-        ticks.dropDuplicates(["seq"])
+        one_row_per_tick(ticks)
         .withColumn("bucket", F.date_trunc("minute", F.col("tick_time")))
         .groupBy("instrument", "bucket")
         .agg(*aggs, F.count(F.lit(1)).alias("tick_count"), F.min(order).alias("_first"), F.max(order).alias("_last"))
