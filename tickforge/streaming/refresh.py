@@ -9,6 +9,7 @@ files were seen, so a restart does not rebuild for old files.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,30 @@ from tickforge.streaming.ingest import stream_source
 log = logging.getLogger(__name__)
 
 
+def _tick_tables(spark: SparkSession, bronze_path: str, root: str) -> dict[str, DataFrame]:
+    ticks = materialize(
+        spark, clean_ticks(read_raw_ticks(spark, bronze_path), keep=("broker",)), table_location(root, "ticks")
+    )
+    tagged = materialize(spark, union_sources(ticks), table_location(root, "ticks_all_sources"))
+    adjusted = materialize(spark, adjust_ticks(tagged), table_location(root, "ticks_ny_adjusted"))
+    return {"ticks": ticks, "ticks_all_sources": tagged, "ticks_ny_adjusted": adjusted}
+
+
+def _candle_tables(spark: SparkSession, m1_path: str, root: str) -> dict[str, DataFrame]:
+    m1 = materialize(spark, stage_m1(read_m1_raw(spark, m1_path)), table_location(root, "m1"))
+    # The tables below all read the written M1 and not each other.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        adjusted = pool.submit(materialize, spark, adjust_candles(m1), table_location(root, "m1_ny_adjusted"))
+        timeframes = pool.submit(build_timeframes, spark, m1, root)
+        gold = pool.submit(build_session_tables, spark, m1, root)
+        tables = {"m1": m1, "m1_ny_adjusted": adjusted.result(), "timeframes": timeframes.result()}
+        tables.update(gold.result())
+    tables["candle_checks"] = materialize(
+        spark, candle_checks(m1, tables["timeframes"]), f"{root}/quality/candle_checks"
+    )
+    return tables
+
+
 def build_derived_tables(
     spark: SparkSession,
     m1_path: str,
@@ -35,29 +60,21 @@ def build_derived_tables(
 ) -> dict[str, DataFrame]:
     """Write every derived table under ``root`` and check them.
 
-    With ``bronze_path`` the tick tables come first: clean ticks of every
+    With ``bronze_path`` the tick tables are built: clean ticks of every
     broker (bronze layer), tagged by source and adjusted to New York trading
-    time (silver). Then M1 and its adjusted form, the longer timeframes (one
-    pass over M1), the gold session tables, and the check reports. Each table
-    is written once and the next step reads the written copy.
+    time (silver). Independently, M1 is written, then its adjusted form, the
+    longer timeframes (one pass over M1) and the gold session tables, then the
+    check reports. Each table is written once and later steps read the written
+    copy; branches that do not depend on each other run as concurrent Spark
+    jobs, so small stages of one branch leave no executor idle.
     """
-    tables: dict[str, DataFrame] = {}
-    if bronze_path:
-        ticks = clean_ticks(read_raw_ticks(spark, bronze_path), keep=("broker",))
-        tables["ticks"] = materialize(spark, ticks, table_location(root, "ticks"))
-        tagged = union_sources(tables["ticks"])
-        tables["ticks_all_sources"] = materialize(spark, tagged, table_location(root, "ticks_all_sources"))
-        tables["ticks_ny_adjusted"] = materialize(
-            spark, adjust_ticks(tables["ticks_all_sources"]), table_location(root, "ticks_ny_adjusted")
-        )
-    m1 = materialize(spark, stage_m1(read_m1_raw(spark, m1_path)), table_location(root, "m1"))
-    tables["m1"] = m1
-    tables["m1_ny_adjusted"] = materialize(spark, adjust_candles(m1), table_location(root, "m1_ny_adjusted"))
-    tables["timeframes"] = build_timeframes(spark, m1, root)
-    tables.update(build_session_tables(spark, m1, root))
-    report = materialize(spark, candle_checks(m1, tables["timeframes"]), f"{root}/quality/candle_checks")
-    tables["candle_checks"] = report
-    failing = report.unionByName(tables["session_checks"]).filter(F.col("failures") > 0)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        candle_branch = pool.submit(_candle_tables, spark, m1_path, root)
+        tick_branch = pool.submit(_tick_tables, spark, bronze_path, root) if bronze_path else None
+        tables = dict(candle_branch.result())
+        if tick_branch is not None:
+            tables.update(tick_branch.result())
+    failing = tables["candle_checks"].unionByName(tables["session_checks"]).filter(F.col("failures") > 0)
     for row in failing.collect():
         log.warning("check %s on %s: %d failing rows", row.check_name, row.table_name, row.failures)
     return tables
