@@ -133,3 +133,23 @@ def test_time_must_be_a_bare_full_datetime(spark):
     out = {r.seq: r.tick_time for r in clean_ticks(raw).collect()}
     assert sorted(out) == [3, 4, 5]
     assert out[4].isoformat().startswith("2026-01-14T09:00:00.5")
+
+
+def test_decode_rejects_extra_text_and_mistyped_fields(spark):
+    # Made-up feed lines with the wrong JSON types and trailing text.
+    lines = feed(
+        spark,
+        [
+            (1, price_message() + " trailing"),
+            (2, price_message(instrument=5)),
+            (3, price_message(bids=[{"price": 1.5, "liquidity": 500}, {"price": "1.4", "liquidity": "x"}])),
+            (4, price_message(asks="none")),
+            (5, json.dumps([json.loads(price_message())])),
+            (6, price_message(type=None)),
+        ],
+    )
+    out = {r.seq: r for r in decode_feed(lines).collect()}
+    assert sorted(out) == [2, 3, 4]
+    assert out[2].instrument is None
+    assert [(b.price, b.liquidity) for b in out[3].bids] == [(None, 500), ("1.4", None)]
+    assert out[4].asks is None and out[4].bids[0].price == "100"

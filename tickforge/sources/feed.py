@@ -2,28 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickforge.schemas import MESSAGE, RAW_COLUMNS
 
 PRICE = "PRICE"
 
+# A JSON object, possibly surrounded by white space, and nothing else.
+JSON_OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
+
+# Variant type names of the JSON values each declared type accepts.
+_VARIANT_TYPES = {T.StringType: "STRING", T.BooleanType: "BOOLEAN", T.LongType: "BIGINT"}
+
+
+def _typed(value: Column, dtype: T.DataType) -> Column:
+    """``value`` (a variant) as ``dtype`` when its JSON type is the declared
+    one, else null; objects and arrays are checked field by field."""
+    kind = F.schema_of_variant(value)
+    if isinstance(dtype, T.StructType):
+        fields = [
+            _typed(F.variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in dtype.fields
+        ]
+        return F.when(kind.startswith("OBJECT"), F.struct(*fields))
+    if isinstance(dtype, T.ArrayType):
+        items = F.transform(F.variant_get(value, "$", "array<variant>"), lambda e: _typed(e, dtype.elementType))
+        return F.when(kind.startswith("ARRAY"), items)
+    return F.when(kind == _VARIANT_TYPES[type(dtype)], F.variant_get(value, "$", dtype.simpleString()))
+
 
 def decode_feed(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Feed lines to raw price ticks.
 
-    Each line is parsed with the declared message schema (never inferred).
-    Blank lines, broken JSON and every message whose ``type`` is not exactly
-    ``PRICE`` are dropped; non-tradeable, crossed and empty-book messages are
-    kept. A field that is absent or of another JSON type comes out null. All
-    other columns of ``lines`` (such as ``seq``, ``broker``, ``received_at``)
-    are passed through ahead of the message fields. Works on batch and
-    streaming DataFrames alike.
+    A line is kept when it is one valid JSON object (white space around it
+    allowed) whose ``type`` is exactly ``PRICE``. Blank lines, lines cut short,
+    heartbeats and other types are dropped; non-tradeable, crossed and
+    empty-book messages are kept. Fields are read with the declared message
+    schema: a field that is absent, or whose JSON type is not the declared
+    one, is null (a number where text is expected is not turned into text).
+    All other columns of ``lines`` (such as ``seq``, ``broker``,
+    ``received_at``) are passed through ahead of the message fields. Works on
+    batch and streaming DataFrames alike.
     """
     passthrough = [c for c in lines.columns if c != value_col]
-    msg = F.from_json(F.col(value_col), MESSAGE, {"mode": "PERMISSIVE"})
-    decoded = lines.select(*passthrough, msg.alias("_msg"))
+    text = F.col(value_col)
+    parsed = F.when(text.rlike(JSON_OBJECT_TEXT), F.try_parse_json(text))
+    decoded = lines.select(*passthrough, _typed(parsed, MESSAGE).alias("_msg"))
     return decoded.filter(F.col("_msg.type") == F.lit(PRICE)).select(
         *passthrough, *[F.col("_msg").getField(c).alias(c) for c in RAW_COLUMNS]
     )
