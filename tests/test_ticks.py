@@ -153,3 +153,11 @@ def test_decode_rejects_extra_text_and_mistyped_fields(spark):
     assert out[2].instrument is None
     assert [(b.price, b.liquidity) for b in out[3].bids] == [(None, 500), ("1.4", None)]
     assert out[4].asks is None and out[4].bids[0].price == "100"
+
+
+def test_decode_without_type_checks_keeps_the_same_good_messages(spark):
+    lines = feed(spark, [(1, price_message()), (2, "junk"), (3, price_message(status="non-tradeable"))])
+    strict = sorted(decode_feed(lines).collect())
+    fast = sorted(decode_feed(lines, check_types=False).collect())
+    assert [r.seq for r in strict] == [1, 3]
+    assert [tuple(r) for r in strict] == [tuple(r) for r in fast]

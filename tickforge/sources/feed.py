@@ -13,42 +13,54 @@ PRICE = "PRICE"
 # A JSON object, possibly surrounded by white space, and nothing else.
 JSON_OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
 
-# Variant type names of the JSON values each declared type accepts.
+# Variant type names of the JSON values each declared scalar type accepts.
 _VARIANT_TYPES = {T.StringType: "STRING", T.BooleanType: "BOOLEAN", T.LongType: "BIGINT"}
 
 
+def _with_variant_leaves(dtype: T.DataType) -> T.DataType:
+    """``dtype`` with every scalar replaced by VARIANT, keeping its shape."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_variant_leaves(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_with_variant_leaves(dtype.elementType))
+    return T.VariantType()
+
+
 def _typed(value: Column, dtype: T.DataType) -> Column:
-    """``value`` (a variant) as ``dtype`` when its JSON type is the declared
-    one, else null; objects and arrays are checked field by field."""
-    kind = F.schema_of_variant(value)
+    """A parsed value with VARIANT leaves as ``dtype``: each leaf is kept only
+    when its JSON type is the declared one, and is null otherwise."""
     if isinstance(dtype, T.StructType):
-        fields = [
-            _typed(F.variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in dtype.fields
-        ]
-        return F.when(kind.startswith("OBJECT"), F.struct(*fields))
+        return F.struct(*[_typed(value.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields])
     if isinstance(dtype, T.ArrayType):
-        items = F.transform(F.variant_get(value, "$", "array<variant>"), lambda e: _typed(e, dtype.elementType))
-        return F.when(kind.startswith("ARRAY"), items)
+        return F.transform(value, lambda e: _typed(e, dtype.elementType))
+    kind = F.schema_of_variant(value)
     return F.when(kind == _VARIANT_TYPES[type(dtype)], F.variant_get(value, "$", dtype.simpleString()))
 
 
-def decode_feed(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_feed(lines: DataFrame, value_col: str = "value", check_types: bool = True) -> DataFrame:
     """Feed lines to raw price ticks.
 
     A line is kept when it is one valid JSON object (white space around it
     allowed) whose ``type`` is exactly ``PRICE``. Blank lines, lines cut short,
     heartbeats and other types are dropped; non-tradeable, crossed and
     empty-book messages are kept. Fields are read with the declared message
-    schema: a field that is absent, or whose JSON type is not the declared
-    one, is null (a number where text is expected is not turned into text).
-    All other columns of ``lines`` (such as ``seq``, ``broker``,
-    ``received_at``) are passed through ahead of the message fields. Works on
-    batch and streaming DataFrames alike.
+    schema, never inferred: a field that is absent, or whose JSON type is not
+    the declared one, is null.
+
+    The JSON is parsed once, with VARIANT leaves, so that each leaf's JSON
+    type can be checked. ``check_types=False`` reads text leaves directly,
+    which is about three times cheaper but turns a number given where text is
+    expected into its text. All other columns of ``lines`` (such as ``seq``,
+    ``broker``, ``received_at``) are passed through ahead of the message
+    fields. Works on batch and streaming DataFrames alike.
     """
     passthrough = [c for c in lines.columns if c != value_col]
     text = F.col(value_col)
-    parsed = F.when(text.rlike(JSON_OBJECT_TEXT), F.try_parse_json(text))
-    decoded = lines.select(*passthrough, _typed(parsed, MESSAGE).alias("_msg"))
-    return decoded.filter(F.col("_msg.type") == F.lit(PRICE)).select(
-        *passthrough, *[F.col("_msg").getField(c).alias(c) for c in RAW_COLUMNS]
-    )
+    schema = _with_variant_leaves(MESSAGE) if check_types else MESSAGE
+    parsed = F.when(text.rlike(JSON_OBJECT_TEXT), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
+    # Exploding the one-message array parses each line once; its fields are
+    # then plain columns, so the checks below never repeat the parse.
+    fields = lines.select(*passthrough, F.inline(F.array(parsed)))
+    if check_types:
+        fields = fields.select(*passthrough, *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in MESSAGE.fields])
+    return fields.filter(F.col("type") == F.lit(PRICE)).select(*passthrough, *RAW_COLUMNS)
