@@ -65,20 +65,17 @@ def clean_ticks(raw: DataFrame, keep: tuple[str, ...] = ("seq", "broker")) -> Da
     Works on batch and streaming DataFrames alike.
     """
     passthrough = [c for c in keep if c in raw.columns]
-    typed = raw.filter(
-        (F.col("status") == F.lit(TRADEABLE)) & F.col("instrument").isNotNull()
-    ).select(
-        *passthrough,
-        "instrument",
+    kept = raw.filter((F.col("status") == F.lit(TRADEABLE)) & F.col("instrument").isNotNull())
+    parsed = F.struct(
         parse_instant(F.col("time")).alias("tick_time"),
         parse_price(first_price("bids")).alias("bid"),
         parse_price(first_price("asks")).alias("ask"),
-        "status",
     )
+    # Exploding the one-struct array parses each row once; a filter on the
+    # parsed values would otherwise be pushed below and repeat the parsing.
+    typed = kept.select(*passthrough, "instrument", "status", F.inline(F.array(parsed)))
     return (
-        typed.filter(
-            F.col("tick_time").isNotNull() & F.col("bid").isNotNull() & F.col("ask").isNotNull()
-        )
+        typed.filter(F.col("tick_time").isNotNull() & F.col("bid").isNotNull() & F.col("ask").isNotNull())
         .withColumn("mid", mid_price(F.col("bid"), F.col("ask")))
         .select(*passthrough, *TICK_COLUMNS)
     )
