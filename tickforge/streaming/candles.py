@@ -57,8 +57,12 @@ def write_m1_stream(
     pending candle and stops, which is how a shutdown flushes. The sink and
     checkpoint make each micro-batch land exactly once across restarts.
     """
+    # Completed candles are few (one per instrument and minute), so gathering
+    # each instrument's candles of a batch into one task gives one file per
+    # instrument and flush instead of one per instrument and upstream task.
     writer = (
         candles.select(*CANDLE_COLUMNS)
+        .repartition("instrument")
         .writeStream.format("parquet")
         .option("compression", PARQUET_CODEC)
         .option("path", m1_root)
