@@ -61,3 +61,26 @@ def test_index_positions_follow_time_across_days(spark):
     ]
     index = serving.candle_index(m1(spark, rows), "b").orderBy("member").collect()
     assert [r.position for r in index] == list(range(1, 10))
+
+
+def test_records_match_the_latest_write_of_every_minute(spark):
+    import pandas as pd
+
+    from tests.conftest import data_dir
+    from tickforge.plans.serving import serving_records_job
+
+    for scale in ("sf0.001", "odd"):
+        folder = data_dir(scale)
+        raw = pd.read_parquet(f"{folder}/m1_candles.parquet")
+        latest = raw.sort_values("written_at").groupby(["instrument", "bucket"]).tail(1)
+        expected = {
+            f"candle:alderfx:{r.instrument}:m1:{int(r.bucket.timestamp())}": r for r in latest.itertuples()
+        }
+        got = {r.record_key: r.fields for r in serving_records_job(spark, folder).collect()}
+        assert sorted(got) == sorted(expected)
+        for key, fields in got.items():
+            row = expected[key]
+            assert fields["bucket"] == row.bucket.strftime("%Y-%m-%dT%H:%M:%S+00:00")
+            assert int(fields["tick_count"]) == row.tick_count
+            tied = raw[(raw.instrument == row.instrument) & (raw.bucket == row.bucket) & (raw.written_at == row.written_at)]
+            assert any(all(float(fields[c]) == getattr(t, c) for c in SIDE_PRICES) for t in tied.itertuples())
