@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.config import run_dir
+from tickforge.config import job_description, run_dir
 from tickforge.schemas import BRONZE, BRONZE_COLUMNS, PARTITION_COLUMNS
 from tickforge.sources.lake import REMOVED_COLUMNS, live_landed, read_removed
 from tickforge.sources.sinks import write_table
@@ -197,9 +197,11 @@ def compact_ticks(
     # Stage the merge first: the bronze overwrite then never reads what it replaces.
     # The staging copy is not partitioned, which keeps it to one file per task.
     staging = f"{run_dir(spark, 'compaction-staging')}/merged"
-    write_table(merged, staging)
+    with job_description(spark, "compaction: merge requested partitions"):
+        write_table(merged, staging)
     staged = spark.read.schema(BRONZE).parquet(staging).select(*BRONZE_COLUMNS)
-    write_clustered(staged, bronze_path)
+    with job_description(spark, "compaction: rewrite bronze partitions"):
+        write_clustered(staged, bronze_path)
 
     counts = staged.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
     location = F.concat(
@@ -228,12 +230,14 @@ def compact_ticks(
     )
     # The report is written before the removal log changes, which it depends on.
     report_path = f"{run_dir(spark, 'compaction-report')}/report"
-    write_table(report, report_path)
+    with job_description(spark, "compaction: report"):
+        write_table(report, report_path)
     report = spark.read.parquet(report_path)
 
     deleting = found.filter(F.col("delete_raw") & (F.col("files_compacted") > 0)).select(*PARTITION_COLUMNS).distinct()
     newly_removed = live.join(deleting, PARTITION_COLUMNS, "left_semi").select(*REMOVED_COLUMNS).distinct()
-    write_table(newly_removed, removed_log, mode="append")
+    with job_description(spark, "compaction: log removed landed files"):
+        write_table(newly_removed, removed_log, mode="append")
     live.unpersist()
     found.unpersist()
     return CompactionResult(report=report, bronze_path=bronze_path)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickforge.config import job_description
 from tickforge.operators.candles import adjust_candles, stage_m1
 from tickforge.operators.ticks import adjust_ticks, clean_ticks, union_sources
 from tickforge.plans.candles import build_timeframes
@@ -94,7 +95,8 @@ def refresh_derived_tables(
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        build_derived_tables(spark, m1_path, root, bronze_path)
+        with job_description(spark, f"refresh {batch_id}: rebuild derived tables"):
+            build_derived_tables(spark, m1_path, root, bronze_path)
 
     writer = (
         stream_source(spark, m1_path, M1_RAW)
