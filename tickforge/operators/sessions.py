@@ -194,8 +194,12 @@ def with_vol_regime(df: DataFrame, low: float = REGIME_LOW, high: float = REGIME
 def session_patterns(stats: DataFrame) -> DataFrame:
     """Breakouts of the previous session's levels and the volatility regime of
     every ordered session."""
+    # Every window below is keyed by the instrument (and maybe the session):
+    # hashing by instrument once satisfies them all, so one shuffle serves
+    # three windows. An instrument has a few rows per day, whatever its volume.
     return (
         order_sessions(stats)
+        .repartition("instrument")
         .transform(with_prev_session)
         .transform(with_breakouts)
         .transform(with_atr_rank)
