@@ -4,15 +4,16 @@ Landed files arrive once a minute per broker and instrument; compaction turns
 each requested (broker, instrument, ingest_date) partition into one set of
 distinct rows clustered by time, so readers scan few, ordered files.
 
-The whole request list runs as one Spark job, which also covers backfills:
+The whole request list is handled in one run, which also covers backfills:
 the merge is a semi join on the requested partitions, a distinct (partial
 aggregation removes repeats before the shuffle) and a range-partitioned write
 that splits a hot partition over several tasks instead of one.
 
 Landed files are never removed by this code. When a request asks for its
 landed files to be deleted, their names go to a removal log after the bronze
-write succeeds; readers skip logged files (``read_landing(..., removed_log=...)``), and
-the storage's own retention rules reclaim the space.
+write succeeds; readers skip logged files
+(``read_landing(..., removed_log=...)``), and the storage's own retention
+rules reclaim the space.
 """
 
 from __future__ import annotations
