@@ -66,7 +66,7 @@ def test_arrival_order_candles(spark):
 
 def test_current_candle_is_latest_minute(spark):
     (row,) = current_candles(candles.build_candles(late_ticks(spark))).collect()
-    assert row.bucket == ts("2026-01-14 10:05:00").replace(tzinfo=None) or row.bucket.strftime("%H:%M") == "10:05"
+    assert row.bucket.strftime("%H:%M") == "10:05" and row.tick_count == 1
 
 
 def fold_arrival(ticks):
