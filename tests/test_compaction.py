@@ -124,3 +124,17 @@ def test_history_is_distinct_with_and_without_the_bronze_shortcut(spark, scratch
     assert full.count() == 5
     repeated = bronze.unionByName(bronze)
     assert compaction.tick_history(repeated, landed_df).count() == 5
+
+
+def test_landing_readers_skip_removed_files(spark, scratch):
+    from tickforge.sources.lake import read_landing
+
+    bronze_path, landed_df = _setup(spark, scratch)
+    landing = f"{scratch}/landing"
+    write_table(landed_df, landing, PARTITION_COLUMNS)
+    log = f"{scratch}/removed"
+    before = read_landing(spark, landing, "alderfx", "EUR_USD", [DAY], removed_log=log).count()
+    assert before == 4
+    compaction.compact_ticks(spark, bronze_path, landed_df, _requests(spark, (DAY, True)), removed_log=log)
+    assert read_landing(spark, landing, "alderfx", "EUR_USD", [DAY], removed_log=log).count() == 0
+    assert read_landing(spark, landing, "alderfx", "EUR_USD", [DAY]).count() == 4
