@@ -86,3 +86,27 @@ def test_session_stats_match_pandas(spark, days):
         assert list(got.true_range) == list(tr)
         assert all(abs(a - b) < 1e-9 for a, b in zip(got.atr_5, atr))
         assert list(got.close) == list(per_day.c)
+
+
+minute_candle = st.tuples(st.integers(0, 119), st.integers(100, 110), st.integers(0, 3), st.integers(0, 3), st.integers(0, 2))
+
+
+@SLOW
+@given(st.lists(minute_candle, min_size=1, max_size=40, unique_by=lambda c: c[0]))
+def test_resampling_matches_pandas(spark, minutes):
+    rows = []
+    for minute, o, up, down, tick in minutes:
+        t = (dt.datetime(2026, 1, 14, 9, 0) + dt.timedelta(minutes=minute)).strftime("%Y-%m-%d %H:%M")
+        rows.append(candle_row("EUR_USD", t, o, o + up, o - down, o + tick, spread=0.5))
+    std = candles.stage_m1(m1(spark, rows))
+    df = pd.DataFrame([(m, o, o + u, o - d, o + t) for m, o, u, d, t in minutes], columns=["m", "o", "h", "l", "c"]).sort_values("m")
+    for width, label in ((5, "5 minutes"), (15, "15 minutes"), (60, "1 hour")):
+        got = {
+            (r.candle_open.hour * 60 + r.candle_open.minute - 540): (r.open, r.high, r.low, r.close)
+            for r in candles.resample(std, label).collect()
+        }
+        expected = {
+            int(b * width): (g.o.iloc[0], g.h.max(), g.l.min(), g.c.iloc[-1])
+            for b, g in df.groupby(df.m // width)
+        }
+        assert got == expected, label
