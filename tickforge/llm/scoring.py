@@ -1,13 +1,14 @@
 """Log probability of texts under a byte model that weighs contexts of every length.
 
 Each byte is eight binary decisions. For each decision and each context (the
-bytes before, from none to five), the counts give a Krichevsky-Trofimov estimate.
+bytes before, from none to six), the counts give a Krichevsky-Trofimov estimate.
 Context-tree weighting mixes the estimates of all lengths: a longer context
 counts as much as it has described the training text better than the shorter.
 
-Counting runs over all training text. Contexts that follow less than one
-32,768th of it can't sharpen a score by much and end their branch, so the model has at most
-32,768 contexts of each length, at any size of the corpus, and fits in every task.
+Counting runs over all training text. Contexts that make up less than one
+262,144th of it can't sharpen a score by much and end their branch. The model
+therefore has at most 262,144 contexts of each length at any size of the corpus,
+in practice about half that in all, and fits in every task.
 
 A plain word model, in which each word stands alone, gives a base to compare with.
 """
@@ -27,8 +28,8 @@ from tickforge.config import run_dir
 from tickforge.llm import counts
 from tickforge.llm import text as texts
 
-DEPTH = 5
-RARE = 1 / 32_768
+DEPTH = 6
+RARE = 1 / 262_144
 # A key for the end of a text; its bytes hold spaces, so no word has it.
 _END = texts.mix(np.array([0x656E64], np.uint64))
 _HELD = 2_000_000
@@ -105,66 +106,89 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class ContextTree:
-    """Log10 probability of each byte after each kept context, and the way to the longest kept context."""
+    """Log10 probability of each byte after each kept context, and the way to the longest kept context.
+
+    Both tables have a column for each byte that the training text uses and one
+    for all others, which share the probability of a byte that UTF-8 never has.
+    """
 
     def __init__(self, contexts: pa.Table):
         order = contexts.sort_by([("depth", "ascending"), ("context", "ascending")])
         depth, context = order["depth"].to_numpy(), order["context"].to_numpy()
         n = max(1, len(depth))
-        table = np.zeros((n, 256))
+        held = order["bytes"].combine_chunks()
+        seen = held.flatten().to_numpy().astype(np.int64)
+        used = np.unique(np.r_[seen, 0, 255])
+        self.columns = np.full(256, len(used) - 1, np.int64)
+        self.columns[used] = np.arange(len(used))
+        self.width = len(used)
+        table = np.zeros((n, self.width), np.float32)
         if len(depth):
-            held = order["bytes"].combine_chunks()
             row = np.repeat(np.arange(n), np.diff(held.offsets.to_numpy()))
-            table[row, held.flatten().to_numpy()] = order["counts"].combine_chunks().flatten().to_numpy()
-        number = {(int(d), int(c)): i for i, (d, c) in enumerate(zip(depth, context))}
-        parent = np.array([number[d - 1, c & ((1 << 8 * (d - 1)) - 1)] if d else -1 for d, c in zip(depth.tolist(), context.tolist())] or [-1])
-        self.child = np.full((n, 256), -1, np.int32)
-        inner = np.flatnonzero(parent >= 0)
-        self.child[parent[inner], context[inner] >> (8 * (depth[inner] - 1)) & 255] = inner
+            table[row, self.columns[seen]] = order["counts"].combine_chunks().flatten().to_numpy()
         levels = [np.flatnonzero(depth == d) for d in range(DEPTH + 1)] if len(depth) else [np.array([0])]
-        self.log10 = np.zeros((n, 256), np.float32)
+        parent = np.full(n, -1)
+        self.child = np.full((n, self.width), -1, np.int32)
+        for d in range(1, len(levels)):
+            up, own = levels[d - 1], levels[d]
+            if len(own):
+                parent[own] = up[np.searchsorted(context[up], context[own] & ((1 << 8 * (d - 1)) - 1))]
+                self.child[parent[own], self.columns[context[own] >> (8 * (d - 1)) & 255]] = own
+        self.log10 = np.zeros((n, self.width), np.float32)
         for bit in range(8):
-            pairs = table.reshape(n, 1 << bit, 2, 128 >> bit).sum(3)
-            one = self._mix(pairs, parent, levels)
-            both = np.log10(np.stack([1 - one, one], 2))
-            self.log10 += np.repeat(both.reshape(n, -1), 128 >> bit, 1).astype(np.float32)
+            for node in np.unique(used >> (8 - bit)):
+                below = np.flatnonzero(used >> (8 - bit) == node)
+                high = (used[below] >> (7 - bit) & 1).astype(bool)
+                one = self._mix(table[:, below[~high]].sum(1, dtype=float), table[:, below[high]].sum(1, dtype=float), parent, levels)
+                self.log10[:, below[high]] += np.log10(one)[:, None]
+                self.log10[:, below[~high]] += np.log10(1 - one)[:, None]
+        self.log10[:, -1] -= math.log10(256)
         self.child, self.log10 = self.child.ravel(), self.log10.ravel()
 
     @staticmethod
-    def _mix(pairs: np.ndarray, parent: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
-        """Probability of a 1 at each context and decision, over all shorter contexts too."""
-        own = _estimate(pairs[:, :, 0], pairs[:, :, 1])
-        rest, below = pairs.copy(), np.zeros_like(own)
-        weighted = own.copy()
+    def _mix(zeros: np.ndarray, ones: np.ndarray, parent: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+        """Probability that one decision is 1 in each context, mixed over all shorter contexts too."""
+        total = zeros + ones
+        levels = [level[total[level] > 0] for level in levels]
+        own = _estimate(zeros, ones)
+        below, weighted = np.zeros_like(own), own.copy()
+        rest0, rest1 = zeros.copy(), ones.copy()
         for level in reversed(levels):
-            # Where longer contexts are kept: they, and what follows none of them, against this one.
-            split = below[level] + _estimate(*np.moveaxis(rest[level], 2, 0))
+            # The longer contexts, and what follows none of them, against this one.
+            split = below[level] + _estimate(rest0[level], rest1[level])
             weighted[level] = np.logaddexp(own[level], split) - math.log(2)
             up = level[parent[level] >= 0]
             np.add.at(below, parent[up], weighted[up])
-            np.subtract.at(rest, parent[up], pairs[up])
+            np.subtract.at(rest0, parent[up], zeros[up])
+            np.subtract.at(rest1, parent[up], ones[up])
         stay = np.exp(np.minimum(own - math.log(2) - weighted, 0))
-        one = (pairs[:, :, 1] + 0.5) / (pairs.sum(2) + 1)
-        shorter, open_ = np.zeros_like(one), np.ones_like(one)
+        one = (ones + 0.5) / (total + 1)
+        shorter, left, mixed = np.zeros_like(one), np.ones_like(one), one.copy()
         for level in levels[1:]:
             p = parent[level]
-            shorter[level] = shorter[p] + open_[p] * stay[p] * one[p]
-            open_[level] = open_[p] * (1 - stay[p])
-        return shorter + open_ * one
+            shorter[level] = shorter[p] + left[p] * stay[p] * one[p]
+            left[level] = left[p] * (1 - stay[p])
+            mixed[level] = shorter[level] + left[level] * one[level]
+        # A context that never met this decision leaves it to the next shorter one.
+        source = np.arange(len(total))
+        for _ in levels:
+            source = np.where((total[source] == 0) & (parent[source] >= 0), parent[source], source)
+        return mixed[source]
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Log10 probability of each text, its end included."""
         symbols, begin = _symbols(data, offsets)
+        symbols = self.columns[symbols]
         at = np.arange(len(symbols) - DEPTH) + DEPTH
         state = np.zeros(len(at), np.int32)
         live, reached = np.arange(len(at), dtype=np.int32), state
         for k in range(1, DEPTH + 1):
-            reached = self.child[reached * 256 + symbols[live + (DEPTH - k)]]
+            reached = self.child[reached * self.width + symbols[live + (DEPTH - k)]]
             keep = reached >= 0
             live, reached = live[keep], reached[keep]
             state[live] = reached
         sums = np.zeros(len(at) + 1)
-        np.cumsum(self.log10[state * 256 + symbols[DEPTH:]], dtype=np.float64, out=sums[1:])
+        np.cumsum(self.log10[state * self.width + symbols[DEPTH:]], dtype=np.float64, out=sums[1:])
         return sums[begin - DEPTH + np.diff(offsets) + 1] - sums[begin - DEPTH]
 
 
