@@ -87,14 +87,15 @@ class CrossParser:
         self.tables = [self._table(suffix_automaton(s), alphabet) for s in samples.values()]
 
     def _table(self, moves: list[dict[str, int]], alphabet: list[str]) -> np.ndarray:
-        """Twice the next state for each state and class, plus 1 where a phrase ends."""
+        """Twice the next state for each state and class, plus 1 where a phrase starts."""
         number = {c: i + 1 for i, c in enumerate(alphabet)}
         table = np.full((len(moves), self.width), -1, np.int32)
         for state, row in enumerate(moves):
             for c, to in row.items():
                 table[state, number[c]] = to * 2
-        restart = np.where(table[0] < 0, 0, table[0]) + 1
-        table = np.where(table < 0, restart, table)
+        start = np.maximum(table[0], 0) + 1
+        table = np.where(table < 0, start, table)
+        table[0] = start
         table[:, -1] = np.arange(len(moves)) * 2
         return table.ravel()
 
@@ -117,12 +118,12 @@ class CrossParser:
         counts = np.zeros((len(strings), len(self.langs)))
         for k, table in enumerate(self.tables):
             state = np.zeros(len(owner), np.int64)
-            ended = np.ones(len(owner), np.int64)
+            begun = np.zeros(len(owner), np.int64)
             for step in steps:
                 to = table[state * self.width + step]
-                ended += to & 1
+                begun += to & 1
                 state = to >> 1
-            counts[:, k] = np.bincount(owner, ended, len(strings))
+            counts[:, k] = np.bincount(owner, begun, len(strings))
         return counts, letters
 
 

@@ -160,7 +160,12 @@ def _groups(sets: DataFrame) -> DataFrame:
     """``cls, comp`` for all distinct sets (``cls, n, lead, tokens``)."""
     near = (F.col("n") * 100 >= F.col("fn") * 80) & (F.col("fn") * 100 >= F.col("n") * 80)
     labels = sets.select("cls", F.col("cls").alias("comp")).checkpoint()
-    heads = sets.select("cls", "n", F.explode(F.slice("tokens", F.lit(1), F.col("lead"))).alias("token")).checkpoint()
+    heads = sets.select("cls", "n", F.explode(F.slice("tokens", F.lit(1), F.col("lead"))).alias("token"))
+    # First, one comparison for each set, with the smallest that shares a leading shingle.
+    firsts = heads.groupBy("token").agg(F.min(F.struct("cls", "n")).alias("f"), F.max("cls").alias("last")).where("f.cls != last")
+    firsts = firsts.select("token", F.col("f.cls").alias("fcls"), F.col("f.n").alias("fn"))
+    pairs = heads.join(firsts, "token").where((F.col("cls") != F.col("fcls")) & near).groupBy(F.col("cls").alias("b")).agg(F.min("fcls").alias("a"))
+    labels = join_groups(labels, similar_pairs(pairs.select("a", "b").checkpoint(), sets))
     for turn in range(_ROUNDS + 1):
         placed = heads.join(labels, "cls")
         open_tokens = placed.groupBy("token").agg(F.min(F.struct("comp", "cls", "n")).alias("f"), F.max("comp").alias("last")).where("f.comp != last")
