@@ -48,12 +48,13 @@ def candle_order(columns: list[str]) -> Column:
     Candles are ordered by ``candle_open``. When the input still carries the
     builder's flush time ``written_at``, it breaks ties between repeated keys
     (a minute reopened by a late tick): the first-written candle supplies the
-    open and the last-written one the close. The key is one decimal so the
+    open and the last-written one the close; a store without flush times leaves it
+    null, which counts as the earliest. The key is one decimal so the
     aggregate stays hash based.
     """
     opened = F.unix_micros(F.col("candle_open")).cast("decimal(38,0)")
     if "written_at" not in columns:
         return F.col("candle_open")
-    return opened * F.lit(Decimal(10**17)).cast("decimal(18,0)") + F.unix_micros(
-        F.col("written_at")
+    return opened * F.lit(Decimal(10**17)).cast("decimal(18,0)") + F.coalesce(
+        F.unix_micros(F.col("written_at")), F.lit(0)
     ).cast("decimal(18,0)")

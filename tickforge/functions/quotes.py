@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 FULL_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
+# A decimal number as JSON and price feeds write it; the cast alone would also
+# accept Java's own spellings such as 1.5d or 0x1p3.
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def first_price(book: str | Column) -> Column:
     """Price text of the best (first) book level; null for a null or empty book."""
     book = F.col(book) if isinstance(book, str) else book
@@ -26,7 +31,7 @@ def first_price(book: str | Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """Price text to a finite double, or null when it is not a finite number."""
-    value = text.try_cast("double")
+    value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(finite, value)
 
@@ -51,7 +56,7 @@ def strict_price(text: Column, what: str) -> Column:
 
 def strict_instant(text: Column) -> Column:
     """ISO 8601 text to an instant; text that is present but invalid fails the job."""
-    value = text.try_cast("timestamp")
+    value = parse_instant(text)
     return F.when(
         text.isNotNull() & value.isNull(),
         F.raise_error(F.concat(F.lit("invalid tick time: "), text)),

@@ -189,7 +189,12 @@ def compact_ticks(
     )
     merged_parts = found.filter(F.col("files_compacted") > 0).select(*PARTITION_COLUMNS).distinct()
 
-    bronze = spark.read.schema(BRONZE).parquet(bronze_path).select(*BRONZE_COLUMNS)
+    # A new lake has no history yet; an area that exists must be readable.
+    area = spark._jvm.org.apache.hadoop.fs.Path(bronze_path)
+    if area.getFileSystem(spark._jsc.hadoopConfiguration()).exists(area):
+        bronze = spark.read.schema(BRONZE).parquet(bronze_path).select(*BRONZE_COLUMNS)
+    else:
+        bronze = spark.createDataFrame([], BRONZE).select(*BRONZE_COLUMNS)
     merged = (
         bronze.join(merged_parts, PARTITION_COLUMNS, "left_semi")
         .unionByName(live.join(merged_parts, PARTITION_COLUMNS, "left_semi").select(*BRONZE_COLUMNS))

@@ -47,7 +47,7 @@ def tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compacted ticks plus newly landed ones, as distinct raw rows."""
     bronze = read_raw_ticks(spark, table_path(data_dir, "bronze_ticks"))
     landed = read_landed(spark, table_path(data_dir, "landed_ticks"))
-    return compaction.tick_history(bronze, landed)
+    return compaction.tick_history(bronze, landed, bronze_distinct=True)
 
 
 def tick_history_m1_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.config import prepare_session, run_dir
 from tickforge.operators import compaction
-from tickforge.schemas import BRONZE, BRONZE_COLUMNS
+from tickforge.schemas import BRONZE, BRONZE_COLUMNS, PARTITION_COLUMNS
 from tickforge.sources import lake
 from tickforge.sources.lake import table_path
+from tickforge.sources.sinks import write_table
 
 
 def dedup_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +34,24 @@ def cluster_by_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     compaction.write_clustered(lake.read_raw_ticks(spark, table_path(data_dir, "bronze_ticks")), path)
     written = spark.read.schema(BRONZE).parquet(path).select(*BRONZE_COLUMNS)
     return compaction.cluster_by_time(written)
+
+
+def run_compaction(spark: SparkSession, data_dir: str) -> compaction.CompactionResult:
+    """Run all compaction requests on a fresh copy of the bronze area, which they rewrite in place."""
+    prepare_session(spark)
+    bronze_path = f"{run_dir(spark, 'bronze-area')}/bronze"
+    bronze = lake.read_raw_ticks(spark, table_path(data_dir, "bronze_ticks"))
+    write_table(bronze.repartition(*PARTITION_COLUMNS), bronze_path, PARTITION_COLUMNS)
+    landed = lake.read_landed(spark, table_path(data_dir, "landed_ticks"))
+    requests = lake.read_compaction_requests(spark, table_path(data_dir, "compaction_requests"))
+    return compaction.compact_ticks(spark, bronze_path, landed, requests)
+
+
+def compact_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole bronze table after every request has run."""
+    return lake.read_raw_ticks(spark, run_compaction(spark, data_dir).bronze_path)
+
+
+def compaction_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report row per compaction request."""
+    return run_compaction(spark, data_dir).report

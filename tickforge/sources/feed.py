@@ -57,10 +57,13 @@ def decode_feed(lines: DataFrame, value_col: str = "value", check_types: bool =
     passthrough = [c for c in lines.columns if c != value_col]
     text = F.col(value_col)
     schema = _with_variant_leaves(MESSAGE) if check_types else MESSAGE
-    parsed = F.when(text.rlike(JSON_OBJECT_TEXT), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
-    # Exploding the one-message array parses each line once; its fields are
+    # Read as the only element of an array, a line with anything after its object
+    # is no valid JSON. Exploding the array parses each line once; its fields are
     # then plain columns, so the checks below never repeat the parse.
-    fields = lines.select(*passthrough, F.inline(F.array(parsed)))
+    alone = F.when(text.rlike(JSON_OBJECT_TEXT), F.concat(F.lit("["), text, F.lit("]")))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    parsed = F.from_json(alone, T.ArrayType(schema), options)
+    fields = lines.select(*passthrough, F.inline(F.transform(F.array(parsed), lambda m: F.when(F.size(m) == 1, m[0]))))
     if check_types:
         fields = fields.select(*passthrough, *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in MESSAGE.fields])
     return fields.filter(F.col("type") == F.lit(PRICE)).select(*passthrough, *RAW_COLUMNS)

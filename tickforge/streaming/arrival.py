@@ -68,13 +68,9 @@ def fold_instrument(
     (instrument,) = key
     ticks = pd.concat(list(batches), ignore_index=True)
     open_candle = dict(zip(STATE_COLUMNS, state.get)) if state.exists else None
-    last_seq = open_candle["last_seq"] if open_candle else None
-    # seq rises with arrival, so a seq at or below the last folded one is a replay.
-    ticks = ticks.drop_duplicates("seq").sort_values("seq", kind="stable")
-    if last_seq is not None:
-        ticks = ticks[ticks["seq"] > last_seq]
-    if ticks.empty:
-        return
+    # Copies are gone by now. A lower seq than before is a tick of another
+    # broker's file that arrived in a later batch, so it counts like any other.
+    ticks = ticks.sort_values("seq", kind="stable")
     runs = _runs(ticks)
     if open_candle is not None:
         if runs.loc[0, "bucket"] == pd.Timestamp(open_candle["bucket"]):
@@ -89,13 +85,16 @@ def fold_instrument(
         yield out[CANDLE_COLUMNS]
 
 
-def arrival_candles_stream(raw: DataFrame) -> DataFrame:
+def arrival_candles_stream(raw: DataFrame, replay_window: str = "1 day") -> DataFrame:
     """Closed arrival-order candles of a raw tick stream (append mode).
 
+    A tick delivered again within ``replay_window`` of its first write counts once.
+
     The last candle of each instrument stays open in the state until a tick
     in another minute arrives; the checkpoint keeps it across restarts.
     """
-    ticks = clean_ticks(raw, keep=("seq",)).select(
+    distinct = raw.withWatermark("written_at", replay_window).dropDuplicatesWithinWatermark(["seq"])
+    ticks = clean_ticks(distinct, keep=("seq",)).select(
         "instrument",
         "seq",
         F.date_trunc("minute", F.col("tick_time")).alias("bucket"),

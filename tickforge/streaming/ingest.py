@@ -28,6 +28,13 @@ INBOX = T.StructType(
 )
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the file system that holds it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(where) and files.getFileStatus(where).isFile()
+
+
 def stream_source(
     spark: SparkSession,
     path: str,
@@ -36,11 +43,11 @@ def stream_source(
 ) -> DataFrame:
     """A streaming DataFrame over the Parquet files arriving at ``path``.
 
-    ``path`` is a folder, or one ``*.parquet`` file (its folder is watched
-    with a filter on that file name). The schema is declared, never inferred.
+    ``path`` is a folder of files, whatever its name, or a single file (its folder is
+    watched with a filter on that file name). The schema is declared, never inferred.
     """
     reader = spark.readStream.schema(schema)
-    if path.endswith(".parquet"):
+    if _is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     if max_files_per_trigger:

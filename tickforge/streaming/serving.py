@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickforge.config import RECENT_TTL_HOURS
@@ -19,8 +20,11 @@ from tickforge.operators.serving import latest_per_key
 from tickforge.operators.ticks import clean_ticks, one_row_per_tick
 from tickforge.schemas import CANDLE_COLUMNS, PRICE_SIDES
 from tickforge.sources.sinks import write_table
+from tickforge.streaming.arrival import CANDLE_SCHEMA
 
 SNAPSHOT = "snapshot_batch"
+# Snapshots that stay, so that readers of the last few can finish.
+KEPT = 5
 
 
 def _snapshot_path(root: str, batch_id: int) -> str:
@@ -29,18 +33,26 @@ def _snapshot_path(root: str, batch_id: int) -> str:
 
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest snapshot under ``root`` (older than ``before`` if given)."""
-    try:
-        batches = spark.read.parquet(root).select(SNAPSHOT).distinct()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    where = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
     if before is not None:
-        batches = batches.filter(F.col(SNAPSHOT) < before)
-    newest = batches.agg(F.max(SNAPSHOT)).first()[0]
-    if newest is None:
+        # A stream's batches have consecutive numbers.
+        path = _snapshot_path(root, before - 1)
+        return spark.read.parquet(path) if files.exists(spark._jvm.org.apache.hadoop.fs.Path(path)) else None
+    if not files.exists(where):
         return None
-    return spark.read.parquet(_snapshot_path(root, newest)).drop(SNAPSHOT)
+    names = [f.getPath().getName() for f in files.listStatus(where) if f.getPath().getName().startswith(SNAPSHOT)]
+    return spark.read.parquet(f"{root}/{max(names)}") if names else None
+
+
+def _write_snapshot(spark: SparkSession, table: DataFrame, root: str, batch_id: int, own: list[str]) -> None:
+    """Write a batch's snapshot; of those this run wrote (``own``), only the last few stay."""
+    path = _snapshot_path(root, batch_id)
+    write_table(table, path)
+    own.append(path)
+    if len(own) > KEPT:
+        old = spark._jvm.org.apache.hadoop.fs.Path(own.pop(0))
+        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
 
 def _partial_candles(ticks: DataFrame) -> DataFrame:
@@ -96,25 +108,26 @@ def track_current_candles(
     root: str,
     checkpoint: str,
     interval: str | None = None,
-    lateness: str = "10 minutes",
+    lateness: str = "1 day",
 ) -> StreamingQuery:
     """Keep each instrument's candle in progress as a table of snapshots under ``root``.
 
     Copies of a tick delivered in different batches are dropped by streaming
     deduplication on (``seq``, ``tick_time``), whose state the watermark
-    bounds; a tick later than ``lateness`` cannot belong to the candle in
-    progress anyway.
+    bounds. The watermark follows the write time, one clock for all instruments,
+    so a quiet instrument's ticks are never late because others are ahead.
     """
     spark = raw.sparkSession
     ticks = (
-        clean_ticks(raw, keep=("seq",))
-        .withWatermark("tick_time", lateness)
-        .dropDuplicates(["seq", "tick_time"])
+        clean_ticks(raw.withWatermark("written_at", lateness), keep=("seq", "written_at"))
+        .dropDuplicatesWithinWatermark(["seq", "tick_time"])
     )
 
+    own: list[str] = []
+
     def step(batch: DataFrame, batch_id: int) -> None:
         previous = latest_snapshot(spark, root, before=batch_id)
-        write_table(update_current(previous, batch), _snapshot_path(root, batch_id))
+        _write_snapshot(spark, update_current(previous, batch), root, batch_id, own)
 
     writer = ticks.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
@@ -122,7 +135,10 @@ def track_current_candles(
 
 
 def read_current_candles(spark: SparkSession, root: str) -> DataFrame:
+    """The newest snapshot; an empty table before the first tick."""
     snapshot = latest_snapshot(spark, root)
+    if snapshot is None:
+        return spark.createDataFrame([], CANDLE_SCHEMA)
     return snapshot.select(*CANDLE_COLUMNS)
 
 
@@ -150,9 +166,11 @@ def track_recent_candles(
     recent-candle cache kept as snapshots under ``root``."""
     spark = candles.sparkSession
 
+    own: list[str] = []
+
     def step(batch: DataFrame, batch_id: int) -> None:
         previous = latest_snapshot(spark, root, before=batch_id)
-        write_table(update_recent(previous, batch, ttl_hours), _snapshot_path(root, batch_id))
+        _write_snapshot(spark, update_recent(previous, batch, ttl_hours), root, batch_id, own)
 
     writer = candles.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
@@ -160,4 +178,8 @@ def track_recent_candles(
 
 
 def read_recent_candles(spark: SparkSession, root: str) -> DataFrame:
-    return latest_snapshot(spark, root).select(*CANDLE_COLUMNS, "written_at")
+    """The newest snapshot; an empty table before the first candle."""
+    snapshot = latest_snapshot(spark, root)
+    if snapshot is None:
+        return spark.createDataFrame([], T.StructType([*CANDLE_SCHEMA, T.StructField("written_at", T.TimestampType())]))
+    return snapshot.select(*CANDLE_COLUMNS, "written_at")
