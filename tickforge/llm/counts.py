@@ -29,12 +29,14 @@ def in_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", block_by
     return docs.withColumn("block", F.pmod(F.xxhash64(F.lit(3), F.col(key)), F.lit(blocks)).cast("int")).repartition(blocks, "block"), blocks
 
 
-def total_counts(blocks: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], shards: int, least: int = 1) -> DataFrame:
+def total_counts(blocks: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], shards: int, least: int = 1, narrow: bool = False) -> DataFrame:
     """Totals of each block's keys: rows of ``block, keys, totals`` and, with block -1, ``n`` and ``distinct``.
 
     ``keys`` gives the 64-bit keys of a batch of rows, with repeats, and what each
-    counts for. Only totals of ``least`` or more are sent back.
+    counts for. Only totals of ``least`` or more are sent back. With ``narrow``, keys are
+    below ``shards`` times 2**32, as ``narrowed`` makes them, and take half the space on the way.
     """
+    kind = pa.int32() if narrow else pa.int64()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A partition can hold several blocks; their rows come mixed.
@@ -52,7 +54,7 @@ def total_counts(blocks: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.nd
             sizes = np.bincount(shard, minlength=shards)
             used = np.flatnonzero(sizes)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(used), b, np.int32)), pa.array(used.astype(np.int32)), texts.lists(found[order].view(np.int64), sizes[used]), texts.lists(n[order].astype(np.int32), sizes[used])],
+                [pa.array(np.full(len(used), b, np.int32)), pa.array(used.astype(np.int32)), texts.lists(_sent(found[order], shards, narrow), sizes[used], kind), texts.lists(n[order].astype(np.int32), sizes[used])],
                 names=["block", "shard", "keys", "counts"],
             )
 
@@ -61,6 +63,8 @@ def total_counts(blocks: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.nd
         held = table["keys"].combine_chunks()
         sizes = np.diff(held.offsets.to_numpy())
         found = held.flatten().to_numpy()
+        if narrow and len(found):
+            found = found.view(np.uint32).astype(np.int64) * shards + table["shard"][0].as_py()
         which, distinct = pd.factorize(found)
         totals = np.bincount(which, table["counts"].combine_chunks().flatten().to_numpy(), len(distinct)).astype(np.int64)
         back = totals[which]
@@ -72,13 +76,25 @@ def total_counts(blocks: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.nd
         summary = pa.table([pa.array([-1], pa.int32()), pa.array([None], pa.list_(pa.int64())), pa.array([None], pa.list_(pa.int64())), pa.array([int(totals.sum())]), pa.array([int((totals > 0).sum())])], names=_NAMES)
         return pa.concat_tables([rows, summary])
 
-    sent = blocks.mapInArrow(count, "block int, shard int, keys array<long>, counts array<int>")
+    sent = blocks.mapInArrow(count, f"block int, shard int, keys array<{'int' if narrow else 'long'}>, counts array<int>")
     return sent.groupBy("shard").applyInArrow(answer, "block int, keys array<long>, totals array<long>, n long, distinct long")
 
 
 _NAMES = ["block", "keys", "totals", "n", "distinct"]
 
 
+def narrowed(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Keys with only as many bits as ``shards`` shards of 2**32 keys can tell apart.
+
+    Different keys can fall together, the less likely the more shards there are.
+    """
+    return keys % np.uint64(shards << 32)
+
+
+def _sent(keys: np.ndarray, shards: int, narrow: bool) -> np.ndarray:
+    return (keys // np.uint64(shards)).astype(np.uint32).view(np.int32) if narrow else keys.view(np.int64)
+
+
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     which, distinct = pd.factorize(keys)
     return distinct, np.bincount(which, counts, len(distinct)).astype(np.int64)

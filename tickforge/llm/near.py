@@ -54,13 +54,16 @@ def shingles(batch: pa.RecordBatch, words: int = WORDS) -> tuple[np.ndarray, np.
     return out[new], np.bincount(of[new], minlength=batch.num_rows)
 
 
-def _shared_sets(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """Each document's set size and, if it can have a partner, its shared shingles, rare ones first."""
+def _shared_sets(docs: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
+    """Each document's set size and, if it can have a partner, its shared shingles, rare ones first.
+
+    Totals are of narrowed shingles. One that falls together with another only looks less rare, everywhere alike.
+    """
     rows = [pa.table({"doc_id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "cls": pa.array([], pa.int64()), "lead": pa.array([], pa.int32()), "tokens": pa.array([], pa.list_(pa.int64()))})]
     batches = docs.select(["doc_id", "text"]).combine_chunks().to_batches()
     for batch in texts.slices(iter(batches)):
         keys, n = shingles(batch)
-        totals = counts.lookup(answers, keys)  # 0: only here
+        totals = counts.lookup(answers, counts.narrowed(keys, shards))  # 0: only here
         end = np.cumsum(n)
         cls, lead, tokens = [], [], []
         for a, b in zip(end - n, end):
@@ -197,10 +200,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         found, _ = shingles(batch)
-        return found, np.ones(len(found), np.int64)
+        return counts.narrowed(found, n), np.ones(len(found), np.int64)
 
-    answers = counts.total_counts(blocks, keys, n, least=2).where("block >= 0").select("block", "keys", "totals")
-    sets = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_shared_sets, "doc_id long, n long, cls long, lead int, tokens array<long>")
+    answers = counts.total_counts(blocks, keys, n, least=2, narrow=True).where("block >= 0").select("block", "keys", "totals")
+    sets = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda docs, found: _shared_sets(docs, found, n), "doc_id long, n long, cls long, lead int, tokens array<long>")
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.schema(sets.schema).parquet(f"{folder}/sets")
     distinct = sets.where("cls IS NOT NULL").select("cls", "n", "lead", "tokens").dropDuplicates(["cls"])
