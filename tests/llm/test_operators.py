@@ -58,6 +58,9 @@ def test_near_duplicates_equal_brute_force(spark):
         for k in draw.integers(0, 120, i // 8):
             words[k] = f"x{draw.integers(0, 9)}"
         rows.append((i, " ".join(words[: 120 - i % 3])))
+    # A passage that many texts share, with more or less of their own around it.
+    for i in range(40):
+        rows.append((200 + i, " ".join([f"p{k}" for k in range(80)] + [f"own{i}x{k}" for k in range(i % 20)])))
     found = near.near_duplicates(table(spark, rows)).collect()
     assert {tuple(r) for r in found} == brute_force_groups(rows)
     assert near.near_duplicates(table(spark, [])).count() == 0

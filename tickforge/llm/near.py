@@ -10,13 +10,17 @@ and a branch is left as soon as what remains of it can't reach the needed overla
 Links only matter between groups that are still apart. Each round compares the
 sets around a shingle with one of them, which joins a large group of near copies by as
 many comparisons as it has members. What is left apart is compared in full.
+
+Two bounds spare most comparisons of sets that merely share a common passage, and
+never a link. What follows a set's leading shingle limits how large a partner
+may be. A parity sketch of each set shows how many shingles two sets differ in at least.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.config import run_dir, shared_dir
@@ -27,6 +31,7 @@ WORDS = 5
 _SHARE = (80, 100)
 _ROUNDS = 3
 _CHUNK = 400
+_SKETCH = [f"sketch{i}" for i in range(4)]
 
 
 def shingles(batch: pa.RecordBatch, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -54,32 +59,45 @@ def shingles(batch: pa.RecordBatch, words: int = WORDS) -> tuple[np.ndarray, np.
     return out[new], np.bincount(of[new], minlength=batch.num_rows)
 
 
+def parity_sketch(keys: np.ndarray) -> np.ndarray:
+    """Four 64-bit words: for each of 256 classes of shingles, whether the set holds an odd number.
+
+    Where the sketches of two sets differ, one of the sets has a shingle that the other lacks.
+    """
+    odd = np.bincount((keys & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shared_sets(docs: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     """Each document's set size and, if it can have a partner, its shared shingles, rare ones first.
 
     Totals are of narrowed shingles. One that falls together with another only looks less rare, everywhere alike.
     """
-    rows = [pa.table({"doc_id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "cls": pa.array([], pa.int64()), "lead": pa.array([], pa.int32()), "tokens": pa.array([], pa.list_(pa.int64()))})]
+    kinds = {"doc_id": pa.int64(), "n": pa.int64(), "cls": pa.int64(), "lead": pa.int32(), "tokens": pa.list_(pa.int64())}
+    kinds |= {name: pa.int64() for name in _SKETCH}
+    rows = [pa.schema(kinds.items()).empty_table()]
     batches = docs.select(["doc_id", "text"]).combine_chunks().to_batches()
     for batch in texts.slices(iter(batches)):
         keys, n = shingles(batch)
         totals = counts.lookup(answers, counts.narrowed(keys, shards))  # 0: only here
         end = np.cumsum(n)
-        cls, lead, tokens = [], [], []
+        cls, lead, tokens, sketches = [], [], [], []
         for a, b in zip(end - n, end):
             size = b - a
             prefix = size - (4 * size + 4) // 5 + 1
             often = totals[a:b]
             alone = int((often == 0).sum())
             if size == 0 or alone >= prefix:
-                cls.append(None), lead.append(None), tokens.append(None)
+                cls.append(None), lead.append(None), tokens.append(None), sketches.append([None] * len(_SKETCH))
                 continue
             own = keys[a:b]
             order = np.lexsort((own, often))[alone:]
             cls.append(int(texts.mix(texts.mix(own).sum(keepdims=True) + np.uint64(size)).view(np.int64)[0]))
             lead.append(prefix - alone)
             tokens.append(own[order].view(np.int64))
-        rows.append(pa.table({"doc_id": batch.column("doc_id").cast(pa.int64()), "n": pa.array(n, pa.int64()), "cls": pa.array(cls, pa.int64()), "lead": pa.array(lead, pa.int32()), "tokens": pa.array(tokens, pa.list_(pa.int64()))}))
+            sketches.append(parity_sketch(own).tolist())
+        columns = [batch.column("doc_id").cast(pa.int64()), n, cls, lead, tokens, *zip(*sketches)]
+        rows.append(pa.table({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), columns)}))
     return pa.concat_tables(rows)
 
 
@@ -159,30 +177,52 @@ def join_groups(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
+def _may_link() -> Column:
+    """Whether a head and another one ``f...`` around the same shingle can belong to similar sets.
+
+    Tested at the first shingle that two sets share, this holds for every similar pair.
+    """
+    apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"f{c}"))) for c in _SKETCH), F.lit(0))
+    return (F.col("n") <= F.col("froom")) & (F.col("fn") <= F.col("room")) & (apart * 9 <= F.col("n") + F.col("fn"))
+
+
 def _groups(sets: DataFrame) -> DataFrame:
-    """``cls, comp`` for all distinct sets (``cls, n, lead, tokens``)."""
-    near = (F.col("n") * 100 >= F.col("fn") * 80) & (F.col("fn") * 100 >= F.col("n") * 80)
+    """``cls, comp`` for all distinct sets (``cls, n, lead, tokens`` and sketches)."""
     labels = sets.select("cls", F.col("cls").alias("comp")).checkpoint()
-    heads = sets.select("cls", "n", F.explode(F.slice("tokens", F.lit(1), F.col("lead"))).alias("token"))
+    heads = sets.select("cls", "n", *_SKETCH, F.size("tokens").alias("shared"), F.posexplode(F.slice("tokens", F.lit(1), F.col("lead"))).alias("at", "token"))
+    # The largest set that can be similar if this is the first shingle in common. Of two
+    # similar sets, the smaller one has room for its own size.
+    head = ["cls", "n", "room", *_SKETCH]
+    heads = heads.withColumn("room", F.floor((F.col("shared") - F.col("at")) * 9 / 4) - F.col("n")).select(*head, "token")
+    roomy = F.col("room") >= F.col("n")
+    other = [F.col(f"f.{c}").alias(f"f{c}") for c in head]
     # First, one comparison for each set, with the smallest that shares a leading shingle.
-    firsts = heads.groupBy("token").agg(F.min(F.struct("cls", "n")).alias("f"), F.max("cls").alias("last")).where("f.cls != last")
-    firsts = firsts.select("token", F.col("f.cls").alias("fcls"), F.col("f.n").alias("fn"))
-    pairs = heads.join(firsts, "token").where((F.col("cls") != F.col("fcls")) & near).groupBy(F.col("cls").alias("b")).agg(F.min("fcls").alias("a"))
+    firsts = heads.groupBy("token").agg(F.min(F.when(roomy, F.struct(*head))).alias("f"), F.count("*").alias("sets")).where("sets > 1 AND f IS NOT NULL")
+    pairs = heads.join(firsts.select("token", *other), "token").where((F.col("cls") != F.col("fcls")) & _may_link()).groupBy(F.col("cls").alias("b")).agg(F.min("fcls").alias("a"))
     labels = join_groups(labels, similar_pairs(pairs.select("a", "b").checkpoint(), sets))
-    for turn in range(_ROUNDS + 1):
+    turn, complete = 0, False
+    while not complete:
+        complete = turn == _ROUNDS
         placed = heads.join(labels, "cls")
-        open_tokens = placed.groupBy("token").agg(F.min(F.struct("comp", "cls", "n")).alias("f"), F.max("comp").alias("last")).where("f.comp != last")
-        rows = placed.join(open_tokens.select("token", F.col("f.comp").alias("fcomp"), F.col("f.cls").alias("fcls"), F.col("f.n").alias("fn")), "token")
-        if turn < _ROUNDS:
-            pairs = rows.where((F.col("comp") != F.col("fcomp")) & near).select(F.col("fcls").alias("a"), F.col("cls").alias("b"))
-            heads = rows.where("cls != fcls").select("cls", "n", "token").checkpoint()
+        around = placed.groupBy("token").agg(F.min(F.when(roomy, F.struct("comp", *head))).alias("f"), F.min("comp").alias("low"), F.max("comp").alias("high"))
+        around = around.where("low != high AND f IS NOT NULL").select("token", F.col("f.comp").alias("fcomp"), *other)
+        rows = placed.join(around, "token")
+        if not complete:
+            pairs = rows.where((F.col("comp") != F.col("fcomp")) & _may_link()).select(F.col("fcls").alias("a"), F.col("cls").alias("b"))
+            heads = rows.where("cls != fcls").select(*head, "token").checkpoint()
         else:
-            other = rows.select("token", F.col("comp").alias("fcomp"), F.col("cls").alias("fcls"), F.col("n").alias("fn"))
-            pairs = rows.select("token", "cls", "comp", "n").join(other, "token").where((F.col("comp") < F.col("fcomp")) & near).select(F.col("cls").alias("a"), F.col("fcls").alias("b"))
+            rows = rows.select("token", "comp", *head)
+            smaller = rows.where(roomy).select("token", *(F.col(c).alias(f"f{c}") for c in ("comp", *head)))
+            pairs = rows.join(smaller, "token").where((F.col("comp") != F.col("fcomp")) & (F.struct("fn", "fcls") < F.struct("n", "cls")) & _may_link())
+            pairs = pairs.select(F.col("fcls").alias("a"), F.col("cls").alias("b"))
         pairs = pairs.distinct().checkpoint()
-        if pairs.isEmpty() and heads.isEmpty():
+        if not pairs.isEmpty():
+            labels = join_groups(labels, similar_pairs(pairs, sets))
+            turn += 1
+        elif heads.isEmpty():
             break
-        labels = join_groups(labels, similar_pairs(pairs, sets))
+        else:
+            turn = _ROUNDS
     return labels
 
 
@@ -203,10 +243,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return counts.narrowed(found, n), np.ones(len(found), np.int64)
 
     answers = counts.total_counts(blocks, keys, n, least=2, narrow=True).where("block >= 0").select("block", "keys", "totals")
-    sets = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda docs, found: _shared_sets(docs, found, n), "doc_id long, n long, cls long, lead int, tokens array<long>")
+    sets = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda docs, found: _shared_sets(docs, found, n), "doc_id long, n long, cls long, lead int, tokens array<long>, " + ", ".join(f"{c} long" for c in _SKETCH))
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.schema(sets.schema).parquet(f"{folder}/sets")
-    distinct = sets.where("cls IS NOT NULL").select("cls", "n", "lead", "tokens").dropDuplicates(["cls"])
+    distinct = sets.where("cls IS NOT NULL").select("cls", "n", "lead", "tokens", *_SKETCH).dropDuplicates(["cls"])
     distinct.write.parquet(f"{folder}/distinct")
     labels = _groups(spark.read.schema(distinct.schema).parquet(f"{folder}/distinct"))
     members = sets.select("doc_id", "cls").where("cls IS NOT NULL").join(labels, "cls")
