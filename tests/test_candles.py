@@ -187,3 +187,23 @@ def test_empty_book_and_bad_rows_do_not_make_candles(spark):
     ]
     (row,) = candles.build_candles(clean_ticks(landed(spark, rows))).collect()
     assert row.tick_count == 1
+
+
+def test_repair_joins_split_candles_and_prefers_ticks(spark):
+    late = candle_row("EUR_USD", "2026-01-14 10:00", 5, 9, 4, 6, ticks=2, written="2026-01-14 10:30")
+    store = m1(spark, [
+        late,
+        late,
+        candle_row("EUR_USD", "2026-01-14 10:00", 7, 8, 3, 7, ticks=3, written="2026-01-14 10:15"),
+        candle_row("EUR_USD", "2026-01-14 10:01", 1, 0, 2, 1),  # high below low stays
+        candle_row("EUR_USD", "2026-01-14 10:02", 1, 1, 1, 1),
+    ])
+    ticks = m1(spark, [candle_row("EUR_USD", f"2026-01-14 10:0{k}", 2, 2, 2, 2) for k in (2, 3)]).drop("written_at")
+    found = candles.repair_m1(store, ticks).collect()
+    got = {r.bucket.minute: (r.mid_open, r.mid_high, r.mid_low, r.mid_close, r.tick_count, r.origin) for r in found}
+    assert len(found) == 4 and got == {
+        0: (7, 9, 3, 6, 5, "store"),
+        1: (1, 0, 2, 1, 1, "store"),
+        2: (2, 2, 2, 2, 1, "ticks"),
+        3: (2, 2, 2, 2, 1, "ticks"),
+    }

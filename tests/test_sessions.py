@@ -107,3 +107,18 @@ def test_zero_open_and_flat_range_give_nulls(spark):
     rows = [candle_row("EUR_USD", "2026-01-05 01:00", 0.0, 0.0, 0.0, 0.0)]
     (s,) = sessions.session_stats(sessions.session_candles(sessions.assign_sessions(_std(spark, rows)))).collect()
     assert s.session_range_pct is None and s.close_vs_range is None and s.true_range == 0.0
+
+
+def test_breakout_returns_include_the_spread(spark):
+    rows = [
+        candle_row("EUR_USD", "2026-01-05 01:00", 100, 101, 99, 100, spread=2),
+        candle_row("EUR_USD", "2026-01-05 10:00", 100, 104, 98, 102, spread=2),  # breaks both levels
+        candle_row("EUR_USD", "2026-01-05 18:00", 102, 105, 101, 105, spread=2),  # breaks the high, last session
+    ]
+    found = sessions.breakout_returns(_std(spark, rows)).collect()
+    got = {(r.session_name, r.direction): (r.entry_price, r.exit_price, r.trade_return) for r in found}
+    assert got == {
+        ("london", "long"): (103.0, 104.0, 1 / 103),
+        ("london", "short"): (101.0, 106.0, -5 / 101),
+        ("new_york", "long"): (106.0, None, None),
+    }

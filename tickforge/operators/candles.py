@@ -75,6 +75,34 @@ def _extra(df: DataFrame) -> list[str]:
     return ["written_at"] if "written_at" in df.columns else []
 
 
+def join_split_candles(m1: DataFrame) -> DataFrame:
+    """One candle per instrument and minute from a store where late ticks reopened some.
+
+    Rows equal in every column count once. The earliest written part gives the
+    opens, the latest one the closes; ticks add up. A minute stored once keeps its values.
+    """
+    written = F.coalesce(F.col("written_at"), F.timestamp_seconds(F.lit(0)))
+    sides = ("bid", "ask", "mid")
+    parts = m1.select(*CANDLE_COLUMNS, "written_at").distinct()
+    joined = parts.groupBy("instrument", "bucket").agg(
+        F.min_by(F.struct(*(f"{s}_open" for s in sides)), written).alias("_first"),
+        F.max_by(F.struct(*(f"{s}_close" for s in sides)), written).alias("_last"),
+        *(F.max(f"{s}_high").alias(f"{s}_high") for s in sides),
+        *(F.min(f"{s}_low").alias(f"{s}_low") for s in sides),
+        F.sum("tick_count").alias("tick_count"),
+    )
+    return joined.select("*", "_first.*", "_last.*").select(*CANDLE_COLUMNS)
+
+
+def repair_m1(m1: DataFrame, from_ticks: DataFrame) -> DataFrame:
+    """One candle per minute that either input has, with its ``origin``: a candle
+    built from ticks replaces what the store holds for its minute."""
+    stored = join_split_candles(m1).join(from_ticks, ["instrument", "bucket"], "left_anti")
+    return from_ticks.select(*CANDLE_COLUMNS, F.lit("ticks").alias("origin")).unionByName(
+        stored.withColumn("origin", F.lit("store"))
+    )
+
+
 def stage_m1(m1: DataFrame) -> DataFrame:
     """Builder candles to standard names: ``bucket`` becomes ``candle_open`` and
     the mid prices ``open``..``close``. No dedup; ``tick_count`` is kept, and so

@@ -206,3 +206,43 @@ def session_patterns(stats: DataFrame) -> DataFrame:
         .transform(with_vol_regime)
         .select(*SESSION_PATTERN_COLUMNS)
     )
+
+
+def breakout_returns(m1: DataFrame) -> DataFrame:
+    """What a trade in the direction of each session breakout earned by the end of
+    the instrument's next session.
+
+    A long trade buys at the ask and sells at the bid, a short one the other way
+    round, each at its session's last candle. A session that broke both levels
+    gives two rows. Without a next session, or with an entry price of 0, the return is null.
+    """
+    quotes = m1.select("instrument", "candle_open", "ask_close", "bid_close")
+    last = (
+        assign_sessions(m1)
+        .groupBy("instrument", F.to_date("candle_open").alias("trading_date"), "session_name")
+        .agg(F.max("candle_open").alias("candle_open"))
+        .join(quotes, ["instrument", "candle_open"])
+        .drop("candle_open")
+    )
+    ordered = order_sessions(session_stats(session_candles(assign_sessions(m1))))
+    signals = with_breakouts(with_prev_session(ordered)).join(last, ["instrument", "trading_date", "session_name"])
+    signals = signals.withColumn("_next_bid", F.lead("bid_close").over(_chain())).withColumn(
+        "_next_ask", F.lead("ask_close").over(_chain())
+    )
+
+    def trade(signal: str, direction: str, entry: str, exit_: str):
+        fields = F.struct(
+            F.lit(direction).alias("direction"), F.col(entry).alias("entry_price"), F.col(exit_).alias("exit_price")
+        )
+        return F.when(F.col(signal), fields)
+
+    trades = F.array_compact(
+        F.array(
+            trade("broke_prev_high", "long", "ask_close", "_next_bid"),
+            trade("broke_prev_low", "short", "bid_close", "_next_ask"),
+        )
+    )
+    gain = F.try_divide(F.col("exit_price") - F.col("entry_price"), F.col("entry_price"))
+    return signals.select("instrument", "trading_date", "session_name", F.inline(trades)).withColumn(
+        "trade_return", F.when(F.col("direction") == "long", gain).otherwise(-gain)
+    )

@@ -56,6 +56,17 @@ def tick_history_m1_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.build_candles(clean_ticks(tick_history(spark, data_dir), keep=()))
 
 
+def rebuild_m1_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the one-minute store: minutes with archived ticks are built anew,
+    candles split by late ticks are joined. The repaired store is written in
+    time order per instrument, in the layout that the derived tables read."""
+    from_ticks = tick_history_m1_job(spark, data_dir)
+    repaired = candles.repair_m1(read_m1_raw(spark, table_path(data_dir, "m1_candles")), from_ticks)
+    stored = repaired.withColumn("written_at", F.current_timestamp())
+    stored = stored.repartitionByRange("instrument", "bucket").sortWithinPartitions("instrument", "bucket")
+    return materialize(spark, stored, f"{run_dir(spark, 'repaired-m1')}/m1").drop("written_at")
+
+
 def resample_m5_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """M5 candles straight from M1."""
     return candles.resample(m1_standard(spark, data_dir), "5 minutes")

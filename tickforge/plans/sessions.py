@@ -16,6 +16,7 @@ from tickforge.operators import quality, sessions
 from tickforge.operators.candles import build_candles, stage_m1
 from tickforge.operators.ticks import clean_ticks
 from tickforge.schemas import KEYS
+from tickforge.plans.candles import tick_history_m1_job
 from tickforge.sources.lake import read_landed, read_m1_raw, table_path
 from tickforge.sources.sinks import materialize, table_location
 
@@ -186,3 +187,9 @@ def vol_regime_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(
         "instrument", "trading_date", "session_name", "session_order", "session_atr_rank", "session_vol_regime"
     )
+
+
+def breakout_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the breakout signal on the full tick history: one row per trade, spread included."""
+    m1 = materialize(spark, tick_history_m1_job(spark, data_dir), f"{run_dir(spark, 'breakout-returns')}/m1")
+    return sessions.breakout_returns(stage_m1(m1))
