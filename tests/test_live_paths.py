@@ -14,7 +14,8 @@ from tickforge.sources.feed import decode_feed
 from tickforge.sources.lake import read_raw_ticks
 from tickforge.streaming import ingest
 from tickforge.streaming.arrival import arrival_candles_stream
-from tickforge.streaming.serving import KEPT, read_current_candles, track_current_candles
+from tickforge.streaming.candles import live_m1_candles
+from tickforge.streaming.serving import KEPT, read_current_candles, read_recent_candles, track_current_candles, track_recent_candles
 
 
 def _write_in_order(spark, path, groups):
@@ -86,3 +87,34 @@ def test_prices_are_decimal_numbers(spark):
     texts = ["1.5", "1.5d", "0x1p3", "1e-3", "NaN", "-2", "x", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_price(F.col("t")).alias("p")).collect()
     assert [r.p for r in rows] == [1.5, None, None, 0.001, None, -2.0, None, None]
+
+
+def test_live_candles_reach_the_recent_cache_across_a_restart(spark, scratch):
+    minutes = [[landed_row(10 * m + i, iso(f"10:{m:02d}:0{i}"), m + i, m + i + 1) for i in range(3)] for m in range(20)]
+
+    def run():
+        stream = ingest.stream_source(spark, f"{scratch}/ticks", LANDED)
+        track_recent_candles(live_m1_candles(stream), f"{scratch}/recent", f"{scratch}/ck").awaitTermination()
+        return {r.bucket.minute: (r.tick_count, r.bid_open) for r in read_recent_candles(spark, f"{scratch}/recent").collect()}
+
+    # The restart falls inside minute 12, and its file repeats a tick.
+    _write_in_order(spark, f"{scratch}/ticks", [sum(minutes[:12], []) + minutes[12][:1]])
+    first = run()
+    _write_in_order(spark, f"{scratch}/ticks", [minutes[12] + sum(minutes[13:], []), [landed_row(900, iso("11:00:00"), 1, 2)]])
+    second = run()
+    assert 0 < len(first) < 12 and first.items() <= second.items()
+    assert second == {m: (3, float(m)) for m in range(20)}
+
+
+def test_fan_out_resumes_without_loss_or_repeats(spark, scratch):
+    def run():
+        lines = ingest.feed_stream(spark, f"{scratch}/feed")
+        for query in ingest.start_ingest(lines, f"{scratch}/landing", f"{scratch}/inbox", f"{scratch}/ck", None):
+            query.awaitTermination()
+
+    for rows in ([1, 2, 3], [4, 5]):
+        feed(spark, [(i, price_message()) for i in rows]).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        run()
+    landed_rows = spark.read.schema(LANDED).parquet(f"{scratch}/landing").collect()
+    received = spark.read.schema(ingest.INBOX).parquet(f"{scratch}/inbox").collect()
+    assert sorted(r.seq for r in landed_rows) == sorted(r.seq for r in received) == [1, 2, 3, 4, 5]

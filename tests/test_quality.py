@@ -131,6 +131,46 @@ def test_quality_report_agrees_with_each_check(spark):
     assert report[("session_stats", "derived_metrics")] == jobs.session_stats_violations_job(spark, folder).count()
     assert report[("session_patterns", "derived_metrics")] == jobs.session_pattern_violations_job(spark, folder).count()
     assert report[("session_candles", "ohlc_invariants")] == jobs.session_candle_violations_job(spark, folder).count()
-    accepted = sum(v for (t, c), v in report.items() if c.startswith("accepted_"))
+    accepted = sum(v for (t, c), v in report.items() if c.startswith("accepted_") and t != "ticks")
     unexpected = jobs.unexpected_session_values_job(spark, folder).agg(F.sum("n")).first()[0] or 0
     assert accepted == unexpected
+
+
+def test_failed_checks_are_reported_or_stop_the_build(spark, scratch):
+    import os
+
+    import pytest
+
+    from tickforge.streaming.refresh import FailedChecks, build_derived_tables
+
+    rows = m1(spark, [candle_row("EUR_USD", f"2026-01-14 10:0{i}", 1.0, 2.0, 0.5, 1.5) for i in range(3)])
+    rows = rows.withColumn("mid_high", F.when(F.minute("bucket") != 1, F.col("mid_high")))
+    rows.unionByName(rows.where(F.minute("bucket") == 2)).write.parquet(f"{scratch}/m1")
+    tables = build_derived_tables(spark, f"{scratch}/m1", f"{scratch}/all")
+    failing = {(r.table_name, r.check_name): r.failures for r in tables["candle_checks"].where("failures > 0").collect()}
+    assert failing == {
+        ("ohlc_m1", "not_null_high"): 1,
+        ("ohlc_m1", "unique_key"): 1,
+        ("m1_ny_adjusted", "not_null_high"): 1,
+        ("m1_ny_adjusted", "unique_key"): 1,
+    }
+    with pytest.raises(FailedChecks, match="ohlc_m1.not_null_high: 1"):
+        build_derived_tables(spark, f"{scratch}/m1", f"{scratch}/none", stop_on_failure=True)
+    assert os.listdir(f"{scratch}/none/silver") == ["m1"]
+
+
+def test_each_tick_table_reports_broken_rows(spark):
+    from tickforge.operators.ticks import adjust_ticks, union_sources
+    from tickforge.plans.quality import derived_tick_checks, tick_checks
+
+    columns = "broker string, instrument string, tick_time timestamp, bid double, ask double, mid double, status string"
+    values = [("a", "X", 2.0, 1.0, 1.5, "tradeable"), ("b", "X", 1.0, 2.0, None, "odd"), ("b", "X", 1.0, 2.0, 1.5, "tradeable")]
+    at = dt.datetime(2026, 1, 14, 10)
+    ticks = spark.createDataFrame([(b, i, at, *rest) for b, i, *rest in values], columns)
+    tagged = union_sources(ticks)
+    report = tick_checks(ticks).unionByName(derived_tick_checks(tagged, adjust_ticks(tagged, keep_source=True)))
+    assert {(r.table_name, r.check_name) for r in report.where("failures = 1").collect()} == {
+        ("ticks", "accepted_status"), ("ticks", "crossed_quotes"), ("ticks", "not_null_mid"), ("ticks", "unique_key"),
+        ("ticks_all_sources", "not_null_mid"), ("ticks_all_sources", "unique_key"),
+        ("ticks_ny_adjusted", "not_null_mid"), ("ticks_ny_adjusted", "unique_key"),
+    }

@@ -5,9 +5,9 @@ each requested (broker, instrument, ingest_date) partition into one set of
 distinct rows clustered by time, so readers scan few, ordered files.
 
 The whole request list is handled in one run, which also covers backfills:
-the merge is a semi join on the requested partitions, a distinct (partial
-aggregation removes repeats before the shuffle) and a range-partitioned write
-that splits a hot partition over several tasks instead of one.
+the merge is a semi join on the requested partitions and a range-partitioned
+write, which splits a hot partition over several tasks and removes repeats in
+the same shuffle.
 
 Landed files are never removed by this code. When a request asks for its
 landed files to be deleted, their names go to a removal log after the bronze
@@ -113,18 +113,18 @@ def cluster_by_time(bronze: DataFrame, prefix_len: int = 19) -> DataFrame:
     )
 
 
-def write_clustered(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clustered(df: DataFrame, path: str, mode: str = "overwrite", distinct: bool = False) -> None:
     """Write ticks partitioned by broker, instrument and ingest_date, each
     partition's files in ascending time-text order.
 
     Range partitioning on (partition keys, time) gives every task one
     contiguous slice, so a large partition is written by several tasks into
-    files with disjoint, ordered time ranges.
+    files with disjoint, ordered time ranges. Equal rows share a slice, so
+    ``distinct`` removes repeats there without another shuffle.
     """
-    keys = PARTITION_COLUMNS + ["time"]
-    ordered = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(
-        *[F.col(k).asc_nulls_first() for k in keys]
-    )
+    order = [F.col(k).asc_nulls_first() for k in PARTITION_COLUMNS + ["time"]]
+    ranged = df.select(*BRONZE_COLUMNS).repartitionByRange(*order)
+    ordered = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*order)
     write_table(
         ordered.select(*BRONZE_COLUMNS),
         path,
@@ -195,21 +195,22 @@ def compact_ticks(
         bronze = spark.read.schema(BRONZE).parquet(bronze_path).select(*BRONZE_COLUMNS)
     else:
         bronze = spark.createDataFrame([], BRONZE).select(*BRONZE_COLUMNS)
-    merged = (
-        bronze.join(merged_parts, PARTITION_COLUMNS, "left_semi")
-        .unionByName(live.join(merged_parts, PARTITION_COLUMNS, "left_semi").select(*BRONZE_COLUMNS))
-        .distinct()
+    merged = bronze.join(merged_parts, PARTITION_COLUMNS, "left_semi").unionByName(
+        live.join(merged_parts, PARTITION_COLUMNS, "left_semi").select(*BRONZE_COLUMNS)
     )
     # Stage the merge first: the bronze overwrite then never reads what it replaces.
     # The staging copy is not partitioned, which keeps it to one file per task.
-    staging = f"{run_dir(spark, 'compaction-staging')}/merged"
+    staging = run_dir(spark, "compaction-staging")
     with job_description(spark, "compaction: merge requested partitions"):
-        write_table(merged, staging)
-    staged = spark.read.schema(BRONZE).parquet(staging).select(*BRONZE_COLUMNS)
+        write_table(merged, f"{staging}/merged")
+    staged = spark.read.schema(BRONZE).parquet(f"{staging}/merged").select(*BRONZE_COLUMNS)
     with job_description(spark, "compaction: rewrite bronze partitions"):
-        write_clustered(staged, bronze_path)
+        write_clustered(staged, bronze_path, distinct=True)
+    copy = spark._jvm.org.apache.hadoop.fs.Path(staging)
+    copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(copy, True)
 
-    counts = staged.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    written = spark.read.schema(BRONZE).parquet(bronze_path).join(merged_parts, PARTITION_COLUMNS, "left_semi")
+    counts = written.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
     location = F.concat(
         F.lit(bronze_path.rstrip("/") + "/broker="),
         F.col("broker"),

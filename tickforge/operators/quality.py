@@ -158,24 +158,40 @@ def staged_tick_required(raw: DataFrame) -> dict[str, Column]:
     }
 
 
-def check_counts(df: DataFrame, table: str, checks: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
-    """Failing-row counts of several row checks on one table in a single pass,
-    plus the unique-key check when ``keys`` is given: rows of
-    (table_name, check_name, failures), zeros included."""
-    counts = df.agg(
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, cond in enumerate(checks.values())]
-    )
+def check_counts(
+    df: DataFrame,
+    table: str | Sequence[str],
+    checks: Mapping[str, Column],
+    keys: Sequence[str] = (),
+    required: Sequence[str] = (),
+) -> DataFrame:
+    """Failing-row counts of several row checks in a single pass, with a
+    not-null check for each ``required`` column, plus the unique-key check when
+    ``keys`` is given: rows of (table_name, check_name, failures), zeros included.
+
+    Several tables of one layout can be checked together: ``table`` then lists
+    them, and the column ``table_name`` of ``df`` says which one a row is from.
+    """
+    if isinstance(table, str):
+        df, table = df.withColumn("table_name", F.lit(table)), [table]
+    checks = {**checks, **{f"not_null_{name}": F.col(name).isNull() for name in required}}
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(t) for t in table])).alias("table_name"))
+    counts = df.groupBy("table_name").agg(*[F.count_if(cond).alias(f"c{i}") for i, cond in enumerate(checks.values())])
     pairs = F.array(
         *[
-            F.struct(F.lit(name).alias("check_name"), F.col(f"c{i}").cast("long").alias("failures"))
+            F.struct(F.lit(name).alias("check_name"), F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("long").alias("failures"))
             for i, name in enumerate(checks)
         ]
     )
-    out = counts.select(F.lit(table).alias("table_name"), F.inline(pairs))
+    out = names.join(counts, "table_name", "left").select("table_name", F.inline(pairs))
     if keys:
-        dup = duplicate_keys(df, keys).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+        repeated = duplicate_keys(df, ["table_name", *keys]).groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
         out = out.unionByName(
-            dup.select(F.lit(table).alias("table_name"), F.lit("unique_key").alias("check_name"), "failures")
+            names.join(repeated, "table_name", "left").select(
+                "table_name",
+                F.lit("unique_key").alias("check_name"),
+                F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures"),
+            )
         )
     return out
 

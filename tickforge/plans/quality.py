@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.config import SESSION_ORDER, SESSIONS, TICK_STATUSES, prepare_session
+from tickforge.config import SESSION_ORDER, SESSIONS, TICK_STATUSES, prepare_session, run_dir
 from tickforge.operators import quality, sessions
 from tickforge.operators.candles import adjust_candles, all_timeframes
-from tickforge.operators.ticks import TRADEABLE, clean_ticks
-from tickforge.plans.candles import m1_standard
-from tickforge.plans.sessions import session_checks
-from tickforge.schemas import KEYS, STANDARD_COLUMNS
+from tickforge.operators.ticks import TRADEABLE, adjust_ticks, clean_ticks, union_sources
+from tickforge.plans.candles import build_timeframes, m1_standard
+from tickforge.plans.sessions import build_session_tables
+from tickforge.schemas import KEYS, STANDARD_COLUMNS, TICK_COLUMNS
 from tickforge.sources import lake
 from tickforge.sources.lake import table_path
+from tickforge.sources.sinks import materialize, table_location
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,40 +132,60 @@ def crossed_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.crossed_quotes(ticks).select("broker", "instrument", "tick_time", "bid", "ask")
 
 
-def candle_checks(m1: DataFrame, timeframes: DataFrame) -> DataFrame:
-    """Failing-row counts of the candle checks: the invariants on M1 and every
-    longer timeframe, and the M1 key. Zero counts are kept."""
-    candles = m1.select(F.lit("M1").alias("timeframe"), *STANDARD_COLUMNS).unionByName(
-        timeframes.select("timeframe", *STANDARD_COLUMNS)
-    )
-    names = F.array(*[F.lit(t) for t in ("M1", "M5", "M15", "H1", "H4", "D1")])
-    flagged = candles.groupBy("timeframe").agg(
-        F.count_if(F.coalesce(quality.any_condition(quality.candle_conditions()), F.lit(False))).alias("failures")
-    )
-    invariants = (
-        candles.sparkSession.range(1)
-        .select(F.explode(names).alias("timeframe"))
-        .join(flagged, "timeframe", "left")
-        .select(
-            F.concat(F.lit("ohlc_"), F.lower("timeframe")).alias("table_name"),
-            F.lit("ohlc_invariants").alias("check_name"),
-            F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+def m1_checks(m1: DataFrame) -> DataFrame:
+    """Failing-row counts of the checks on standard M1, zeros included."""
+    invariants = {"ohlc_invariants": quality.any_condition(quality.candle_conditions())}
+    return quality.check_counts(m1, "ohlc_m1", invariants, KEYS["m1"], [*STANDARD_COLUMNS, "tick_count"])
+
+
+def candle_checks(adjusted: DataFrame, timeframes: DataFrame) -> DataFrame:
+    """Failing-row counts of the checks on the tables made from M1: its adjusted
+    form and every longer timeframe. Zero counts are kept."""
+    names = [f"ohlc_{t}" for t in ("m5", "m15", "h1", "h4", "d1")]
+    longer = timeframes.withColumn("table_name", F.concat(F.lit("ohlc_"), F.lower("timeframe")))
+    invariants = {"ohlc_invariants": quality.any_condition(quality.candle_conditions())}
+    return quality.check_counts(longer, names, invariants, KEYS["candles"], STANDARD_COLUMNS).unionByName(
+        quality.check_counts(
+            adjusted, "m1_ny_adjusted", {}, KEYS["m1"], [*STANDARD_COLUMNS, "shifted_ny", "trading_date"]
         )
     )
-    keys = quality.duplicate_keys(m1, KEYS["m1"]).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("ohlc_m1").alias("table_name"), F.lit("unique_key").alias("check_name"), "failures"
+
+
+def tick_checks(ticks: DataFrame) -> DataFrame:
+    """Failing-row counts of the checks on clean ticks of every broker. A key is
+    unique within its broker."""
+    checks = {
+        "accepted_status": quality.outside("status", [TRADEABLE]),
+        "crossed_quotes": F.col("ask") < F.col("bid"),
+    }
+    return quality.check_counts(ticks, "ticks", checks, ["broker", *KEYS["ticks"]], TICK_COLUMNS)
+
+
+def derived_tick_checks(tagged: DataFrame, adjusted: DataFrame) -> DataFrame:
+    """Failing-row counts of the checks on source-tagged ticks and their adjusted form."""
+    prices = ["instrument", "tick_time", "bid", "ask", "mid", "source"]
+    return quality.check_counts(
+        tagged, "ticks_all_sources", {}, KEYS["ticks_all_sources"], [*TICK_COLUMNS, "source"]
+    ).unionByName(
+        quality.check_counts(
+            adjusted, "ticks_ny_adjusted", {}, KEYS["ticks_all_sources"], [*prices, "shifted_ny", "trading_date"]
+        )
     )
-    return invariants.unionByName(keys)
 
 
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing-row counts of every build check over the tables derived from the
-    one-minute candle store: candle invariants per timeframe, unique keys,
-    session metric bounds and accepted values. One row per table and check."""
-    m1 = m1_standard(spark, data_dir)
-    candles = sessions.session_candles(sessions.assign_sessions(m1))
-    stats = sessions.session_stats(candles)
-    patterns = sessions.session_patterns(stats)
-    return candle_checks(m1, all_timeframes(adjust_candles(m1))).unionByName(
-        session_checks(candles, stats, patterns)
+    """Failing-row counts of every build check over all derived tables: required
+    values, unique keys, accepted values, crossed quotes, candle invariants and
+    session metric bounds. One row per table and check. Tables that several
+    checks read are written once."""
+    root = run_dir(spark, "quality-report")
+    m1 = materialize(spark, m1_standard(spark, data_dir), table_location(root, "m1"))
+    ticks = materialize(spark, clean_ticks(_bronze(spark, data_dir), keep=("broker",)), table_location(root, "ticks"))
+    tagged = union_sources(ticks)
+    return (
+        m1_checks(m1)
+        .unionByName(candle_checks(adjust_candles(m1), build_timeframes(spark, m1, root)))
+        .unionByName(build_session_tables(spark, m1, root)["session_checks"])
+        .unionByName(tick_checks(ticks))
+        .unionByName(derived_tick_checks(tagged, adjust_ticks(tagged, keep_source=True)))
     )

@@ -15,7 +15,7 @@ from tickforge.config import SESSION_ORDER, SESSIONS, prepare_session, run_dir
 from tickforge.operators import quality, sessions
 from tickforge.operators.candles import build_candles, stage_m1
 from tickforge.operators.ticks import clean_ticks
-from tickforge.schemas import KEYS
+from tickforge.schemas import KEYS, SESSION_CANDLE_COLUMNS, SESSION_PATTERN_COLUMNS, SESSION_STATS_COLUMNS
 from tickforge.plans.candles import tick_history_m1_job
 from tickforge.sources.lake import read_landed, read_m1_raw, table_path
 from tickforge.sources.sinks import materialize, table_location
@@ -34,6 +34,7 @@ def session_checks(candles: DataFrame, stats: DataFrame, patterns: DataFrame) ->
                 "accepted_session_name": quality.outside("session_name", [s[0] for s in SESSIONS]),
             },
             KEYS["session_candles"],
+            SESSION_CANDLE_COLUMNS,
         )
         .unionByName(
             quality.check_counts(
@@ -41,6 +42,7 @@ def session_checks(candles: DataFrame, stats: DataFrame, patterns: DataFrame) ->
                 "session_stats",
                 {"derived_metrics": quality.any_condition(quality.session_stats_checks())},
                 KEYS["session_stats"],
+                [c for c in SESSION_STATS_COLUMNS if c not in ("prev_close", "close_vs_range")],
             )
         )
         .unionByName(
@@ -54,6 +56,7 @@ def session_checks(candles: DataFrame, stats: DataFrame, patterns: DataFrame) ->
                     "accepted_vol_regime": quality.outside("session_vol_regime", ["low", "normal", "high"]),
                 },
                 KEYS["session_patterns"],
+                [c for c in SESSION_PATTERN_COLUMNS if c != "close_vs_range" and not c.startswith(("prev_", "broke_"))],
             )
         )
     )

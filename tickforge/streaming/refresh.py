@@ -19,7 +19,7 @@ from tickforge.config import job_description
 from tickforge.operators.candles import adjust_candles, stage_m1
 from tickforge.operators.ticks import adjust_ticks, clean_ticks, union_sources
 from tickforge.plans.candles import build_timeframes
-from tickforge.plans.quality import candle_checks
+from tickforge.plans.quality import candle_checks, derived_tick_checks, m1_checks, tick_checks
 from tickforge.plans.sessions import build_session_tables
 from tickforge.schemas import M1_RAW
 from tickforge.sources.lake import read_m1_raw, read_raw_ticks
@@ -29,17 +29,41 @@ from tickforge.streaming.ingest import stream_source
 log = logging.getLogger(__name__)
 
 
-def _tick_tables(spark: SparkSession, bronze_path: str, root: str) -> dict[str, DataFrame]:
+class FailedChecks(RuntimeError):
+    """A table broke its checks, so the tables that depend on it were not built."""
+
+
+def _report(spark: SparkSession, checks: DataFrame, root: str, name: str, stop: bool) -> DataFrame:
+    """Write a check report and log what failed; with ``stop``, failures end the build."""
+    report = materialize(spark, checks, f"{root}/quality/{name}")
+    # A row for each check at most.
+    failing = report.filter(F.col("failures") > 0).collect()
+    for row in failing:
+        log.warning("check %s on %s: %d failing rows", row.check_name, row.table_name, row.failures)
+    if failing and stop:
+        raise FailedChecks(", ".join(f"{row.table_name}.{row.check_name}: {row.failures}" for row in failing))
+    return report
+
+
+def _tick_tables(spark: SparkSession, bronze_path: str, root: str, stop: bool) -> dict[str, DataFrame]:
     ticks = materialize(
         spark, clean_ticks(read_raw_ticks(spark, bronze_path), keep=("broker",)), table_location(root, "ticks")
     )
+    checked = _report(spark, tick_checks(ticks), root, "tick_checks", stop)
     tagged = materialize(spark, union_sources(ticks), table_location(root, "ticks_all_sources"))
-    adjusted = materialize(spark, adjust_ticks(tagged), table_location(root, "ticks_ny_adjusted"))
-    return {"ticks": ticks, "ticks_all_sources": tagged, "ticks_ny_adjusted": adjusted}
+    adjusted = materialize(spark, adjust_ticks(tagged, keep_source=True), table_location(root, "ticks_ny_adjusted"))
+    derived = _report(spark, derived_tick_checks(tagged, adjusted), root, "derived_tick_checks", stop)
+    return {
+        "ticks": ticks,
+        "ticks_all_sources": tagged,
+        "ticks_ny_adjusted": adjusted,
+        "tick_checks": checked.unionByName(derived),
+    }
 
 
-def _candle_tables(spark: SparkSession, m1_path: str, root: str) -> dict[str, DataFrame]:
+def _candle_tables(spark: SparkSession, m1_path: str, root: str, stop: bool) -> dict[str, DataFrame]:
     m1 = materialize(spark, stage_m1(read_m1_raw(spark, m1_path)), table_location(root, "m1"))
+    checked = _report(spark, m1_checks(m1), root, "m1_checks", stop)
     # The tables below all read the written M1 and not each other.
     with ThreadPoolExecutor(max_workers=3) as pool:
         adjusted = pool.submit(materialize, spark, adjust_candles(m1), table_location(root, "m1_ny_adjusted"))
@@ -47,9 +71,8 @@ def _candle_tables(spark: SparkSession, m1_path: str, root: str) -> dict[str, Da
         gold = pool.submit(build_session_tables, spark, m1, root)
         tables = {"m1": m1, "m1_ny_adjusted": adjusted.result(), "timeframes": timeframes.result()}
         tables.update(gold.result())
-    tables["candle_checks"] = materialize(
-        spark, candle_checks(m1, tables["timeframes"]), f"{root}/quality/candle_checks"
-    )
+    derived = candle_checks(tables["m1_ny_adjusted"], tables["timeframes"]).unionByName(tables["session_checks"])
+    tables["candle_checks"] = checked.unionByName(_report(spark, derived, root, "candle_checks", stop))
     return tables
 
 
@@ -58,26 +81,28 @@ def build_derived_tables(
     m1_path: str,
     root: str,
     bronze_path: str | None = None,
+    stop_on_failure: bool = False,
 ) -> dict[str, DataFrame]:
     """Write every derived table under ``root`` and check them.
 
     With ``bronze_path`` the tick tables are built: clean ticks of every
     broker (bronze layer), tagged by source and adjusted to New York trading
     time (silver). Independently, M1 is written, then its adjusted form, the
-    longer timeframes (one pass over M1) and the gold session tables, then the
-    check reports. Each table is written once and later steps read the written
-    copy; branches that do not depend on each other run as concurrent Spark
-    jobs, so small stages of one branch leave no executor idle.
+    longer timeframes (one pass over M1) and the gold session tables. Each table
+    is written once and later steps read the written copy; branches that do not
+    depend on each other run as concurrent Spark jobs, so small stages of one
+    branch leave no executor idle.
+
+    Failed checks are logged and kept in the reports under ``root/quality``.
+    With ``stop_on_failure`` they raise ``FailedChecks``: staged ticks and M1
+    are checked before anything is built from them.
     """
     with ThreadPoolExecutor(max_workers=2) as pool:
-        candle_branch = pool.submit(_candle_tables, spark, m1_path, root)
-        tick_branch = pool.submit(_tick_tables, spark, bronze_path, root) if bronze_path else None
+        candle_branch = pool.submit(_candle_tables, spark, m1_path, root, stop_on_failure)
+        tick_branch = pool.submit(_tick_tables, spark, bronze_path, root, stop_on_failure) if bronze_path else None
         tables = dict(candle_branch.result())
         if tick_branch is not None:
             tables.update(tick_branch.result())
-    failing = tables["candle_checks"].unionByName(tables["session_checks"]).filter(F.col("failures") > 0)
-    for row in failing.collect():
-        log.warning("check %s on %s: %d failing rows", row.check_name, row.table_name, row.failures)
     return tables
 
 
@@ -88,15 +113,17 @@ def refresh_derived_tables(
     checkpoint: str,
     bronze_path: str | None = None,
     interval: str | None = None,
+    stop_on_failure: bool = False,
 ) -> StreamingQuery:
     """Watch ``m1_path`` and rebuild the derived tables under ``root`` whenever
-    new files arrive. ``interval=None`` handles what is there and stops."""
+    new files arrive. ``interval=None`` handles what is there and stops. With
+    ``stop_on_failure`` failed checks end the stream, and a restart tries again."""
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         with job_description(spark, f"refresh {batch_id}: rebuild derived tables"):
-            build_derived_tables(spark, m1_path, root, bronze_path)
+            build_derived_tables(spark, m1_path, root, bronze_path, stop_on_failure)
 
     writer = (
         stream_source(spark, m1_path, M1_RAW)

@@ -162,9 +162,12 @@ def track_recent_candles(
     interval: str | None = None,
     ttl_hours: int = RECENT_TTL_HOURS,
 ) -> StreamingQuery:
-    """Upsert a stream of completed candles (with ``written_at``) into the
-    recent-candle cache kept as snapshots under ``root``."""
+    """Upsert a stream of completed candles into the recent-candle cache kept as
+    snapshots under ``root``. Candles straight from the live builder have no
+    ``written_at`` yet; theirs is the time of the micro-batch that brings them."""
     spark = candles.sparkSession
+    if "written_at" not in candles.columns:
+        candles = candles.withColumn("written_at", F.current_timestamp())
 
     own: list[str] = []
 
