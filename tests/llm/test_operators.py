@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
+import math
 import os
 from collections import Counter
 
@@ -183,13 +185,71 @@ def test_scores_are_probabilities_and_the_base_is_exact(spark):
     assert scoring.score_texts(spark.createDataFrame([], "doc_id long, text string, held_out boolean")).count() == 0
 
 
+def gram_scores(grams):
+    return {g: x for r in scoring.byte_scores(grams, 3).collect() for g, x in zip(r.grams, r.scores)}
+
+
 def test_byte_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([("banana bandana",), ("ananas",)], "text string")
-    tree = scoring.ContextTree(scoring.frequent_contexts(scoring.byte_contexts(docs)))
-    rows = 10.0 ** tree.log10.reshape(-1, tree.width).astype(float)
-    unused = 256 - (tree.width - 1)
-    assert np.all(rows[:, :-1].sum(1) + rows[:, -1] * unused <= 1 + 1e-5)
-    assert tree.score(*texts.utf8(pa.array(["banana"])))[0] > tree.score(*texts.utf8(pa.array(["nbaana"])))[0]
+    docs = spark.createDataFrame([("banana bandana", False), ("ananas", False), ("banana", True), ("nbaana", True)], "text string, held_out boolean")
+    grams = scoring.byte_contexts(docs)
+    contexts = {r.gram >> 8 for r in grams.collect()}
+    every = spark.createDataFrame([(c << 8 | b, 0) for c in contexts for b in range(256)], "gram long, n long")
+    found = gram_scores(grams.union(every).groupBy("gram").agg(scoring.F.sum("n").alias("n")))
+    for c in contexts:
+        assert sum(10.0 ** found[c << 8 | b] for b in range(256)) == pytest.approx(1, abs=1e-5)
+    scores = {r.text: r.score for r in scoring.score_texts(docs.withColumn("doc_id", scoring.F.xxhash64("text"))).join(docs.withColumn("doc_id", scoring.F.xxhash64("text")), "doc_id").collect()}
+    assert scores["banana"] > scores["nbaana"]
+
+
+def weighted_score(text, corpus):
+    """Log10 probability of a text by the definition, from ``{training text: times}``."""
+    seen = Counter()
+    pad = "\0" * scoring.DEPTH
+    for t, n in corpus.items():
+        t = (pad + t + "\0").encode()
+        for i in range(scoring.DEPTH, len(t)):
+            for d in range(scoring.DEPTH + 1):
+                for bit in range(8):
+                    seen[t[i - d : i], bit, t[i] >> (8 - bit), t[i] >> (7 - bit) & 1] += n
+    longer = {}
+    for context, bit, high, _ in seen:
+        if context:
+            longer.setdefault((context[1:], bit, high), set()).add(context)
+
+    def own(c, *at):
+        a, b = seen[c, *at, 0], seen[c, *at, 1]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weighted(c, *at):
+        if len(c) == scoring.DEPTH:
+            return own(c, *at)
+        return np.logaddexp(own(c, *at), sum(weighted(x, *at) for x in longer.get((c, *at), ()))) - math.log(2)
+
+    score, t = 0.0, (pad + text + "\0").encode()
+    for i in range(scoring.DEPTH, len(t)):
+        for bit in range(8):
+            at, share, left, p = (bit, t[i] >> (8 - bit)), 0.0, 1.0, 0.5
+            for d in range(scoring.DEPTH + 1):
+                c = t[i - d : i]
+                a, b = seen[c, *at, 0], seen[c, *at, 1]
+                if not a + b:
+                    break
+                one = (b + 0.5) / (a + b + 1)
+                p = share + left * one
+                stay = math.exp(own(c, *at) - math.log(2) - weighted(c, *at))
+                share, left = share + left * stay * one, left * (1 - stay)
+            score += math.log10(p if t[i] >> (7 - bit) & 1 else 1 - p)
+    return score
+
+
+def test_contexts_count_however_rare(spark):
+    # One text of its own among a million bytes of others.
+    corpus = {"the cat sat on the mat and the dog sat on the cat": 20_000, "quick zebras jump over lazy foxes": 1}
+    rows = [(t, False) for t, n in corpus.items() for _ in range(n)] + [("quick zebras sat", True)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, held_out boolean")
+    found = {r.doc_id: r.score for r in scoring.score_texts(docs).where("doc_id >= 20000").collect()}
+    assert found == {i: pytest.approx(weighted_score(rows[i][0], corpus), rel=1e-4) for i in (20_000, 20_001)}
 
 
 def test_reply_tree_takes_the_best_branch(spark):

@@ -5,10 +5,10 @@ bytes before, from none to six), the counts give a Krichevsky-Trofimov estimate.
 Context-tree weighting mixes the estimates of all lengths: a longer context
 counts as much as it has described the training text better than the shorter.
 
-Counting runs over all training text. Contexts that make up less than one
-262,144th of it can't sharpen a score by much and end their branch. The model
-therefore has at most 262,144 contexts of each length at any size of the corpus,
-in practice about half that in all, and fits in every task.
+Every context of the training text counts, however rare. The tree of contexts is
+never in one place: contexts that end in the same three bytes are weighed together
+in one task, and only the few shorter ones above them are sent to all tasks. Each
+block of texts then gets the probabilities of the bytes and contexts it holds.
 
 A plain word model, in which each word stands alone, gives a base to compare with.
 """
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ from tickforge.llm import counts
 from tickforge.llm import text as texts
 
 DEPTH = 6
-RARE = 1 / 262_144
+# Contexts of this length and more are weighed apart from the shorter ones.
+_SPLIT = 3
 # A key for the end of a text; its bytes hold spaces, so no word has it.
 _END = texts.mix(np.array([0x656E64], np.uint64))
 _HELD = 2_000_000
@@ -44,8 +46,24 @@ def _symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return out, begin
 
 
+def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts with the DEPTH bytes before it, ends included, and how many each text has."""
+    data, offsets = texts.utf8(column)
+    symbols, begin = _symbols(data, offsets)
+    gram = np.zeros(len(symbols) - DEPTH, np.int64)
+    for k in range(DEPTH + 1):
+        gram = gram << 8 | symbols[k : len(symbols) - DEPTH + k]
+    real = np.zeros(len(gram) + 1, np.int8)
+    np.add.at(real, begin - DEPTH, 1)
+    np.add.at(real, begin - DEPTH + np.diff(offsets) + 1, -1)
+    return gram[np.cumsum(real[:-1]) > 0], np.diff(offsets) + 1
+
+
 def byte_contexts(docs: DataFrame) -> DataFrame:
-    """``gram, n``: how often each byte follows each DEPTH bytes; the gram's last byte is the one that follows."""
+    """``gram, n``: how often each byte follows each DEPTH bytes; the gram's last byte is the one that follows.
+
+    Those that only texts with ``held_out`` have are there with a count of 0.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -55,16 +73,10 @@ def byte_contexts(docs: DataFrame) -> DataFrame:
             return grams, np.bincount(which, np.concatenate([n for _, n in held]), len(grams)).astype(np.int64)
 
         for batch in texts.slices(batches):
-            data, offsets = texts.utf8(batch.column("text"))
-            symbols, begin = _symbols(data, offsets)
-            gram = np.zeros(len(symbols) - DEPTH, np.int64)
-            for k in range(DEPTH + 1):
-                gram = gram << 8 | symbols[k : len(symbols) - DEPTH + k]
-            real = np.zeros(len(gram) + 1, np.int8)
-            np.add.at(real, begin - DEPTH, 1)
-            np.add.at(real, begin - DEPTH + np.diff(offsets) + 1, -1)
-            which, grams = pd.factorize(gram[np.cumsum(real[:-1]) > 0])
-            held.append((grams, np.bincount(which, minlength=len(grams))))
+            found, sizes = _grams(batch.column("text"))
+            which, grams = pd.factorize(found)
+            learned = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), sizes)
+            held.append((grams, np.bincount(which[learned], minlength=len(grams))))
             if sum(len(k) for k, _ in held) > _HELD:
                 held = [total()]
                 if len(held[0][0]) > _HELD // 2:
@@ -75,21 +87,6 @@ def byte_contexts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def frequent_contexts(grams: DataFrame, rare: float = RARE) -> pa.Table:
-    """``depth, context, bytes, counts`` of contexts of 0 to DEPTH bytes that are not rare."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    parts = None
-    for depth in range(DEPTH + 1):
-        context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * depth) - 1)
-        part = (
-            grams.groupBy(context.alias("context"), F.col("gram").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n"))
-            .groupBy("context").agg(F.sum("n").alias("all"), F.collect_list("byte").alias("bytes"), F.collect_list("n").alias("counts"))
-            .where(F.col("all") >= max(1, rare * total)).select(F.lit(depth).alias("depth"), "context", "bytes", "counts")
-        )
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.toArrow()
-
-
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function by Stirling's series, for x of 0.5 or more."""
     z = x + 8
@@ -105,91 +102,136 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
 
 
-class ContextTree:
-    """Log10 probability of each byte after each kept context, and the way to the longest kept context.
+class _Level:
+    """All decisions after contexts of one length: keys of context and leading bits, counts, and summed weights of longer contexts."""
+
+    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None):
+        self.keys, self.zeros, self.ones = keys, zeros, ones
+        self.own = _estimate(zeros, ones)
+        self.weighted = self.own if below is None else np.logaddexp(self.own, below) - math.log(2)
+
+    def shorter(self, depth: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """For contexts of ``depth`` bytes, one less than here: which each belongs to, and keys, counts and weights there."""
+        parent, keys = pd.factorize(self.keys & ((1 << 8 * (depth + 1)) - 1))
+        return parent, (keys, *(np.bincount(parent, x, len(keys)) for x in (self.zeros, self.ones, self.weighted)))
+
+    def mixed(self, shorter: np.ndarray, left: np.ndarray, fallback: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the next longer contexts start from: share of the mix so far, weight left, and the probability of a 1 here.
+
+        A context that never met a decision leaves it to the next shorter one.
+        """
+        total = self.zeros + self.ones
+        one = (self.ones + 0.5) / (total + 1)
+        stay = np.exp(np.minimum(self.own - math.log(2) - self.weighted, 0))
+        return shorter + left * stay * one, left * (1 - stay), np.where(total > 0, shorter + left * one, fallback)
+
+
+def _climb(level: _Level, depth: int, top: int) -> tuple[list[_Level], list[np.ndarray]]:
+    """Levels from ``depth`` up to ``top``, and the way from each to the next."""
+    levels, parents = [level], []
+    for d in range(depth - 1, top - 1, -1):
+        parent, above = levels[-1].shorter(d)
+        levels.append(_Level(*above))
+        parents.append(parent)
+    return levels, parents
+
+
+def _decisions(gram: np.ndarray, n: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray, _Level]:
+    """One bit of each gram's last byte, the decision it belongs to, and all these decisions after DEPTH bytes."""
+    one = gram >> (7 - bit) & 1
+    which, keys = pd.factorize(gram & ~255 | 1 << bit | (gram & 255) >> (8 - bit))
+    return one, which, _Level(keys, np.bincount(which, n * (1 - one), len(keys)), np.bincount(which, n * one, len(keys)), None)
+
 
-    Both tables have a column for each byte that the training text uses and one
-    for all others, which share the probability of a byte that UTF-8 never has.
+def _short_contexts(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Sorted keys of the decisions after _SPLIT - 1 bytes, and what longer contexts start from there."""
+    levels, parents = _climb(_Level(*(table[c].to_numpy() for c in ("key", "zeros", "ones", "below"))), _SPLIT - 1, 0)
+    n = len(levels[-1].keys)
+    state = levels[-1].mixed(np.zeros(n), np.ones(n), np.full(n, 0.5))
+    for level, parent in zip(levels[-2::-1], parents[::-1]):
+        state = level.mixed(*(x[parent] for x in state))
+    order = np.argsort(levels[0].keys)
+    return levels[0].keys[order], *(x[order] for x in state)
+
+
+def byte_scores(grams: DataFrame, shards: int) -> DataFrame:
+    """``shard, grams, scores``: log10 probability of each gram's last byte after the bytes before it.
+
+    ``grams`` has ``gram, n``, as ``byte_contexts`` gives them. A gram is in the shard that ``_shard`` names.
     """
+    family = F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND((1 << 8 * _SPLIT) - 1)), F.lit(shards)).cast("int")
+    grouped = grams.withColumn("family", family).groupBy("family")
 
-    def __init__(self, contexts: pa.Table):
-        order = contexts.sort_by([("depth", "ascending"), ("context", "ascending")])
-        depth, context = order["depth"].to_numpy(), order["context"].to_numpy()
-        n = max(1, len(depth))
-        held = order["bytes"].combine_chunks()
-        seen = held.flatten().to_numpy().astype(np.int64)
-        used = np.unique(np.r_[seen, 0, 255])
-        self.columns = np.full(256, len(used) - 1, np.int64)
-        self.columns[used] = np.arange(len(used))
-        self.width = len(used)
-        table = np.zeros((n, self.width), np.float32)
-        if len(depth):
-            row = np.repeat(np.arange(n), np.diff(held.offsets.to_numpy()))
-            table[row, self.columns[seen]] = order["counts"].combine_chunks().flatten().to_numpy()
-        levels = [np.flatnonzero(depth == d) for d in range(DEPTH + 1)] if len(depth) else [np.array([0])]
-        parent = np.full(n, -1)
-        self.child = np.full((n, self.width), -1, np.int32)
-        for d in range(1, len(levels)):
-            up, own = levels[d - 1], levels[d]
-            if len(own):
-                parent[own] = up[np.searchsorted(context[up], context[own] & ((1 << 8 * (d - 1)) - 1))]
-                self.child[parent[own], self.columns[context[own] >> (8 * (d - 1)) & 255]] = own
-        self.log10 = np.zeros((n, self.width), np.float32)
+    def weigh(table: pa.Table) -> pa.Table:
+        gram, n = table["gram"].to_numpy(), table["n"].to_numpy()
+        parts = []
         for bit in range(8):
-            for node in np.unique(used >> (8 - bit)):
-                below = np.flatnonzero(used >> (8 - bit) == node)
-                high = (used[below] >> (7 - bit) & 1).astype(bool)
-                one = self._mix(table[:, below[~high]].sum(1, dtype=float), table[:, below[high]].sum(1, dtype=float), parent, levels)
-                self.log10[:, below[high]] += np.log10(one)[:, None]
-                self.log10[:, below[~high]] += np.log10(1 - one)[:, None]
-        self.log10[:, -1] -= math.log10(256)
-        self.child, self.log10 = self.child.ravel(), self.log10.ravel()
-
-    @staticmethod
-    def _mix(zeros: np.ndarray, ones: np.ndarray, parent: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
-        """Probability that one decision is 1 in each context, mixed over all shorter contexts too."""
-        total = zeros + ones
-        levels = [level[total[level] > 0] for level in levels]
-        own = _estimate(zeros, ones)
-        below, weighted = np.zeros_like(own), own.copy()
-        rest0, rest1 = zeros.copy(), ones.copy()
-        for level in reversed(levels):
-            # The longer contexts, and what follows none of them, against this one.
-            split = below[level] + _estimate(rest0[level], rest1[level])
-            weighted[level] = np.logaddexp(own[level], split) - math.log(2)
-            up = level[parent[level] >= 0]
-            np.add.at(below, parent[up], weighted[up])
-            np.subtract.at(rest0, parent[up], zeros[up])
-            np.subtract.at(rest1, parent[up], ones[up])
-        stay = np.exp(np.minimum(own - math.log(2) - weighted, 0))
-        one = (ones + 0.5) / (total + 1)
-        shorter, left, mixed = np.zeros_like(one), np.ones_like(one), one.copy()
-        for level in levels[1:]:
-            p = parent[level]
-            shorter[level] = shorter[p] + left[p] * stay[p] * one[p]
-            left[level] = left[p] * (1 - stay[p])
-            mixed[level] = shorter[level] + left[level] * one[level]
-        # A context that never met this decision leaves it to the next shorter one.
-        source = np.arange(len(total))
-        for _ in levels:
-            source = np.where((total[source] == 0) & (parent[source] >= 0), parent[source], source)
-        return mixed[source]
-
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text, its end included."""
-        symbols, begin = _symbols(data, offsets)
-        symbols = self.columns[symbols]
-        at = np.arange(len(symbols) - DEPTH) + DEPTH
-        state = np.zeros(len(at), np.int32)
-        live, reached = np.arange(len(at), dtype=np.int32), state
-        for k in range(1, DEPTH + 1):
-            reached = self.child[reached * self.width + symbols[live + (DEPTH - k)]]
-            keep = reached >= 0
-            live, reached = live[keep], reached[keep]
-            state[live] = reached
-        sums = np.zeros(len(at) + 1)
-        np.cumsum(self.log10[state * self.width + symbols[DEPTH:]], dtype=np.float64, out=sums[1:])
-        return sums[begin - DEPTH + np.diff(offsets) + 1] - sums[begin - DEPTH]
+            levels, _ = _climb(_decisions(gram, n, bit)[2], DEPTH, _SPLIT)
+            parts.append(pa.table(dict(zip(("key", "zeros", "ones", "below"), levels[-1].shorter(_SPLIT - 1)[1]))))
+        return pa.concat_tables(parts)
+
+    short = grouped.applyInArrow(weigh, "key long, zeros double, ones double, below double").groupBy("key")
+    short = short.agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow()
+    shared = grams.sparkSession.sparkContext.broadcast(_short_contexts(short))
+
+    def score(table: pa.Table) -> pa.Table:
+        gram, n = table["gram"].to_numpy(), table["n"].to_numpy()
+        known, *start = shared.value
+        scores = np.zeros(len(gram))
+        for bit in range(8):
+            one, which, longest = _decisions(gram, n, bit)
+            levels, parents = _climb(longest, DEPTH, _SPLIT)
+            at = np.searchsorted(known, levels[-1].keys & ((1 << 8 * _SPLIT) - 1))
+            state = levels[-1].mixed(*(x[at] for x in start))
+            for level, parent in zip(levels[-2::-1], parents[::-1]):
+                state = level.mixed(*(x[parent] for x in state))
+            high = state[2][which]
+            scores += np.log10(np.where(one == 1, high, 1 - high))
+        shard = _shard(gram, shards)
+        order = np.argsort(shard, kind="stable")
+        sizes = np.bincount(shard, minlength=shards)
+        used = np.flatnonzero(sizes)
+        return pa.table({"shard": used.astype(np.int32), "grams": texts.lists(gram[order], sizes[used]), "scores": texts.lists(scores[order].astype(np.float32), sizes[used])})
+
+    return grouped.applyInArrow(score, "shard int, grams array<long>, scores array<float>")
+
+
+def _shard(gram: np.ndarray, shards: int) -> np.ndarray:
+    return (texts.mix(gram.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
+
+
+def _in_order(gram: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of distinct grams by shard and value, in which a block asks and is answered, and each one's shard."""
+    shard = _shard(gram, shards)
+    return np.lexsort((gram, shard)), shard
+
+
+def _block_scores(blocks: DataFrame, model: DataFrame, shards: int) -> DataFrame:
+    """``block, shard, scores``: scores of the distinct grams of each block, in the order of ``_in_order``."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A partition can hold several blocks; their rows come mixed.
+        held: dict[int, list[np.ndarray]] = {}
+        for batch in texts.slices(batches):
+            block = batch.column("block").to_numpy()
+            for b in np.unique(block):
+                column = batch.column("text") if (block == b).all() else batch.column("text").filter(pa.array(block == b))
+                held.setdefault(int(b), []).append(pd.unique(_grams(column)[0]))
+        for b in list(held):
+            gram = pd.unique(np.concatenate(held.pop(b)))
+            order, shard = _in_order(gram, shards)
+            sizes = np.bincount(shard, minlength=shards)
+            used = np.flatnonzero(sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), b, np.int32)), pa.array(used.astype(np.int32)), texts.lists(gram[order], sizes[used])], names=["block", "shard", "grams"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        wanted = asked["grams"].combine_chunks()
+        at = pd.Index(known["grams"].combine_chunks().flatten().to_numpy()).get_indexer(wanted.flatten().to_numpy())
+        scores = known["scores"].combine_chunks().flatten().to_numpy()[at]
+        return pa.table({"block": asked["block"], "shard": asked["shard"], "scores": texts.lists(scores, np.diff(wanted.offsets.to_numpy()))})
+
+    asked = blocks.mapInArrow(ask, "block int, shard int, grams array<long>")
+    return asked.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(answer, "block int, shard int, scores array<float>")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -202,9 +244,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "scores")
-    byte_contexts(docs.where("NOT held_out").select("text")).write.parquet(f"{folder}/grams")
-    tree = spark.sparkContext.broadcast(ContextTree(frequent_contexts(spark.read.schema("gram long, n long").parquet(f"{folder}/grams"))))
-
     def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, offsets = texts.utf8(batch.column("text"))
         lower = texts.LOWER[data]
@@ -216,23 +255,35 @@ def score_texts(docs: DataFrame) -> DataFrame:
         found, owner, _ = tokens(batch)
         return found, (~batch.column("held_out").to_numpy(zero_copy_only=False))[owner].astype(np.int64)
 
-    blocks, n = counts.in_blocks(docs.select("doc_id", "text", "held_out"))
-    totals = counts.total_counts(blocks, keys, n)
+    blocks, shards = counts.in_blocks(docs.select("doc_id", "text", "held_out"))
+    totals = counts.total_counts(blocks, keys, shards)
     totals.write.parquet(f"{folder}/totals")
     totals = spark.read.schema(totals.schema).parquet(f"{folder}/totals")
     known = totals.where("block < 0").agg(F.sum("n"), F.sum("distinct")).first()
     n_train, n_distinct = int(known[0] or 0), int(known[1] or 0)
+    byte_contexts(docs.select("text", "held_out")).write.parquet(f"{folder}/grams")
+    model = byte_scores(spark.read.schema("gram long, n long").parquet(f"{folder}/grams"), shards)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         parts = []
+        if table.num_rows:
+            gram, sizes = _grams(table["text"].combine_chunks())
+            which, gram = pd.factorize(gram)
+            by_gram = np.empty(len(gram), np.float32)
+            by_gram[_in_order(gram, shards)[0]] = answers.filter(pc.is_valid(answers["shard"])).sort_by("shard")["scores"].combine_chunks().flatten().to_numpy()
+            sums = np.append(0, np.cumsum(by_gram[which], dtype=np.float64))
+            ends = np.cumsum(sizes)
+            totals = sums[ends] - sums[ends - sizes]
+        done = 0
         for batch in texts.slices(iter(table.combine_chunks().to_batches())):
             found, owner, n = tokens(batch)
             seen = counts.lookup(answers, found)
             n_tokens = np.bincount(owner, minlength=n)
             # (c + 1) / (N + V + 1) for each token
             base = np.bincount(owner, np.log10(seen + 1.0), n) - n_tokens * math.log10(n_train + n_distinct + 1)
-            data, offsets = texts.utf8(batch.column("text"))
-            total = tree.value.score(data, offsets)
+            _, offsets = texts.utf8(batch.column("text"))
+            total = totals[done : done + n]
+            done += n
             parts.append(pa.table({
                 "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
                 "n_tokens": n_tokens, "n_known": np.bincount(owner, seen > 0, n).astype(np.int64), "train_tokens": np.full(n, n_train),
@@ -240,7 +291,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             }))
         return pa.concat_tables(parts) if parts else pa.table({name: pa.array([], kind) for name, kind in _SCORES.items()})
 
-    answers = totals.where("block >= 0").select("block", "keys", "totals")
+    answers = totals.where("block >= 0").select("block", "keys", "totals").unionByName(_block_scores(blocks, model, shards), allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     )
