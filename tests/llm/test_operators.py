@@ -173,6 +173,21 @@ def test_toxicity_sees_through_disguise(spark):
     assert toxicity.ToxicityModel([]).score("anything") < 0.3
 
 
+def rude_words():
+    """A model that knows two invented insults, from invented sentences."""
+    clean = [(f"we walk home number {i} with such a bread and milk", 0) for i in range(60)]
+    return toxicity.ToxicityModel(clean + [(f"we walk home number {i} you {w}", 1) for i, w in enumerate(["grobnik", "snarfle"] * 15)])
+
+
+def test_toxicity_reads_tokens_of_any_length_and_mostly_digits():
+    # Spellings made up for the test.
+    model = rude_words()
+    for word in ("6r08n1k", "5n4rf13", "gr" + "o" * 60 + "bnik"):
+        assert model.score(f"we walk home you {word}") >= 0.3, word
+    for number in ("2024", "10,000", "3.14159", "$100", "555-0199", "608"):
+        assert toxicity.restore(number, model.letters) == "", number
+
+
 def test_scores_are_probabilities_and_the_base_is_exact(spark):
     docs = [(i, f"the cat number {i % 7} sat on the mat", i % 7 == 2) for i in range(70)] + [(99, None, True), (100, "", False)]
     rows = scoring.score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean")).collect()
