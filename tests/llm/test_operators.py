@@ -188,6 +188,15 @@ def test_toxicity_reads_tokens_of_any_length_and_mostly_digits():
         assert toxicity.restore(number, model.letters) == "", number
 
 
+def test_toxicity_splits_letters_set_apart_into_words():
+    # Spellings made up for the test.
+    model = rude_words()
+    for words in ("such a g r o b n i k", "you g r o b n i k.", "you (s n a r f l e)!", "such a g r 0 b n 1 k, you", "a s n @ r f l e"):
+        assert model.score(f"we walk home {words}") >= 0.3, words
+    assert toxicity.restore("agrobnik", model.letters, apart=True).split() == ["a", "grobnik"]
+    assert model.score("we walk home a b c d e 1 2 3 4") < 0.3
+
+
 def test_scores_are_probabilities_and_the_base_is_exact(spark):
     docs = [(i, f"the cat number {i % 7} sat on the mat", i % 7 == 2) for i in range(70)] + [(99, None, True), (100, "", False)]
     rows = scoring.score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean")).collect()
