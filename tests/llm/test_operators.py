@@ -121,6 +121,39 @@ def test_pieces_are_drawn_with_their_probability():
     assert max(abs(got[w] / n - p / total) for w, p in chance.items()) < 0.01
 
 
+def test_pieces_cross_any_byte_of_a_long_stretch():
+    v, n = vocabulary(), 400
+    # Without spaces: repeated words, characters of three bytes, and bytes that only byte pieces cover.
+    for word in ("information" * 40, "中国人" * 60, "\x01" * 300):
+        data, offsets = texts.utf8(pa.array([word] * n))
+        ids, counts = pieces.sample_pieces(v, data, offsets, np.arange(n).astype(np.uint64))
+        for row in np.split(ids, np.cumsum(counts)[:-1]):
+            assert b"".join(v.bytes[i] for i in row) == word.encode()
+        if word[0] == "中":
+            whole = v.bytes.index("中".encode())
+            at = [np.cumsum(v.size[row]) - 3 for row in np.split(ids, np.cumsum(counts)[:-1])]
+            seen = Counter(int(e) for row, e in zip(np.split(ids, np.cumsum(counts)[:-1]), at) for e in e[row == whole])
+            assert set(seen) == set(range(0, 540, 9)) and min(seen.values()) > 0.9 * n
+
+
+def test_long_stretches_are_drawn_with_their_probability():
+    v, word, n = vocabulary(), "then" * 20, 20_000
+    data, offsets = texts.utf8(pa.array([word] * n))
+    ids, _ = pieces.sample_pieces(v, data, offsets, np.arange(n).astype(np.uint64))
+    weight = {}
+    for i, b in enumerate(v.bytes):
+        weight.setdefault(b, []).append(v.weight[i])
+    # Expected pieces in a text: sums over all ways before and after each piece.
+    text = word.encode()
+    before, after = [1.0] + [0.0] * len(text), [0.0] * len(text) + [1.0]
+    spans = [(i, j, sum(weight[text[i:j]])) for i in range(len(text)) for j in range(i + 1, min(len(text), i + v.longest) + 1) if text[i:j] in weight]
+    for i, j, w in spans:
+        before[j] += before[i] * w
+    for i, j, w in reversed(spans):
+        after[i] += w * after[j]
+    assert len(ids) / n == pytest.approx(sum(before[i] * w * after[j] for i, j, w in spans) / before[-1], rel=0.005)
+
+
 def test_fingerprints(spark):
     rows = fingerprints.fingerprint(table(spark, ODD, "fingerprint string")).collect()
     by_text = {r.text or "": r.fingerprint for r in rows}

@@ -26,8 +26,8 @@ from tickforge.llm import text as texts
 
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
-# A stretch between spaces is cut again after this many bytes.
-_STRETCH = 32
+# Sums of probabilities are scaled anew after this many bytes, so that they never get too small.
+_SCALED = 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,7 +63,7 @@ class Vocabulary:
         nodes: dict[tuple[int, int], int] = {}
         ends = {0: -1}
         for i, piece in enumerate(self.bytes):
-            if not piece or model.is_byte(i) or len(piece) > _STRETCH:
+            if not piece or model.is_byte(i):
                 continue
             node = 0
             for b in piece:
@@ -75,19 +75,16 @@ class Vocabulary:
         self.piece = np.full(len(nodes) + 1, -1, np.int32)
         self.piece[list(ends)] = list(ends.values())
         self.size = np.array([len(b) for b in self.bytes], np.int64)
+        self.longest = int(self.size.max())
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where stretches begin: at texts, at a space or line end after another byte, and after 32 bytes."""
+    """Where stretches begin: at texts, and at a space or line end after another byte."""
     new = np.zeros(len(data) + 1, bool)
     space = (data == 32) | (data == 10)
     new[1:-1] = space[1:] & ~space[:-1]
     new[offsets] = True
-    starts = np.flatnonzero(new[:-1])
-    size = np.diff(np.append(starts, len(data)))
-    pieces = -(-size // _STRETCH)
-    within = np.arange(int(pieces.sum())) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    return np.repeat(starts, pieces) + within * _STRETCH
+    return np.flatnonzero(new[:-1])
 
 
 def sample_pieces(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,17 +110,28 @@ def sample_pieces(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray,
 
     # Forward: positions column by column, following the trie from each. `reach`
     # holds the summed probability of all ways to get to the end of a byte, and
-    # `last` and `before` chain the arcs that end there.
+    # `last` and `before` chain the arcs that end there. In long stretches, `scale` is
+    # the logarithm of what the sums at a byte were multiplied by.
     reach, last = np.zeros(total), np.full(total, -1, np.int32)
     parts, made = [], 0
     width = vocabulary.width
+    shorter = -size
+    scale = np.zeros(total) if size[0] > _SCALED else None
     for column in range(int(size[0])):
-        at = base[: np.searchsorted(-size, -column, "left")] + column
+        at = base[: np.searchsorted(shorter, -column, "left")] + column
         room = size[: len(at)] - column
         flow = reach[at - 1] if column else np.ones(len(at))
+        if column >= _SCALED:
+            scale[at] = scale[at - 1]
+            if column % _SCALED == 0:
+                scale[at] -= np.log(flow)
+                for step in range(min(vocabulary.longest, int(room[0]))):
+                    inside = room > step
+                    reach[at[inside] + step] /= flow[inside]
+                flow = np.ones(len(at))
         live, node = np.arange(len(at)), np.zeros(len(at), np.int64)
         arcs = [(live, at, vocabulary.byte_ids[chars[at]])]
-        for step in range(_STRETCH - column):
+        for step in range(vocabulary.longest):
             node = vocabulary.next[node * width + codes[at[live] + step]]
             keep = np.flatnonzero(node)
             live, node = live[keep], node[keep]
@@ -144,6 +152,12 @@ def sample_pieces(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray,
     arc_id, mass, before = (np.concatenate(x) for x in zip(*parts))
     del parts
 
+    def share(arc: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Mass of arcs in the scale of the byte where they end."""
+        if scale is None:
+            return mass[arc]
+        return mass[arc] * np.exp(scale[end] - scale[end - vocabulary.size[arc_id[arc]] + 1])
+
     # Backward: every stretch of every text draws its own arcs.
     left = base[which]
     place = left + size[which] - 1
@@ -156,12 +170,12 @@ def sample_pieces(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray,
         key = texts.mix(key + _STEP)
         rest = (key >> np.uint64(11)).astype(np.float64) / (1 << 53) * reach[place]
         arc = last[place]
-        rest -= mass[arc]
+        rest -= share(arc, place)
         behind = np.flatnonzero((rest > 0) & (before[arc] >= 0))
         while len(behind):
             to = before[arc[behind]]
             arc[behind] = to
-            left_over = rest[behind] - mass[to]
+            left_over = rest[behind] - share(to, place[behind])
             rest[behind] = left_over
             behind = behind[(left_over > 0) & (before[to] >= 0)]
         ids = arc_id[arc]
