@@ -60,7 +60,7 @@ def feed_stream(spark: SparkSession, path: str) -> DataFrame:
     return stream_source(spark, path, FEED)
 
 
-def _trigger(writer, interval: str | None):
+def trigger(writer, interval: str | None):
     """``interval`` None drains what is there now and stops (a backfill or a
     final flush); otherwise a processing-time trigger."""
     if interval is None:
@@ -105,7 +105,7 @@ def land_raw_ticks(
     writer = decoded.writeStream.foreachBatch(lambda df, _: land_batch(df, landing_root)).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, interval).start()
+    return trigger(writer, interval).start()
 
 
 def stream_feed_ticks(
@@ -127,7 +127,7 @@ def stream_feed_ticks(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _trigger(writer, interval).start()
+    return trigger(writer, interval).start()
 
 
 def start_ingest(
@@ -155,5 +155,5 @@ def start_ingest(
         .option("checkpointLocation", f"{checkpoint_root}/inbox")
         .outputMode("append")
     )
-    inbox = _trigger(inbox_writer, interval).start()
+    inbox = trigger(inbox_writer, interval).start()
     return landing, inbox

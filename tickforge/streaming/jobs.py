@@ -17,6 +17,7 @@ from tickforge.sources.lake import read_parquet, table_path
 from tickforge.streaming import candles as live
 from tickforge.streaming import ingest
 from tickforge.streaming.refresh import refresh_derived_tables
+from tickforge.streaming.store import read_candle_store, run_candle_store
 
 
 def _read_candles(spark: SparkSession, path: str) -> DataFrame:
@@ -94,3 +95,11 @@ def refresh_derived_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/gold/session_patterns")
 
 
+
+
+def live_candle_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the feed through the live candle store; return what it serves."""
+    prepare_session(spark)
+    root = run_dir(spark, "candle-store")
+    run_candle_store(ingest.feed_stream(spark, table_path(data_dir, "quote_feed")), root)
+    return read_candle_store(spark, root)

@@ -21,6 +21,7 @@ from tickforge.operators.ticks import clean_ticks, one_row_per_tick
 from tickforge.schemas import CANDLE_COLUMNS, PRICE_SIDES
 from tickforge.sources.sinks import write_table
 from tickforge.streaming.arrival import CANDLE_SCHEMA
+from tickforge.streaming.ingest import trigger
 
 SNAPSHOT = "snapshot_batch"
 # Snapshots that stay, so that readers of the last few can finish.
@@ -32,27 +33,33 @@ def _snapshot_path(root: str, batch_id: int) -> str:
 
 
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot under ``root`` (older than ``before`` if given)."""
+    """The newest complete snapshot under ``root`` (of a batch before ``before`` if given)."""
     where = spark._jvm.org.apache.hadoop.fs.Path(root)
     files = where.getFileSystem(spark._jsc.hadoopConfiguration())
-    if before is not None:
-        # A stream's batches have consecutive numbers.
-        path = _snapshot_path(root, before - 1)
-        return spark.read.parquet(path) if files.exists(spark._jvm.org.apache.hadoop.fs.Path(path)) else None
     if not files.exists(where):
         return None
-    names = [f.getPath().getName() for f in files.listStatus(where) if f.getPath().getName().startswith(SNAPSHOT)]
-    return spark.read.parquet(f"{root}/{max(names)}") if names else None
+    names = sorted((f.getPath().getName() for f in files.listStatus(where) if f.getPath().getName().startswith(SNAPSHOT)), reverse=True)
+    for name in names:
+        # A batch that failed half-way leaves no mark of success.
+        complete = files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS"))
+        if complete and (before is None or name < _snapshot_path("", before).lstrip("/")):
+            return spark.read.parquet(f"{root}/{name}")
+    return None
 
 
-def _write_snapshot(spark: SparkSession, table: DataFrame, root: str, batch_id: int, own: list[str]) -> None:
-    """Write a batch's snapshot; of those this run wrote (``own``), only the last few stay."""
-    path = _snapshot_path(root, batch_id)
-    write_table(table, path)
-    own.append(path)
-    if len(own) > KEPT:
-        old = spark._jvm.org.apache.hadoop.fs.Path(own.pop(0))
-        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+class SnapshotWriter:
+    """Writes a stream's snapshots under ``root``; of those written by this run, only the last few stay."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.own = spark, root, []
+
+    def write(self, table: DataFrame, batch_id: int) -> None:
+        path = _snapshot_path(self.root, batch_id)
+        write_table(table, path)
+        self.own.append(path)
+        if len(self.own) > KEPT:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.own.pop(0))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
 
 
 def _partial_candles(ticks: DataFrame) -> DataFrame:
@@ -98,7 +105,7 @@ def update_current(previous: DataFrame | None, batch_ticks: DataFrame) -> DataFr
     """
     parts = _partial_candles(batch_ticks)
     if previous is not None:
-        parts = parts.unionByName(previous)
+        parts = parts.unionByName(previous.drop("written_at"))
     merged = _merge_candles(parts)
     return latest_per_key(merged, ["instrument"], "bucket")
 
@@ -108,7 +115,7 @@ def track_current_candles(
     root: str,
     checkpoint: str,
     interval: str | None = None,
-    lateness: str = "1 day",
+    lateness: str | None = "1 day",
 ) -> StreamingQuery:
     """Keep each instrument's candle in progress as a table of snapshots under ``root``.
 
@@ -116,22 +123,25 @@ def track_current_candles(
     deduplication on (``seq``, ``tick_time``), whose state the watermark
     bounds. The watermark follows the write time, one clock for all instruments,
     so a quiet instrument's ticks are never late because others are ahead.
+    ``lateness`` None is for sources that deliver each tick once; it needs no such state.
     """
     spark = raw.sparkSession
-    ticks = (
-        clean_ticks(raw.withWatermark("written_at", lateness), keep=("seq", "written_at"))
-        .dropDuplicatesWithinWatermark(["seq", "tick_time"])
-    )
+    if lateness is None:
+        ticks = clean_ticks(raw, keep=("seq",))
+    else:
+        ticks = (
+            clean_ticks(raw.withWatermark("written_at", lateness), keep=("seq", "written_at"))
+            .dropDuplicatesWithinWatermark(["seq", "tick_time"])
+        )
 
-    own: list[str] = []
+    snapshots = SnapshotWriter(spark, root)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         previous = latest_snapshot(spark, root, before=batch_id)
-        _write_snapshot(spark, update_current(previous, batch), root, batch_id, own)
+        snapshots.write(update_current(previous, batch).withColumn("written_at", F.current_timestamp()), batch_id)
 
     writer = ticks.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    return writer.start()
+    return trigger(writer, interval).start()
 
 
 def read_current_candles(spark: SparkSession, root: str) -> DataFrame:
@@ -169,15 +179,14 @@ def track_recent_candles(
     if "written_at" not in candles.columns:
         candles = candles.withColumn("written_at", F.current_timestamp())
 
-    own: list[str] = []
+    snapshots = SnapshotWriter(spark, root)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         previous = latest_snapshot(spark, root, before=batch_id)
-        _write_snapshot(spark, update_recent(previous, batch, ttl_hours), root, batch_id, own)
+        snapshots.write(update_recent(previous, batch, ttl_hours), batch_id)
 
     writer = candles.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    return writer.start()
+    return trigger(writer, interval).start()
 
 
 def read_recent_candles(spark: SparkSession, root: str) -> DataFrame:
