@@ -22,14 +22,14 @@ from tickforge.schemas import TICK_COLUMNS
 TRADEABLE = "tradeable"
 
 
-def stage_ticks(raw: DataFrame) -> DataFrame:
+def stage_ticks(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Strict staging of raw ticks.
 
     Keeps rows whose status is exactly ``tradeable`` (the boolean flag is
     ignored), takes the first book level as bid and ask and their mean as mid.
     An empty or null book gives null prices. Text that is present but does not
     parse fails the job instead of being skipped, so bad data is never silently
-    staged. No dedup.
+    staged. No dedup. Columns in ``keep`` come last.
     """
     bid = strict_price(first_price("bids"), "bid")
     ask = strict_price(first_price("asks"), "ask")
@@ -49,9 +49,10 @@ def stage_ticks(raw: DataFrame) -> DataFrame:
             bid.alias("bid"),
             ask.alias("ask"),
             "status",
+            *keep,
         )
         .withColumn("mid", mid_price(F.col("bid"), F.col("ask")))
-        .select(*TICK_COLUMNS)
+        .select(*TICK_COLUMNS, *keep)
     )
 
 
