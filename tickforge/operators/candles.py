@@ -183,13 +183,15 @@ def all_timeframes(
     adjusted: DataFrame,
     tz: str = MARKET_TZ,
     close_hour: int = CLOSE_HOUR,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """M5, M15, H1, H4 (wall label) and D1 candles from adjusted M1 in one pass.
 
     Each M1 row is tagged with its bucket in every timeframe and one grouped
     aggregation builds all of them, so M1 is scanned once and shuffled once
     (after map-side partial aggregation). D1 labels are returned as their UTC
-    clock time in a ``timestamp`` column, like the others.
+    clock time in a ``timestamp`` column, like the others. Columns in ``keep``, which must be the same
+    within every bucket (as what follows from the trading date is), come last.
     """
     labels = [
         F.struct(F.lit(name).alias("timeframe"), floor_time(F.col("candle_open"), width).alias("label"))
@@ -204,11 +206,11 @@ def all_timeframes(
     ]
     daily = wall_to_instant(F.to_timestamp_ntz(F.col("trading_date")) + hours(close_hour), tz)
     labels.append(F.struct(F.lit("D1").alias("timeframe"), daily.cast("timestamp").alias("label")))
-    tagged = adjusted.select(*STANDARD_COLUMNS, *_extra(adjusted), F.inline(F.array(*labels)))
+    tagged = adjusted.select(*STANDARD_COLUMNS, *_extra(adjusted), *keep, F.inline(F.array(*labels)))
     return (
-        tagged.groupBy("timeframe", "instrument", "label")
+        tagged.groupBy("timeframe", "instrument", "label", *keep)
         .agg(*standard_rollup(candle_order(adjusted.columns)))
-        .select("timeframe", "instrument", F.col("label").alias("candle_open"), *STANDARD_PRICES)
+        .select("timeframe", "instrument", F.col("label").alias("candle_open"), *STANDARD_PRICES, *keep)
     )
 
 

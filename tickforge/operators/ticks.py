@@ -82,15 +82,17 @@ def clean_ticks(raw: DataFrame, keep: tuple[str, ...] = ("seq", "broker")) -> Da
     )
 
 
-def union_sources(sources: Mapping[str, DataFrame] | DataFrame, broker_col: str = "broker") -> DataFrame:
+def union_sources(
+    sources: Mapping[str, DataFrame] | DataFrame, broker_col: str = "broker", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Staged ticks of several brokers in one table, tagged with ``source``.
 
     Either a mapping of source name to ticks, or one DataFrame whose
-    ``broker_col`` names the source of each row. Multiplicity is kept.
+    ``broker_col`` names the source of each row. Multiplicity is kept. Columns in ``keep`` come last.
     """
     if isinstance(sources, DataFrame):
-        return sources.select(*TICK_COLUMNS, F.col(broker_col).alias("source"))
-    tagged = [df.select(*TICK_COLUMNS, F.lit(name).alias("source")) for name, df in sources.items()]
+        return sources.select(*TICK_COLUMNS, F.col(broker_col).alias("source"), *keep)
+    tagged = [df.select(*TICK_COLUMNS, F.lit(name).alias("source"), *keep) for name, df in sources.items()]
     out = tagged[0]
     for df in tagged[1:]:
         out = out.unionByName(df)
@@ -102,13 +104,15 @@ def adjust_ticks(
     tz: str = MARKET_TZ,
     close_hour: int = CLOSE_HOUR,
     keep_source: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``shifted_ny`` (wall time in ``tz`` minus the close hour, naive) and
     ``trading_date`` (its date): the trading day that opened at the close.
 
     Status and source are dropped unless ``keep_source`` is set, which keeps
-    two brokers' ticks at one instant apart.
+    two brokers' ticks at one instant apart. Columns in ``keep`` come last.
     """
+    keep = (*(["source"] if keep_source else []), *keep)
     shifted = shifted_wall_time(F.col("tick_time"), tz, close_hour)
     cols = [
         "instrument",
@@ -118,10 +122,10 @@ def adjust_ticks(
         "tick_time",
         shifted.alias("shifted_ny"),
     ]
-    out = ticks.select(*cols, *(["source"] if keep_source else []))
+    out = ticks.select(*cols, *keep)
     out = out.withColumn("trading_date", F.to_date(F.col("shifted_ny")))
     order = ["instrument", "mid", "bid", "ask", "tick_time", "shifted_ny", "trading_date"]
-    return out.select(*order, *(["source"] if keep_source else []))
+    return out.select(*order, *keep)
 
 
 def one_row_per_tick(ticks: DataFrame) -> DataFrame:

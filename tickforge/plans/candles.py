@@ -116,7 +116,7 @@ def build_timeframes(spark: SparkSession, m1: DataFrame, root: str) -> DataFrame
 
 def read_timeframe(spark: SparkSession, root: str, timeframe: str) -> DataFrame:
     """One timeframe table written by ``build_timeframes``."""
-    df = spark.read.parquet(f"{table_location(root, 'ohlc')}/timeframe={timeframe}")
+    df = spark.read.parquet(f"{table_location(root, 'ohlc')}/timeframe={timeframe}").drop("month")
     if timeframe == "D1":
         df = df.withColumn("candle_open", F.col("candle_open").cast("timestamp_ntz"))
     return df

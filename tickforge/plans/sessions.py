@@ -66,9 +66,13 @@ def build_session_tables(spark: SparkSession, m1: DataFrame, root: str) -> dict[
     """Write session candles, stats and patterns under ``root/gold`` from
     standard M1 candles, then check them; returns the written tables and the
     check report (also written)."""
-    candles = materialize(
-        spark, sessions.session_candles(sessions.assign_sessions(m1)), table_location(root, "session_candles")
-    )
+    built = sessions.session_candles(sessions.assign_sessions(m1))
+    return build_session_marts(spark, materialize(spark, built, table_location(root, "session_candles")), root)
+
+
+def build_session_marts(spark: SparkSession, candles: DataFrame, root: str) -> dict[str, DataFrame]:
+    """The part of ``build_session_tables`` that follows the written session candles. Ranks
+    and averages look over all history, so these small tables are always made anew."""
     stats = materialize(spark, sessions.session_stats(candles), table_location(root, "session_stats"))
     patterns = materialize(spark, sessions.session_patterns(stats), table_location(root, "session_patterns"))
     report = materialize(spark, session_checks(candles, stats, patterns), f"{root}/quality/session_checks")

@@ -43,6 +43,17 @@ def materialize(
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def renew(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str], whole: bool) -> DataFrame:
+    """Write ``df`` in place of the partitions it has rows for (of everything, if ``whole``); returns the written table.
+
+    Other partitions keep their files. ``df`` must not read from ``path``.
+    """
+    mode = "static" if whole else "dynamic"
+    # Sorting by partition keeps each to a few files, and splits a large one over tasks.
+    write_table(df.repartitionByRange(*partition_by, *df.columns[:2]), path, partition_by, options={"partitionOverwriteMode": mode})
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # Layer of every derived table: staged ticks in bronze, other staging and
 # intermediate tables in silver, session marts in gold.
 LAYERS = {

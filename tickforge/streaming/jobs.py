@@ -16,7 +16,7 @@ from tickforge.sources.feed import decode_feed
 from tickforge.sources.lake import read_parquet, table_path
 from tickforge.streaming import candles as live
 from tickforge.streaming import ingest
-from tickforge.streaming.refresh import refresh_derived_tables
+from tickforge.streaming.refresh import refresh_derived_tables, refresh_tick_tables
 from tickforge.streaming.store import read_candle_store, run_candle_store
 
 
@@ -81,22 +81,19 @@ def write_m1_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_derived_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the M1 store, rebuild and check every derived table, and return the
-    session patterns it wrote."""
+    """Watch the M1 store and the compacted ticks, bring every derived table up to date and check it; return the
+    session patterns."""
     prepare_session(spark)
     root = run_dir(spark, "derived")
-    refresh_derived_tables(
-        spark,
-        table_path(data_dir, "m1_candles"),
-        root,
-        f"{root}/_checkpoint",
-        bronze_path=table_path(data_dir, "bronze_ticks"),
-    ).awaitTermination()
+    queries = [
+        refresh_derived_tables(spark, table_path(data_dir, "m1_candles"), root, f"{root}/_checkpoints/candles"),
+        refresh_tick_tables(spark, table_path(data_dir, "bronze_ticks"), root, f"{root}/_checkpoints/ticks"),
+    ]
+    for query in queries:
+        query.awaitTermination()
     return spark.read.parquet(f"{root}/gold/session_patterns")
 
 
-
-
 def live_candle_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feed through the live candle store; return what it serves."""
     prepare_session(spark)
