@@ -13,7 +13,7 @@ from tickforge.schemas import BRONZE_COLUMNS, COMPACTION_REQUEST, LANDED
 from tickforge.sources.feed import decode_feed
 from tickforge.sources.lake import read_raw_ticks
 from tickforge.streaming import ingest
-from tickforge.streaming.arrival import arrival_candles_stream
+from tickforge.streaming.arrival import read_arrival_candles, track_arrival_candles
 from tickforge.streaming.candles import live_m1_candles
 from tickforge.streaming.serving import KEPT, read_current_candles, read_recent_candles, track_current_candles, track_recent_candles
 
@@ -45,9 +45,8 @@ def test_arrival_candles_count_both_brokers_ticks(spark, scratch):
     second = [landed_row(2, iso("10:00:02"), 99, 101, broker="other"), landed_row(4, iso("10:00:04"), 101, 103), landed_row(5, iso("10:01:00"), 1, 2)]
     _write_in_order(spark, f"{scratch}/ticks", [first, second])
     stream = ingest.stream_source(spark, f"{scratch}/ticks", LANDED, max_files_per_trigger=1)
-    query = arrival_candles_stream(stream).writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
-    query.trigger(availableNow=True).start().awaitTermination()
-    (candle,) = spark.read.parquet(f"{scratch}/out").collect()
+    track_arrival_candles(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    (candle,) = read_arrival_candles(spark, f"{scratch}/out").collect()
     assert (candle.tick_count, candle.bid_low) == (3, 99.0)
 
 

@@ -13,7 +13,7 @@ from tickforge.schemas import CANDLE_COLUMNS, FEED, LANDED, M1_RAW
 from tickforge.sources.feed import decode_feed
 from tickforge.streaming import candles as live
 from tickforge.streaming import ingest
-from tickforge.streaming.arrival import arrival_candles_stream
+from tickforge.streaming.arrival import read_arrival_candles, track_arrival_candles
 from tickforge.streaming.refresh import refresh_derived_tables
 
 
@@ -85,16 +85,8 @@ def test_arrival_stream_matches_batch_over_several_batches(spark, scratch):
     rows += [landed_row(100 + seq, iso(t), str(100 + seq), str(102 + seq), instrument="GBP_USD") for seq, t in order[:3]]
     _tick_files(spark, src, [rows[:2], rows[2:5], rows[5:] + [rows[3]]])
     stream = ingest.stream_source(spark, src, LANDED, max_files_per_trigger=1)
-    query = (
-        arrival_candles_stream(stream)
-        .writeStream.format("parquet")
-        .option("path", f"{scratch}/out")
-        .option("checkpointLocation", ck)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    got = spark.read.parquet(f"{scratch}/out").select(*CANDLE_COLUMNS)
+    track_arrival_candles(stream, f"{scratch}/out", ck, by_file=False).awaitTermination()
+    got = read_arrival_candles(spark, f"{scratch}/out")
     expected = candles.arrival_candles(clean_ticks(landed(spark, rows)))
     assert sorted(got.collect()) == sorted(expected.collect())
 
@@ -169,3 +161,36 @@ def test_recent_cache_across_batches(spark, scratch):
     expected = recent_candles(m1(spark, first + second))
     assert sorted(got.collect()) == sorted(expected.collect())
     assert sorted((r.instrument, r.mid_open) for r in got.collect()) == [("EUR_USD", 2.0), ("GBP_USD", 3.0)]
+
+
+def test_files_per_batch_and_restarts_change_no_arrival_candle(spark, scratch):
+    import random
+
+    draw = random.Random(6)
+    files = []
+    for n in range(8):
+        # Some ticks come late, in a lower place than ticks of earlier files, and some come again.
+        seqs = draw.sample(range(n * 10, n * 10 + 30), 12)
+        times = {seq: iso(f"10:{(seq + seq % 7 // 6 * 3) % 60 // 12:02d}:{seq % 60:02d}") for seq in seqs}
+        files.append([landed_row(seq, times[seq], 100 + seq, 102 + seq, instrument=["EUR_USD", "XAU_USD"][seq % 2], file_name=f"f{n}.parquet") for seq in seqs])
+    first, folded = set(), {}
+    for rows in files:
+        for row in sorted(rows):
+            if row[0] not in first:
+                first.add(row[0])
+                minute, bid = row[2][:16], float(row[3][0]["price"])
+                runs = folded.setdefault(row[9], [])
+                if runs and runs[-1][0] == minute:
+                    runs[-1][2:] = [bid, runs[-1][3] + 1]
+                else:
+                    runs.append([minute, bid, bid, 1])
+    expected = sorted((k, *run) for k, runs in folded.items() for run in runs[:-1])
+
+    for name, per_batch in (("one", 1), ("three", 3), ("all", 100)):
+        for part in (files[:5], files[5:]):
+            # The second part arrives after the stream has stopped; it goes on from its checkpoint.
+            _tick_files(spark, f"{scratch}/{name}", part)
+            stream = ingest.stream_source(spark, f"{scratch}/{name}", LANDED, max_files_per_trigger=per_batch)
+            track_arrival_candles(stream, f"{scratch}/{name}-out", f"{scratch}/{name}-ck").awaitTermination()
+        found = read_arrival_candles(spark, f"{scratch}/{name}-out").collect()
+        assert sorted((r.instrument, f"{r.bucket:%Y-%m-%dT%H:%M}", r.bid_open, r.bid_close, r.tick_count) for r in found) == expected, name

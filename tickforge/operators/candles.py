@@ -217,11 +217,20 @@ def all_timeframes(
 def arrival_candles(ticks: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     """Candles that follow arrival order, as a live builder folding ticks one by one.
 
-    Per instrument, ticks are taken in ``seq`` order and split into runs of
-    consecutive ticks in the same minute; any change of minute, even backwards
-    for a late tick, closes the open candle. Each run but the instrument's last
-    (still open) gives one candle, so a late tick can repeat a key. Rows
-    sharing a ``seq`` are one tick.
+    Ticks are taken in ``seq`` order; rows sharing a ``seq`` are one tick. Each run of
+    ``arrival_runs`` but the instrument's last (still open) gives one candle, so a
+    late tick can repeat a key.
+    """
+    runs = arrival_runs(one_row_per_tick(ticks), block_size=block_size)
+    return runs.filter(F.col("run") < F.col("runs")).select(*CANDLE_COLUMNS)
+
+
+def arrival_runs(ticks: DataFrame, by_file: bool = False, block_size: int = 1 << 20) -> DataFrame:
+    """Candles of all runs of ticks that arrive one after the other in the same minute.
+
+    Per instrument, ticks are taken in ``seq`` order (with ``by_file``, by ``file_name`` first).
+    Any change of minute, even backwards for a late tick, begins a new run. Each row has the
+    number of its ``run``, from 1, and how many ``runs`` its instrument has. Every tick must come once.
 
     No task ever holds an instrument's history. Ticks are cut into blocks of
     ``block_size`` consecutive offsets and runs are found inside each block
@@ -230,14 +239,15 @@ def arrival_candles(ticks: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     per-block summary (first and last minute, segment count) stitches segments
     that continue across a block boundary into one run.
     """
-    one = one_row_per_tick(ticks).select(
+    place = [F.floor(F.col("seq") / F.lit(block_size)).alias("offset")]
+    one = ticks.select(
         "instrument",
         "seq",
         "bid",
         "ask",
         "mid",
         F.date_trunc("minute", F.col("tick_time")).alias("bucket"),
-        F.floor(F.col("seq") / F.lit(block_size)).alias("_block"),
+        F.struct(*([F.col("file_name")] if by_file else []), *place).alias("_block"),
     )
     in_block = Window.partitionBy("instrument", "_block").orderBy("seq")
     starts = F.when(F.lag("bucket").over(in_block) == F.col("bucket"), 0).otherwise(1)
@@ -279,10 +289,9 @@ def arrival_candles(ticks: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     )
     numbered = (
         segments.join(blocks, ["instrument", "_block"])
-        .withColumn("_run", F.col("_runs_before") + F.col("_local") - F.col("_continues"))
-        .filter(F.col("_run") < F.col("_runs_total"))
+        .withColumn("run", F.col("_runs_before") + F.col("_local") - F.col("_continues"))
     )
-    first, last = F.col("_first"), F.col("_last")
+    first, last = F.struct("_block", "_first"), F.struct("_block", "_last")
     merged = [F.min("bucket").alias("bucket")]
     for side in ("bid", "ask", "mid"):
         merged += [
@@ -292,4 +301,5 @@ def arrival_candles(ticks: DataFrame, block_size: int = 1 << 20) -> DataFrame:
             F.max_by(f"{side}_close", last).alias(f"{side}_close"),
         ]
     merged.append(F.sum("tick_count").alias("tick_count"))
-    return numbered.groupBy("instrument", "_run").agg(*merged).select(*CANDLE_COLUMNS)
+    merged.append(F.first("_runs_total").alias("runs"))
+    return numbered.groupBy("instrument", "run").agg(*merged).select(*CANDLE_COLUMNS, "run", "runs")

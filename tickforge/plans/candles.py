@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickforge.config import prepare_session, run_dir
 from tickforge.operators import candles, compaction
-from tickforge.operators.quality import duplicate_keys
 from tickforge.operators.ticks import clean_ticks
 from tickforge.sources.feed import decode_feed
 from tickforge.sources.lake import (
@@ -126,21 +125,3 @@ def all_timeframes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every longer timeframe from M1 in one job, tagged with its timeframe."""
     m1 = m1_standard(spark, data_dir)
     return build_timeframes(spark, m1, run_dir(spark, "timeframes"))
-
-
-def arrival_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrival-order candles of the landed ticks, as the live builder would have
-    emitted them (each instrument's last, still open candle left out).
-
-    The candles are written, and their repeated (instrument, minute) keys,
-    which late ticks cause, are written next to them as a check report.
-    """
-    prepare_session(spark)
-    root = run_dir(spark, "arrival-candles")
-    ticks = clean_ticks(read_landed(spark, table_path(data_dir, "landed_ticks")))
-    built = materialize(spark, candles.arrival_candles(ticks), f"{root}/candles")
-    write_table(
-        duplicate_keys(built.withColumnRenamed("bucket", "candle_open"), ["instrument", "candle_open"]),
-        f"{root}/quality/repeated_keys",
-    )
-    return built

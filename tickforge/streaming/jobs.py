@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from tickforge.config import prepare_session, run_dir
+from tickforge.operators.quality import duplicate_keys
 from tickforge.schemas import CANDLE_COLUMNS, LANDED, M1_RAW, RAW_COLUMNS
 from tickforge.sources.feed import decode_feed
 from tickforge.sources.lake import read_parquet, table_path
+from tickforge.sources.sinks import write_table
 from tickforge.streaming import candles as live
 from tickforge.streaming import ingest
+from tickforge.streaming.arrival import read_arrival_candles, track_arrival_candles
 from tickforge.streaming.refresh import refresh_derived_tables, refresh_tick_tables
 from tickforge.streaming.store import read_candle_store, run_candle_store
 
@@ -94,6 +97,28 @@ def refresh_derived_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/gold/session_patterns")
 
 
+def _arrival_candles(spark: SparkSession, data_dir: str, by_file: bool) -> DataFrame:
+    """Stream the landed ticks through the arrival-order rule; keys that repeat, as late ticks make
+    them, are written beside the candles as a check report."""
+    prepare_session(spark)
+    root = run_dir(spark, "arrival-candles")
+    raw = ingest.stream_source(spark, table_path(data_dir, "landed_ticks"), LANDED)
+    track_arrival_candles(raw, root, f"{root}/checkpoint", by_file=by_file).awaitTermination()
+    candles = read_arrival_candles(spark, root)
+    write_table(duplicate_keys(candles, ["instrument", "bucket"]), f"{root}/quality/repeated_keys")
+    return candles
+
+
+def arrival_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles as a live builder emits them that sees ticks in order of their offset; the open ones are left out."""
+    return _arrival_candles(spark, data_dir, by_file=False)
+
+
+def arrival_candles_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for a builder that sees one landed file after the other."""
+    return _arrival_candles(spark, data_dir, by_file=True)
+
+
 def live_candle_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feed through the live candle store; return what it serves."""
     prepare_session(spark)
