@@ -20,7 +20,7 @@ from tickforge.config import SESSION_ORDER, SESSIONS, job_description, prepare_s
 from tickforge.operators import candles, quality, sessions, ticks
 from tickforge.schemas import KEYS
 from tickforge.sources.lake import read_m1_raw, read_raw_ticks, table_path
-from tickforge.sources.sinks import materialize
+from tickforge.sources.sinks import exists, mark, materialize, subfolders
 
 log = logging.getLogger(__name__)
 
@@ -78,20 +78,10 @@ def derived_tables() -> list[Table]:
     ]
 
 
-def _files(spark: SparkSession, path: str):
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
-
-
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The newest version of a table that passed its checks; None before the first."""
-    files, where = _files(spark, f"{root}/{name}")
-    if not files.exists(where):
-        return None
-    for version in sorted((f.getPath().getName() for f in files.listStatus(where)), reverse=True):
-        if files.exists(_files(spark, f"{root}/{name}/{version}/{_MARK}")[1]):
-            return spark.read.parquet(f"{root}/{name}/{version}")
-    return None
+    valid = [version for version in subfolders(spark, f"{root}/{name}") if exists(spark, f"{version}/{_MARK}")]
+    return spark.read.parquet(valid[-1]) if valid else None
 
 
 def _build(spark: SparkSession, table: Table, source: DataFrame, path: str, report: str) -> tuple[str, int | None, DataFrame | None]:
@@ -112,8 +102,7 @@ def _build(spark: SparkSession, table: Table, source: DataFrame, path: str, repo
         log.warning("check %s on %s: %d failing rows", row.check_name, table.name, row.failures)
     if failing:
         return FAILED, rows, None
-    files, mark = _files(spark, f"{path}/{_MARK}")
-    files.create(mark).close()
+    mark(spark, f"{path}/{_MARK}")
     return PASSED, rows, written
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.config import prepare_session, run_dir
 from tickforge.operators import compaction
-from tickforge.schemas import BRONZE, BRONZE_COLUMNS, PARTITION_COLUMNS
+from tickforge.operators.nightly import compact_due_files
+from tickforge.schemas import BRONZE, BRONZE_COLUMNS
 from tickforge.sources import lake
 from tickforge.sources.lake import table_path
-from tickforge.sources.sinks import write_table
 
 
 def dedup_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,17 @@ def cluster_by_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.cluster_by_time(written)
 
 
+def _bronze_area(spark: SparkSession, data_dir: str) -> str:
+    """A fresh copy of the compacted ticks, which a compaction then rewrites in place."""
+    path = f"{run_dir(spark, 'bronze-area')}/bronze"
+    compaction.write_clustered(lake.read_raw_ticks(spark, table_path(data_dir, "bronze_ticks")), path)
+    return path
+
+
 def run_compaction(spark: SparkSession, data_dir: str) -> compaction.CompactionResult:
     """Run all compaction requests on a fresh copy of the bronze area, which they rewrite in place."""
     prepare_session(spark)
-    bronze_path = f"{run_dir(spark, 'bronze-area')}/bronze"
-    bronze = lake.read_raw_ticks(spark, table_path(data_dir, "bronze_ticks"))
-    write_table(bronze.repartition(*PARTITION_COLUMNS), bronze_path, PARTITION_COLUMNS)
+    bronze_path = _bronze_area(spark, data_dir)
     landed = lake.read_landed(spark, table_path(data_dir, "landed_ticks"))
     requests = lake.read_compaction_requests(spark, table_path(data_dir, "compaction_requests"))
     return compaction.compact_ticks(spark, bronze_path, landed, requests)
@@ -55,3 +60,11 @@ def compact_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def compaction_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report row per compaction request."""
     return run_compaction(spark, data_dir).report
+
+
+def scheduled_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each nightly run merges when runs find the landed files that are due by themselves."""
+    prepare_session(spark)
+    bronze_path = _bronze_area(spark, data_dir)
+    landed = lake.read_landed(spark, table_path(data_dir, "landed_ticks"))
+    return compact_due_files(spark, landed, bronze_path, f"{run_dir(spark, 'nightly')}/record")

@@ -14,6 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tickforge.config import PARQUET_CODEC
 
 
+def _at(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it names it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, where = _at(spark, path)
+    return files.exists(where)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, as the sign that something is done."""
+    files, where = _at(spark, path)
+    files.create(where, True).close()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what lies in a folder, by name; none if there is no such folder."""
+    files, where = _at(spark, path)
+    return sorted(f"{path}/{f.getPath().getName()}" for f in files.listStatus(where)) if files.exists(where) else []
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickforge.operators.candles import arrival_runs
 from tickforge.operators.ticks import clean_ticks
 from tickforge.schemas import CANDLE_COLUMNS, PRICE_SIDES, SIDE_PRICES
-from tickforge.sources.sinks import write_table
+from tickforge.sources.sinks import exists, write_table
 from tickforge.streaming.ingest import trigger
 
 CANDLE_SCHEMA = T.StructType(
@@ -33,17 +33,12 @@ _CANDLES = T.StructType([*CANDLE_SCHEMA, T.StructField("open", T.BooleanType()),
 _SEEN = "instrument string, seq long, stretch long, batch long"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
-
-
 def _first_arrivals(spark: SparkSession, ticks: DataFrame, record: str, batch_id: int) -> DataFrame:
     """Each tick of the batch that no earlier batch had, at the first file that brings it; they are added to the record."""
     row = F.min_by(F.struct("tick_time", "bid", "ask", "mid"), "file_name").alias("tick")
     once = ticks.groupBy("instrument", "seq").agg(F.min("file_name").alias("file_name"), row).select("instrument", "seq", "file_name", "tick.*")
     once = once.withColumn("stretch", F.floor(F.col("seq") / RECORD_OFFSETS)).persist(StorageLevel.MEMORY_AND_DISK)
-    if _exists(spark, record):
+    if exists(spark, record):
         # Offsets of a batch lie close together, so this is a short list.
         near = [r.stretch for r in once.select("stretch").distinct().collect()]
         seen = spark.read.schema(_SEEN).parquet(record).where(F.col("stretch").isin(near) & (F.col("batch") < batch_id))
@@ -88,7 +83,7 @@ def track_arrival_candles(
         ticks = clean_ticks(batch, keep=("seq", "file_name"))
         new = _first_arrivals(spark, ticks, f"{root}/seen", batch_id)
         candles, runs = f"{root}/candles", arrival_runs(new, by_file)
-        if _exists(spark, candles):
+        if exists(spark, candles):
             stored = spark.read.schema(_CANDLES).parquet(candles)
             # Open candles are carried from batch to batch; only the newest hold.
             opened = stored.where(F.col("open") & (F.col("batch") == batch_id - 1)).select(*CANDLE_COLUMNS)
@@ -104,6 +99,6 @@ def track_arrival_candles(
 
 def read_arrival_candles(spark: SparkSession, root: str) -> DataFrame:
     """All candles closed so far; an empty table before the first."""
-    if not _exists(spark, f"{root}/candles"):
+    if not exists(spark, f"{root}/candles"):
         return spark.createDataFrame([], CANDLE_SCHEMA)
     return spark.read.schema(_CANDLES).parquet(f"{root}/candles").where("NOT open").select(*CANDLE_COLUMNS)

@@ -26,7 +26,7 @@ from tickforge.plans.quality import candle_checks, derived_tick_checks, m1_check
 from tickforge.plans.sessions import build_session_marts
 from tickforge.schemas import BRONZE, M1_RAW
 from tickforge.sources.lake import read_m1_raw, read_raw_ticks
-from tickforge.sources.sinks import materialize, renew, table_location
+from tickforge.sources.sinks import exists, materialize, renew, table_location
 from tickforge.streaming.ingest import stream_source, trigger
 
 log = logging.getLogger(__name__)
@@ -48,12 +48,6 @@ def _report(spark: SparkSession, checks: DataFrame, root: str, name: str, stop:
     return report
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written there to the end."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
-
-
 def build_tick_tables(
     spark: SparkSession, bronze_path: str, root: str, stop_on_failure: bool = False, days: list | None = None
 ) -> dict[str, DataFrame]:
@@ -183,7 +177,7 @@ def refresh_derived_tables(
         if batch.isEmpty():
             return
         # The last report is written once all tables exist.
-        new = batch if _complete(spark, f"{root}/quality/candle_checks") else None
+        new = batch if exists(spark, f"{root}/quality/candle_checks/_SUCCESS") else None
         with job_description(spark, f"refresh {batch_id}: candle tables"):
             build_candle_tables(spark, m1_path, root, stop_on_failure, new)
 
@@ -205,7 +199,7 @@ def refresh_tick_tables(
         days = [row.ingest_date for row in batch.distinct().collect()]
         if days:
             with job_description(spark, f"refresh {batch_id}: tick tables"):
-                whole = not _complete(spark, f"{root}/quality/derived_tick_checks")
+                whole = not exists(spark, f"{root}/quality/derived_tick_checks/_SUCCESS")
                 build_tick_tables(spark, bronze_path, root, stop_on_failure, None if whole else days)
 
     writer = stream_source(spark, bronze_path, BRONZE).select("ingest_date").writeStream.foreachBatch(rebuild)

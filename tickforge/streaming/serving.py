@@ -19,7 +19,7 @@ from tickforge.functions.quotes import arrival_key
 from tickforge.operators.serving import latest_per_key
 from tickforge.operators.ticks import clean_ticks, one_row_per_tick
 from tickforge.schemas import CANDLE_COLUMNS, PRICE_SIDES
-from tickforge.sources.sinks import write_table
+from tickforge.sources.sinks import exists, subfolders, write_table
 from tickforge.streaming.arrival import CANDLE_SCHEMA
 from tickforge.streaming.ingest import trigger
 
@@ -34,17 +34,11 @@ def _snapshot_path(root: str, batch_id: int) -> str:
 
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest complete snapshot under ``root`` (of a batch before ``before`` if given)."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(root)
-    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(where):
-        return None
-    names = sorted((f.getPath().getName() for f in files.listStatus(where) if f.getPath().getName().startswith(SNAPSHOT)), reverse=True)
-    for name in names:
-        # A batch that failed half-way leaves no mark of success.
-        complete = files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS"))
-        if complete and (before is None or name < _snapshot_path("", before).lstrip("/")):
-            return spark.read.parquet(f"{root}/{name}")
-    return None
+    # A batch that failed half-way leaves no mark of success.
+    paths = [p for p in subfolders(spark, root) if exists(spark, f"{p}/_SUCCESS")]
+    if before is not None:
+        paths = [p for p in paths if p < _snapshot_path(root, before)]
+    return spark.read.parquet(paths[-1]) if paths else None
 
 
 class SnapshotWriter:
