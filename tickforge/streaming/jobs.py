@@ -19,6 +19,7 @@ from tickforge.sources.sinks import write_table
 from tickforge.streaming import candles as live
 from tickforge.streaming import ingest
 from tickforge.streaming.arrival import read_arrival_candles, track_arrival_candles
+from tickforge.streaming.bootstrap import bootstrap_lake
 from tickforge.streaming.refresh import refresh_derived_tables, refresh_tick_tables
 from tickforge.streaming.store import read_candle_store, run_candle_store
 
@@ -125,3 +126,9 @@ def live_candle_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "candle-store")
     run_candle_store(ingest.feed_stream(spark, table_path(data_dir, "quote_feed")), root)
     return read_candle_store(spark, root)
+
+
+def bootstrap_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session patterns of a new lake that is built from the recorded feed alone."""
+    prepare_session(spark)
+    return bootstrap_lake(spark, table_path(data_dir, "quote_feed"), run_dir(spark, "new-lake"))
