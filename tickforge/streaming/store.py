@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickforge.config import RECENT_TTL_HOURS
+from tickforge.config import RECENT_TTL_HOURS, settings
 from tickforge.schemas import CANDLE_COLUMNS
 from tickforge.sources.feed import decode_feed
 from tickforge.streaming.arrival import CANDLE_SCHEMA
@@ -81,13 +81,8 @@ def serve_completed(
 
     writer = expiring(candles, ttl_seconds).writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     # Waiting timers ask for one more batch for ever, so a run that shall end takes only batches with data.
-    idle = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(idle)
-    spark.conf.set(idle, str(interval is not None).lower())
-    try:
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(interval is not None).lower()}):
         return trigger(writer, interval).start()
-    finally:
-        spark.conf.set(idle, before)
 
 
 def run_candle_store(
