@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tickforge.llm import chat, dedup, fingerprints, language, mixing, near, pieces, scoring, toxicity, urls
 from tickforge.llm import text as texts
@@ -90,7 +91,17 @@ def test_mix_keeps_every_source_within_one_block(spark):
         served = (order.source == source).cumsum().to_numpy()[:total * 3]
         assert np.abs(served - np.arange(1, len(served) + 1) * n / total).max() < 1
     assert mixing.mix_sources(docs.limit(0)).count() == 0
-    assert mixing.in_mixed_order(docs.withColumn("turn", docs.doc_id)).columns == ["doc_id", "source", "turn"]
+    own = docs.withColumn("turn", docs.doc_id).withColumn("_source", F.lit("x")).withColumn("_n", F.lit(1))
+    ordered = mixing.in_mixed_order(own)
+    assert ordered.columns == own.columns and all(r.turn == r.doc_id and r._source == "x" for r in ordered.collect())
+
+
+def test_more_sources_than_turns_in_a_period(spark):
+    docs = spark.range(900).selectExpr("id AS doc_id", "concat('s', id % 300) AS source")
+    mixed = mixing.mix_sources(docs, block_rows=1).toPandas()
+    assert sorted(mixed.turn) == list(range(900))
+    first = mixed.sort_values("turn").head(300)
+    assert first.source.nunique() == 300
 
 
 def vocabulary():
@@ -328,3 +339,28 @@ def test_captures_are_judged_by_their_day(spark):
     rows = spark.createDataFrame(captures, "id long, url string, fetched_at string").withColumn("fetched_at", urls.F.to_timestamp("fetched_at"))
     found = Counter((r.id, tuple(r.lists), r.blocked) for r in urls.judge_captures(rows, events).collect())
     assert found == Counter({(1, ("ads",), True): 2, (2, ("ads", "spam"), True): 1, (3, (), False): 1, (4, (), False): 1, (5, (), False): 1})
+
+
+def test_one_of_each_near_group_stays_whatever_its_identifier(spark):
+    words = [f"w{i}" for i in range(100)]
+    near_copy = " ".join(words[:98] + ["x", "y"])
+    rows = [(3, " ".join(words), "a"), (5, near_copy, "b"), (5, "a clean text of its own that only shares its number", "c"), (None, near_copy + " z", "d"), (None, None, "e"), (7, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string").withColumn("_digest", F.lit(1)).withColumn("row", F.lit(2))
+    kept = near.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r._id for r in kept.collect()) == ["a", "c", "e", "f"]
+    exact = dedup.drop_copies(docs.unionByName(docs))
+    assert exact.columns == docs.columns
+    # A null text is an empty one.
+    assert sorted(r._id for r in exact.collect()) == ["a", "b", "c", "d", "f"]
+
+
+def test_long_texts_that_fool_weak_hashes_stay_apart(spark):
+    # Of letters in this order, polynomial hashes modulo a power of two are equal to those of the swapped letters.
+    bits = [bin(i).count("1") & 1 for i in range(2048)]
+    one, other = ("".join("ab"[b ^ swap] for b in bits) for swap in (0, 1))
+    docs = table(spark, [(1, one), (2, other)])
+    assert {r.component_id for r in near.near_duplicates(docs).collect()} == {1, 2}
+    assert fingerprints.Prefixes([one, other]).common(np.array([0]), np.array([1])).tolist() == [0]
+    decoded = pieces.decode_pieces(pieces.encode_pieces(docs).drop("text")).collect()
+    assert {r.doc_id: r.decoded for r in decoded} == {1: one, 2: other}

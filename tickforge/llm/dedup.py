@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.config import run_dir
+from tickforge.config import run_dir, settings
+from tickforge.llm import text as texts
 
 # Keep state on disk, and let its many small files take only the space they use.
 _STATE = {
@@ -53,15 +54,9 @@ def register_texts(spark: SparkSession, path: str, schema: T.StructType, registr
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{registry}/batch={number}")
 
-    before = {name: spark.conf.get(name, None) for name in _STATE}
-    for name, value in _STATE.items():
-        spark.conf.set(name, value)
-    try:
+    with settings(spark, _STATE):
         query = seen.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def registered_texts(spark: SparkSession, registry: str) -> DataFrame:
@@ -100,10 +95,13 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows that stay, one for each text, with all their columns."""
-    stay = find_copies(docs, key, text).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")).distinct()
-    rows = docs.withColumn("_digest", F.sha2(normal_text(text), 256))
-    same = F.col(key).eqNullSafe(F.col("_id")) & (rows["_digest"] == stay["_digest"])
-    return rows.join(stay.hint("shuffle_hash"), same).drop(stay["_digest"]).drop("_id").dropDuplicates(["_digest"]).drop("_digest")
+    rows = texts.numbered(docs)
+    key, text = (f"c{docs.columns.index(name)}" for name in (key, text))
+    stay = find_copies(rows, key, text).where("kept").select("doc_id", "text_sha256").distinct()
+    rows = rows.withColumn("digest", F.sha2(normal_text(text), 256))
+    same = F.col(key).eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
+    found = rows.join(stay.hint("shuffle_hash"), same).dropDuplicates(["digest"])
+    return found.select(*texts.named(found, docs.columns))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

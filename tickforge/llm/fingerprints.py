@@ -1,7 +1,7 @@
 """Document fingerprints from prefix polynomial hashes.
 
 The prefix array of a text holds the hash of each of its beginnings, modulo
-2**64. The hash of any span follows from two entries, so spans of any length
+a prime. The hash of any span follows from two entries, so spans of any length
 compare in constant time, and a binary search finds how far two texts agree.
 A fingerprint keeps the smallest span hash of each of 64 classes; texts that
 share spans share slots.
@@ -32,13 +32,11 @@ class Prefixes:
         codes = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
         self.offsets = np.zeros(len(strings) + 1, np.int64)
         np.cumsum([len(s) for s in strings], out=self.offsets[1:])
-        powers, self.inverse = texts.power_tables(len(codes) + 1)
-        self.sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers[: len(codes)], out=self.sums[1:])
+        self.sums = texts.prefix_hashes(codes)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of spans, equal for equal spans wherever they stand."""
-        return (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
+        return texts.between(self.sums, starts, ends)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the longest common beginning of strings a[i] and b[i]."""

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickforge.llm import text as texts
+
 BLOCK_ROWS = 32
 PERIOD_TURNS = 256
 _BUCKET_ROWS = 10_000
@@ -89,18 +91,21 @@ def mix_sources(
 
     Without ``weights``, a source's target is the square root of its row count,
     which lifts small sources; a source that ``weights`` lacks has weight 0. A null source is a source of its own. Within
-    a source, rows come in an order drawn from ``key``; repeated and null keys are kept. There may be ``period`` sources at most.
+    a source, rows come in an order drawn from ``key``; repeated and null keys are kept. A period has at least ``period``
+    turns, and two for each source. Existing columns ``turn`` and ``place`` are replaced.
     """
-    rows = docs.drop("turn", "place").withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit("\0null")))
+    docs = docs.drop("turn", "place")
+    rows = texts.numbered(docs)
+    key, source = (f"c{docs.columns.index(name)}" for name in (key, source))
+    rows = rows.withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit("\0null")))
     sizes = rows.groupBy(F.col("_source").alias("source")).agg(F.count("*").alias("rows"))
     if weights is None:
         sizes = sizes.withColumn("weight", F.sqrt("rows"))
     else:
         given = F.create_map(*[F.lit(x) for kv in weights.items() for x in kv]) if weights else F.create_map().cast("map<string,double>")
         sizes = sizes.withColumn("weight", given[F.col("source")].cast("double"))
-    # Sources are few (at most one per turn of a period), so their tables are small enough to send to every task.
-    if sizes.count() > period:
-        raise ValueError("more sources than turns in a period")
+    # Sources are few next to rows; their tables have a row for each turn of a few periods, so every task can have them.
+    period = max(period, 2 * sizes.count())
     limited = F.broadcast(sizes.select(F.col("source").alias("_source"), F.greatest(F.lit(1), F.ceil(F.col("rows") / _BUCKET_ROWS)).alias("_buckets")))
 
     # Number each source's rows without bringing a source into one task: count in
@@ -123,7 +128,7 @@ def mix_sources(
         .where("_period >= _from_period AND _period < _to_period")
     )
     return placed.select(
-        *docs.drop("turn", "place").columns,
+        *texts.named(placed, docs.columns),
         F.expr("_before + (_period - _from_period) * _turns + _turn").alias("turn"),
         F.expr(f"cast(_nth % {block_rows} AS int)").alias("place"),
     )
@@ -131,7 +136,9 @@ def mix_sources(
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
     """All rows, sorted by their place in the mix, with the columns they came with."""
-    return mix_sources(docs).orderBy("turn", "place").select(*docs.columns)
+    columns = docs.columns
+    mixed = mix_sources(texts.numbered(docs), f"c{columns.index('doc_id')}", f"c{columns.index('source')}")
+    return mixed.orderBy("turn", "place").select(*texts.named(mixed, columns))
 
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.config import run_dir, shared_dir
+from tickforge.config import run_dir, settings, shared_dir
 from tickforge.llm import counts
 from tickforge.llm import text as texts
 
@@ -31,6 +31,9 @@ WORDS = 5
 _SHARE = (80, 100)
 _ROUNDS = 3
 _CHUNK = 400
+_BLOCK_BYTES = 3 << 20
+# Groups are joined by many small joins. The driver holds whatever they broadcast, so only very small tables are.
+_SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m"}
 _SKETCH = [f"sketch{i}" for i in range(4)]
 
 
@@ -161,10 +164,15 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return probes.groupBy("probe_a", "probe_chunk").cogroup(members.groupBy("a", "chunk")).applyInArrow(_compare, "a long, b long")
 
 
-def join_groups(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels ``cls, comp`` after joining the groups of linked sets; a group has its smallest label."""
+def join_groups(labels: DataFrame, links: DataFrame, between: DataFrame | None = None, fully: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Labels ``cls, comp`` after joining the groups of linked sets, and the pairs ``x, y`` of labels that still have links between them.
+
+    ``links`` has pairs ``a, b`` of sets, ``between`` what an earlier call left open. Joined fully, there are none of these, and a group has its smallest label. Otherwise each group only
+    joins its smallest neighbour, which is most of the work where many sets were compared with one.
+    """
     a, b = (labels.select(F.col("cls").alias(c), F.col("comp").alias(f"c{c}")) for c in "ab")
-    edges = links.join(a, "a").join(b, "b").where("ca != cb").select(F.col("ca").alias("x"), F.col("cb").alias("y")).distinct().checkpoint()
+    edges = links.join(a, "a").join(b, "b").where("ca != cb").select(F.col("ca").alias("x"), F.col("cb").alias("y"))
+    edges = (edges if between is None else edges.unionByName(between)).distinct().checkpoint()
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("y").alias("x"), F.col("x").alias("y")))
         to = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("to")).checkpoint()
@@ -174,7 +182,9 @@ def join_groups(labels: DataFrame, links: DataFrame) -> DataFrame:
             .join(to.withColumnRenamed("x", "y").withColumnRenamed("to", "ny"), "y")
             .where("nx != ny").select(F.col("nx").alias("x"), F.col("ny").alias("y")).distinct().checkpoint()
         )
-    return labels
+        if not fully:
+            break
+    return labels, edges
 
 
 def _may_link() -> Column:
@@ -199,7 +209,8 @@ def _groups(sets: DataFrame) -> DataFrame:
     # First, one comparison for each set, with the smallest that shares a leading shingle.
     firsts = heads.groupBy("token").agg(F.min(F.when(roomy, F.struct(*head))).alias("f"), F.count("*").alias("sets")).where("sets > 1 AND f IS NOT NULL")
     pairs = heads.join(firsts.select("token", *other), "token").where((F.col("cls") != F.col("fcls")) & _may_link()).groupBy(F.col("cls").alias("b")).agg(F.min("fcls").alias("a"))
-    labels = join_groups(labels, similar_pairs(pairs.select("a", "b").checkpoint(), sets))
+    labels, between = join_groups(labels, similar_pairs(pairs.select("a", "b").checkpoint(), sets), fully=False)
+    none = pairs.select("a", "b").limit(0)
     turn, complete = 0, False
     while not complete:
         complete = turn == _ROUNDS
@@ -217,13 +228,15 @@ def _groups(sets: DataFrame) -> DataFrame:
             pairs = pairs.select(F.col("fcls").alias("a"), F.col("cls").alias("b"))
         pairs = pairs.distinct().checkpoint()
         if not pairs.isEmpty():
-            labels = join_groups(labels, similar_pairs(pairs, sets))
             turn += 1
+            # All links so far must count before what is left apart is compared in full.
+            labels, between = join_groups(labels, similar_pairs(pairs, sets), between, fully=turn >= _ROUNDS)
         elif heads.isEmpty():
             break
         else:
             turn = _ROUNDS
-    return labels
+            labels, between = join_groups(labels, none, between)
+    return join_groups(labels, none, between)[0]
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -236,7 +249,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     shared_dir(spark)
     folder = run_dir(spark, "near-duplicates")
-    blocks, n = counts.in_blocks(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")))
+    blocks, n = counts.in_blocks(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")), block_bytes=_BLOCK_BYTES)
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         found, _ = shingles(batch)
@@ -248,7 +261,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sets = spark.read.schema(sets.schema).parquet(f"{folder}/sets")
     distinct = sets.where("cls IS NOT NULL").select("cls", "n", "lead", "tokens", *_SKETCH).dropDuplicates(["cls"])
     distinct.write.parquet(f"{folder}/distinct")
-    labels = _groups(spark.read.schema(distinct.schema).parquet(f"{folder}/distinct"))
+    with settings(spark, _SMALL_BROADCASTS):
+        labels = _groups(spark.read.schema(distinct.schema).parquet(f"{folder}/distinct"))
     members = sets.select("doc_id", "cls").where("cls IS NOT NULL").join(labels, "cls")
     least = members.groupBy("comp").agg(F.min("doc_id").alias("component_id"))
     found = labels.join(least, "comp").select("cls", "component_id")
@@ -258,9 +272,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows whose identifier is the smallest of their group, with all their columns."""
-    extra = near_duplicates(docs, key, text).where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(extra.hint("shuffle_hash"), F.col(key) == F.col("_id"), "left_anti")
+    """One row of each group, with all its columns: that of the smallest identifier (nulls last; ties: any one).
+
+    Rows are told apart by identifier and text together. Rows equal in both are one row here, and stay or go together.
+    """
+    rows = texts.numbered(docs)
+    key, text = (f"c{docs.columns.index(name)}" for name in (key, text))
+    row = F.xxhash64(key, text)
+    groups = near_duplicates(rows.select(row.alias("row"), text), "row", text).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    members = rows.select(row.alias("row"), F.col(key).alias("id")).distinct().join(groups, "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"), F.count("*").alias("n"))
+    extra = members.join(first.where("n > 1"), "component_id").where("row != first.row").select("row", "id")
+    kept = rows.join(extra.hint("shuffle_hash"), (row == F.col("row")) & F.col(key).eqNullSafe(F.col("id")), "left_anti")
+    return kept.select(*texts.named(kept, docs.columns))
 
 
 def document_groups(spark, data_dir: str) -> DataFrame:
