@@ -2,6 +2,9 @@
 
 Each stage reads what the one before kept and writes it as Parquet under the
 cluster's shared folder. All but the last return the columns of the documents.
+
+Null texts count as empty; documents with null or repeated identifiers are told apart
+by their text as well. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.config import run_dir
 from tickforge.llm.dedup import drop_copies
-from tickforge.llm.mixing import in_mixed_order
+from tickforge.llm.mixing import in_mixed_order, mix_sources
 from tickforge.llm.near import drop_near_duplicates
 from tickforge.llm.pieces import encode_pieces
 from tickforge.llm.toxicity import fit_toxicity, score_toxicity
@@ -40,8 +43,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their text as sampled pieces."""
-    return encode_pieces(docs).drop("text")
+    """All documents with their text as sampled pieces, and their ``turn`` and ``place`` in the mix.
+
+    Files keep no order between them. The mix follows from the documents alone, so it is found again here.
+    """
+    return encode_pieces(mix_sources(docs)).drop("text")
 
 
 STAGES = [
