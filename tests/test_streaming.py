@@ -12,6 +12,7 @@ from tickforge.operators.ticks import clean_ticks
 from tickforge.schemas import CANDLE_COLUMNS, FEED, LANDED, M1_RAW
 from tickforge.sources.feed import decode_feed
 from tickforge.streaming import candles as live
+from tickforge.config import settings
 from tickforge.streaming import ingest
 from tickforge.streaming.arrival import read_arrival_candles, track_arrival_candles
 from tickforge.streaming.refresh import refresh_derived_tables
@@ -194,3 +195,14 @@ def test_files_per_batch_and_restarts_change_no_arrival_candle(spark, scratch):
             track_arrival_candles(stream, f"{scratch}/{name}-out", f"{scratch}/{name}-ck").awaitTermination()
         found = read_arrival_candles(spark, f"{scratch}/{name}-out").collect()
         assert sorted((r.instrument, f"{r.bucket:%Y-%m-%dT%H:%M}", r.bid_open, r.bid_close, r.tick_count) for r in found) == expected, name
+
+
+def test_a_backlog_is_written_by_several_tasks(spark, scratch):
+    rows = decode_feed(feed(spark, [(i, price_message()) for i in range(400)]))
+    for name, rows_per_file in (("small", 1000), ("backlog", 50)):
+        # Rows this few would otherwise be brought together again.
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            ingest.land_batch(rows, f"{scratch}/{name}", rows_per_file)
+        assert spark.read.parquet(f"{scratch}/{name}").count() == 400
+    files = {name: sum(f.endswith(".parquet") for _, _, found in os.walk(f"{scratch}/{name}") for f in found) for name in ("small", "backlog")}
+    assert files["small"] == 1 and files["backlog"] > 2

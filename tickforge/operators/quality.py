@@ -54,6 +54,18 @@ def unexpected_values(df: DataFrame, column: str, allowed: Iterable, keep: Seque
     return df.filter(value.isNotNull() & ~value.isin(list(allowed))).select(*keep, column)
 
 
+def unexpected_value_counts(df: DataFrame, table: str, accepted: Mapping[str, Iterable]) -> DataFrame:
+    """How often each value outside its column's accepted set occurs, for several columns in one pass:
+    ``table_name, column_name, value, n``."""
+    found = [
+        F.struct(F.lit(column).alias("column_name"), F.when(outside(column, allowed), F.col(column).cast("string")).alias("value"))
+        for column, allowed in accepted.items()
+    ]
+    values = df.select(F.inline(F.array(*found))).where("value IS NOT NULL")
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.lit(table).alias("table_name"), "column_name", "value", "n")
+
+
 def crossed_quotes(ticks: DataFrame) -> DataFrame:
     """Ticks whose ask is below the bid; locked quotes (ask = bid) pass."""
     return ticks.filter(F.col("ask") < F.col("bid"))

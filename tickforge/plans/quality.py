@@ -68,24 +68,13 @@ def session_pattern_violations_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def unexpected_session_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values of the session tables outside their accepted sets, counted per value."""
-    candles = _session_candles(spark, data_dir)
+    candles = materialize(spark, _session_candles(spark, data_dir), f"{run_dir(spark, 'session-values')}/session_candles")
     patterns = sessions.session_patterns(sessions.session_stats(candles))
-    checks = [
-        ("session_candles", candles, "session_name", [name for name, _, _ in SESSIONS]),
-        ("session_patterns", patterns, "session_name", [name for name, _ in SESSION_ORDER]),
-        ("session_patterns", patterns, "session_order", [order for _, order in SESSION_ORDER]),
-        ("session_patterns", patterns, "session_vol_regime", ["low", "normal", "high"]),
-    ]
-    out = None
-    for table, df, column, allowed in checks:
-        found = (
-            quality.unexpected_values(df, column, allowed)
-            .groupBy(F.col(column).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "n")
-        )
-        out = found if out is None else out.unionByName(found)
-    return out
+    names, orders = ([s[i] for s in SESSION_ORDER] for i in (0, 1))
+    accepted = {"session_name": names, "session_order": orders, "session_vol_regime": ["low", "normal", "high"]}
+    return quality.unexpected_value_counts(candles, "session_candles", {"session_name": [s[0] for s in SESSIONS]}).unionByName(
+        quality.unexpected_value_counts(patterns, "session_patterns", accepted)
+    )
 
 
 def _tradeable(spark: SparkSession, data_dir: str) -> DataFrame:

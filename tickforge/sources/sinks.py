@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickforge.config import PARQUET_CODEC
 
@@ -77,6 +78,17 @@ def renew(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def one_task_each(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Bring the rows of each key into one task, or into as many as ``rows_per_task`` asks for.
+
+    A small batch then gives one file for each key, and a backlog of one key is written by several tasks.
+    """
+    tasks = df.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"))
+    same = [df[k].eqNullSafe(tasks[k]) for k in keys]
+    spread = df.join(tasks, same, "left").select(df["*"], F.pmod(F.xxhash64(*(df[c] for c in df.columns)), "_tasks").alias("_task"))
+    return spread.repartition(*keys, "_task").drop("_task")
+
+
 # Layer of every derived table: staged ticks in bronze, other staging and
 # intermediate tables in silver, session marts in gold.
 LAYERS = {

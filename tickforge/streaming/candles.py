@@ -58,11 +58,12 @@ def write_m1_stream(
     checkpoint make each micro-batch land exactly once across restarts.
     """
     # Completed candles are few (one per instrument and minute), so gathering
-    # each instrument's candles of a batch into one task gives one file per
-    # instrument and flush instead of one per instrument and upstream task.
+    # each instrument's candles of a day into one task gives one file per
+    # instrument and flush instead of one per instrument and upstream task. A
+    # backfill of many days is still written by many tasks.
     writer = (
         candles.select(*CANDLE_COLUMNS)
-        .repartition("instrument")
+        .repartition("instrument", F.to_date("bucket"))
         .writeStream.format("parquet")
         .option("compression", PARQUET_CODEC)
         .option("path", m1_root)

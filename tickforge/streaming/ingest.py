@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +20,10 @@ from tickforge.config import PARQUET_CODEC
 from tickforge.operators.ticks import clean_ticks
 from tickforge.schemas import FEED, MESSAGE, PARTITION_COLUMNS, RAW_COLUMNS
 from tickforge.sources.feed import decode_feed
+from tickforge.sources.sinks import one_task_each
 
 LANDING_INTERVAL = "60 seconds"
+ROWS_PER_FILE = 2_000_000
 
 # Rows of the candle builder's inbox: the decoded message and where it came from.
 INBOX = T.StructType(
@@ -68,15 +71,18 @@ def trigger(writer, interval: str | None):
     return writer.trigger(processingTime=interval)
 
 
-def land_batch(batch: DataFrame, landing_root: str) -> None:
+def land_batch(batch: DataFrame, landing_root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Append one micro-batch of decoded price messages to the landing area.
 
     Rows are stamped with the write time; ``ingest_date`` is its UTC date and
-    ``file_name`` its ``YYYYMMDD_HHMMSS.parquet`` stamp. Hash partitioning by
-    broker and instrument gives one file per broker, instrument and batch.
+    ``file_name`` its ``YYYYMMDD_HHMMSS.parquet`` stamp. There is one file per broker, instrument and
+    batch, or several for a backlog of more than ``rows_per_file`` rows.
     An empty batch writes nothing.
     """
+    # The rows are counted before they are written; the feed is decoded once.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     if batch.isEmpty():
+        batch.unpersist()
         return
     stamped = (
         batch.withColumn("written_at", F.current_timestamp())
@@ -85,13 +91,13 @@ def land_batch(batch: DataFrame, landing_root: str) -> None:
     )
     columns = ["seq", *RAW_COLUMNS, "broker", "ingest_date", "file_name", "written_at"]
     (
-        stamped.select(*columns)
-        .repartition("broker", "instrument")
+        one_task_each(stamped.select(*columns), ["broker", "instrument"], rows_per_file)
         .write.mode("append")
         .option("compression", PARQUET_CODEC)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(landing_root)
     )
+    batch.unpersist()
 
 
 def land_raw_ticks(
