@@ -83,10 +83,10 @@ def one_task_each(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> Dat
 
     A small batch then gives one file for each key, and a backlog of one key is written by several tasks.
     """
-    tasks = df.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"))
-    same = [df[k].eqNullSafe(tasks[k]) for k in keys]
-    spread = df.join(tasks, same, "left").select(df["*"], F.pmod(F.xxhash64(*(df[c] for c in df.columns)), "_tasks").alias("_task"))
-    return spread.repartition(*keys, "_task").drop("_task")
+    tasks = df.groupBy(*(F.col(k).alias(f"_key{i}") for i, k in enumerate(keys))).agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"))
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    spread = df.join(tasks, same).withColumn("_task", F.pmod(F.xxhash64(*df.columns), "_tasks"))
+    return spread.repartition(*keys, "_task").select(*df.columns)
 
 
 # Layer of every derived table: staged ticks in bronze, other staging and
