@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.config import prepare_session
 from tickforge.operators import brokers
+from tickforge.operators.fills import fill_costs
 from tickforge.operators.ticks import clean_ticks
+from tickforge.plans.candles import tick_history
 from tickforge.sources.lake import read_landed, read_raw_ticks, table_path
 
 
@@ -27,3 +29,9 @@ def best_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wide each broker's spread is per instrument, and how much of the time it offers the best price."""
     return brokers.compare_brokers(*_history(spark, data_dir))
+
+
+def order_fill_costs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What small and large orders would have cost over the whole tick history."""
+    prepare_session(spark)
+    return fill_costs(clean_ticks(tick_history(spark, data_dir), keep=("broker", "bids", "asks")))

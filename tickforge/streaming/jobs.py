@@ -22,6 +22,7 @@ from tickforge.streaming.arrival import read_arrival_candles, track_arrival_cand
 from tickforge.streaming.bootstrap import bootstrap_lake
 from tickforge.streaming.refresh import refresh_derived_tables, refresh_tick_tables
 from tickforge.streaming.store import read_candle_store, run_candle_store
+from tickforge.streaming.versions import read_candle_versions, track_candle_versions
 
 
 def _read_candles(spark: SparkSession, path: str) -> DataFrame:
@@ -128,6 +129,15 @@ def live_candle_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_candle_store(spark, root)
 
 
+def candle_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every one-minute candle, as late ticks of the landing area corrected it."""
+    prepare_session(spark)
+    root = run_dir(spark, "candle-versions")
+    raw = ingest.stream_source(spark, table_path(data_dir, "landed_ticks"), LANDED)
+    track_candle_versions(raw, root, f"{root}/checkpoint").awaitTermination()
+    return read_candle_versions(spark, root)
+
+
 def bootstrap_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session patterns of a new lake that is built from the recorded feed alone."""
     prepare_session(spark)
