@@ -63,3 +63,11 @@ def test_words_are_whole_runs_of_letters(spark):
 def test_one_edit():
     assert all(spelling.one_edit(a, b) for a, b in [("abc", "abcd"), ("abc", "xabc"), ("abc", "axc"), ("", "a"), ("aab", "ab")])
     assert not any(spelling.one_edit(a, b) for a, b in [("abc", "abc"), ("abc", "acb"), ("abc", "abcde"), ("abc", "xbcd")])
+
+
+def test_no_side_of_a_join_is_copied_by_way_of_the_driver(spark, capsys):
+    words = spark.range(400).selectExpr("repeat(char(97 + id % 20), 8) AS word", "id AS n")
+    spelling._in_blocks(words).explain()
+    spelling.spelling_variants(words).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans

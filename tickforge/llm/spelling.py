@@ -31,6 +31,9 @@ BLOCK_WORDS = 2048
 # Words whose letter counts are multiplied in one go; small blocks go together.
 _TOGETHER = 1024
 _CLASSES = 90
+# Both sides of the joins grow with the vocabulary. Words and keys compress so well that Spark takes
+# one for small enough to copy to every machine, by way of the driver.
+_JOIN = "merge"
 
 
 def words_in(docs: DataFrame, text: str = "text", least_letters: int = LEAST_LETTERS) -> DataFrame:
@@ -61,7 +64,7 @@ def _in_blocks(words: DataFrame) -> DataFrame:
     sizes = keyed.groupBy("block").agg(F.count("*").alias("size"), F.min("longer").alias("shortest")).where("size > 1 AND shortest = 0")
     parts = F.ceil(F.col("size") / BLOCK_WORDS).cast("int")
     own = F.pmod(F.xxhash64("word"), parts).cast("int")
-    met = keyed.join(sizes, "block").withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    met = keyed.join(sizes.hint(_JOIN), "block").withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     return met.select("block", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "longer", "side", "word", "n")
 
 
@@ -160,7 +163,7 @@ def spelling_variants(words: DataFrame, least_letters: int = LEAST_LETTERS, leas
     best = F.min(F.struct((-F.col("form_n")).alias("n"), F.col("form").alias("word"))).alias("best")
     near = met.groupBy("word").agg(F.sum("n_near").alias("n_near"), best)
     common = -F.col("best.n") >= ratio * F.col("n")
-    variants = counted.join(near, "word", "left").select(
+    variants = counted.join(near.hint(_JOIN), "word", "left").select(
         "word", F.when(common, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(common, -F.col("best.n")).alias("form_n")
     )
     variants = materialize(spark, variants, f"{folder}/variants")
@@ -169,6 +172,6 @@ def spelling_variants(words: DataFrame, least_letters: int = LEAST_LETTERS, leas
     roots, steps = variants.where("form IS NOT NULL").select("word", F.col("form").alias("root")), 1
     while ratio**steps < most:
         on = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = materialize(spark, roots.join(on, "root", "left").select("word", F.coalesce("next", "root").alias("root")), f"{folder}/roots-{steps}")
+        roots = materialize(spark, roots.join(on.hint(_JOIN), "root", "left").select("word", F.coalesce("next", "root").alias("root")), f"{folder}/roots-{steps}")
         steps *= 2
-    return variants.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return variants.join(roots.hint(_JOIN), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
