@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.builders import book, iso, landed, landed_row
+from tickforge.config import settings
 from tickforge.operators import compaction
 from tickforge.schemas import BRONZE, BRONZE_COLUMNS, COMPACTION_REQUEST, PARTITION_COLUMNS
 from tickforge.sources.lake import read_raw_ticks
@@ -138,3 +139,14 @@ def test_landing_readers_skip_removed_files(spark, scratch):
     compaction.compact_ticks(spark, bronze_path, landed_df, _requests(spark, (DAY, True)), removed_log=log)
     assert read_landing(spark, landing, "alderfx", "EUR_USD", [DAY], removed_log=log).count() == 0
     assert read_landing(spark, landing, "alderfx", "EUR_USD", [DAY]).count() == 4
+
+
+def test_tasks_of_a_large_partition_follow_its_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(compaction, "ROWS_PER_SLICE", 20)
+    times = [f"10:{i // 60:02d}:{i % 60:02d}" for i in range(400)]
+    ticks = landed(spark, [_tick(i, t, "old") for i, t in enumerate(times)]).select(*BRONZE_COLUMNS)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        compaction.write_clustered(ticks, f"{scratch}/bronze")
+    files = read_raw_ticks(spark, f"{scratch}/bronze").groupBy(F.input_file_name()).agg(F.count("*"), F.min("time"), F.max("time")).orderBy("min(time)").collect()
+    assert len(files) > 10 and sum(f[1] for f in files) == 400 and max(f[1] for f in files) < 80
+    assert all(a[3] < b[2] for a, b in zip(files, files[1:]))

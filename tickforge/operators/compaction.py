@@ -30,6 +30,8 @@ from tickforge.sources.lake import REMOVED_COLUMNS, live_landed, read_removed
 from tickforge.sources.sinks import write_table
 
 REMOVED_LOG = "_removed_landing_files"
+# Rows that one task sorts and writes, about 20 MB of ticks in a shuffle.
+ROWS_PER_SLICE = 250_000
 
 
 def dedup_ticks(raw: DataFrame) -> DataFrame:
@@ -121,9 +123,13 @@ def write_clustered(df: DataFrame, path: str, mode: str = "overwrite", distinct:
     contiguous slice, so a large partition is written by several tasks into
     files with disjoint, ordered time ranges. Equal rows share a slice, so
     ``distinct`` removes repeats there without another shuffle.
+
+    The number of slices follows the number of rows, so a task's share does not
+    grow with the table. ``df`` is counted first; give a stored table.
     """
     order = [F.col(k).asc_nulls_first() for k in PARTITION_COLUMNS + ["time"]]
-    ranged = df.select(*BRONZE_COLUMNS).repartitionByRange(*order)
+    slices = df.count() // ROWS_PER_SLICE + 1
+    ranged = df.select(*BRONZE_COLUMNS).repartitionByRange(slices, *order)
     ordered = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*order)
     write_table(
         ordered.select(*BRONZE_COLUMNS),
