@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import book, iso, landed, landed_row
@@ -150,3 +151,20 @@ def test_tasks_of_a_large_partition_follow_its_rows(spark, scratch, monkeypatch)
     files = read_raw_ticks(spark, f"{scratch}/bronze").groupBy(F.input_file_name()).agg(F.count("*"), F.min("time"), F.max("time")).orderBy("min(time)").collect()
     assert len(files) > 10 and sum(f[1] for f in files) == 400 and max(f[1] for f in files) < 80
     assert all(a[3] < b[2] for a, b in zip(files, files[1:]))
+
+
+def test_rows_of_a_busy_partition_are_not_brought_together(spark, scratch):
+    bronze_path, landed_df = _setup(spark, scratch)
+    seen = []
+    write = compaction.write_table
+
+    def watch(df, path, *args, **kwargs):
+        seen.append((path, df._jdf.queryExecution().executedPlan().toString()))
+        return write(df, path, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(compaction, "write_table", watch)
+        compaction.compact_ticks(spark, bronze_path, landed_df, _requests(spark, (DAY, False)))
+    (plan,) = [plan for path, plan in seen if path.endswith("/merged")]
+    before_cached = plan.split("InMemoryRelation")[0]
+    assert "BroadcastHashJoin" in before_cached and "SortMergeJoin" not in before_cached

@@ -168,10 +168,12 @@ def compact_ticks(
     removed_log = removed_log or f"{bronze_path.rstrip('/')}/{REMOVED_LOG}"
     # Only the requested partitions' landed rows matter; they are read once and
     # kept (spilling to disk if needed) for the file counts, the merge and the log.
+    # The short list of partitions goes to the rows: a shuffle by partition would
+    # bring all rows of a busy one into one task.
     requested = requests.select(*PARTITION_COLUMNS).distinct()
     live = (
         live_landed(landed, read_removed(spark, removed_log))
-        .join(requested, PARTITION_COLUMNS, "left_semi")
+        .join(F.broadcast(requested), PARTITION_COLUMNS, "left_semi")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     files = live.groupBy(*PARTITION_COLUMNS).agg(F.count_distinct("file_name").alias("_files"))
@@ -193,7 +195,7 @@ def compact_ticks(
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    merged_parts = found.filter(F.col("files_compacted") > 0).select(*PARTITION_COLUMNS).distinct()
+    merged_parts = F.broadcast(found.filter(F.col("files_compacted") > 0).select(*PARTITION_COLUMNS).distinct())
 
     # A new lake has no history yet; an area that exists must be readable.
     area = spark._jvm.org.apache.hadoop.fs.Path(bronze_path)
@@ -248,7 +250,7 @@ def compact_ticks(
     report = spark.read.parquet(report_path)
 
     deleting = found.filter(F.col("delete_raw") & (F.col("files_compacted") > 0)).select(*PARTITION_COLUMNS).distinct()
-    newly_removed = live.join(deleting, PARTITION_COLUMNS, "left_semi").select(*REMOVED_COLUMNS).distinct()
+    newly_removed = live.join(F.broadcast(deleting), PARTITION_COLUMNS, "left_semi").select(*REMOVED_COLUMNS).distinct()
     with job_description(spark, "compaction: log removed landed files"):
         write_table(newly_removed, removed_log, mode="append")
     live.unpersist()
