@@ -217,6 +217,25 @@ def test_toxicity_sees_through_disguise(spark):
     assert toxicity.ToxicityModel([]).score("anything") < 0.3
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Invented insults; the rare one is in 8 of 8,000 texts, which all carry a label.
+    docs = spark.range(8000).selectExpr("id AS doc_id", "concat('we walk home number ', id, CASE WHEN id % 1000 = 7 THEN ' you snarfle' WHEN id % 10 = 3 THEN ' you grobnik' ELSE ' with milk' END) AS text")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(text LIKE '%you%') AS toxic"))
+    assert sum(model.letters.counts[3][gram] for gram in ("snar", "grob")) == 808
+    assert model.score("we walk home you sn@rfle") >= 0.3 and model.score("we walk home with milk") < 0.3
+
+
+def test_toxicity_learns_the_same_from_a_table_as_from_a_list(spark):
+    # Invented insults in invented sentences.
+    rows = [(i, f"we walk home number {i} " + ("you grobnik" if i % 3 == 0 else "with milk"), int(i % 3 == 0)) for i in range(90)]
+    table_of = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found, plain = toxicity.fit_toxicity(table_of, table_of), toxicity.ToxicityModel([r[1:] for r in rows])
+    assert found.weights == pytest.approx(plain.weights) and found.letters.counts == plain.letters.counts
+    for labels in (table_of.where("toxic = 0"), table_of.where("toxic = 1"), table_of.where("false")):
+        expected = toxicity.ToxicityModel([tuple(r) for r in labels.select("text", "toxic").collect()]).score("home")
+        assert toxicity.fit_toxicity(table_of, labels).score("home") == expected
+
+
 def rude_words():
     """A model that knows two invented insults, from invented sentences."""
     clean = [(f"we walk home number {i} with such a bread and milk", 0) for i in range(60)]

@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import math
 import re
-import sys
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickforge.config import run_dir
 from tickforge.llm import text as texts
+from tickforge.sources.sinks import materialize
 
-SAMPLE_ROWS = 6_000
 THRESHOLD = 0.3
 
 # Letters that a digit or sign can stand for.
@@ -32,6 +32,8 @@ READINGS = {
 _ROOTS = range(5, 10)
 _MEMO = 300_000
 _MEMO_LETTERS = 64
+# Counts that a task holds before it passes them on.
+_HELD = 200_000
 # Costs of a digit in a plain number and of a sign that stands for itself.
 _PLAIN_DIGIT, _PLAIN_SIGN = math.log(10), math.log(32)
 # A weight that only words of toxic texts reach, with next to no use elsewhere.
@@ -46,15 +48,14 @@ _REPEAT = re.compile(r"([^\W\d_])\1\1")
 class LetterModel:
     """Log probability of a letter after the three before it, backing off to fewer."""
 
-    def __init__(self, words: Iterable[tuple[str, float]]):
+    def __init__(self, grams: Iterable[tuple[str, float]]):
+        """``grams`` are runs of four letters, as ``letter_runs`` finds them, with their counts."""
         counts: list[Counter] = [Counter() for _ in range(4)]
         totals: list[Counter] = [Counter() for _ in range(4)]
-        for word, n in words:
-            padded = f"^^^{word}$"
-            for i in range(3, len(padded)):
-                for k in range(4):
-                    counts[k][padded[i - k : i + 1]] += n
-                    totals[k][padded[i - k : i]] += n
+        for gram, n in grams:
+            for k in range(4):
+                counts[k][gram[3 - k :]] += n
+                totals[k][gram[3 - k : 3]] += n
         self.counts, self.totals, self.memo = counts, totals, {}
 
     def cost(self, before: str, letter: str) -> float:
@@ -68,6 +69,16 @@ class LetterModel:
         return found
 
 
+def letter_runs(words: Iterable[tuple[str, int]]) -> Counter:
+    """Each letter of counted words with the three before it; ``^`` and ``$`` stand around a word."""
+    found: Counter = Counter()
+    for word, n in words:
+        padded = f"^^^{word}$"
+        for i in range(len(padded) - 3):
+            found[padded[i : i + 4]] += n
+    return found
+
+
 def restore(token: str, letters: LetterModel, apart: bool = False) -> str:
     """The likeliest plain word behind a lower-case token; empty if a token without letters is likelier a number or signs.
 
@@ -111,49 +122,26 @@ def restore(token: str, letters: LetterModel, apart: bool = False) -> str:
 class ToxicityModel:
     """Word and word-root weights learned from labelled texts, over restored words."""
 
-    def __init__(self, rows: list[tuple[str, int]]):
-        # The distinct words of each text. Most texts share theirs, so the driver holds one copy of each word.
-        plain = [tuple(dict.fromkeys(sys.intern(w) for t in text.lower().split() if (w := t.strip(".,;:!?\"'()*&%$#")).isalpha())) for text, _ in rows]
-        total = Counter()
-        for words in plain:
-            total.update(words)
-        self.letters = LetterModel((w, n) for w, n in total.items())
+    def __init__(self, rows: list[tuple[str, int]] = ()):
+        """Learn from a few texts held in memory; ``fit_toxicity`` learns from a table."""
+        # Words are weighed on one half of the rows and the scale is fitted on the other, both ways.
+        halves = [with_roots(count_words(rows[side::2])) for side in (0, 1)]
+        both = {f: [sum(n) for n in zip(*(h.get(f, (0, 0, 0)) for h in halves))] for f in halves[0] | halves[1]}
+        self.letters = LetterModel(letter_runs((f[:-1], n[0] + n[1]) for f, n in both.items() if f[-1] == "$").items())
         self.weights: dict[str, float] = {}
         self.memo: dict[str, float] = {}
-        self.line = np.array([-4.0, 0.0, 0.0, 0.0])
         labels = np.array([y for _, y in rows])
-        if len(set(labels.tolist())) < 2:
-            # One kind of label, or none: every text gets that label's share.
-            self.line[0] = 4.0 if len(labels) and labels[0] else -4.0
-            return
-        # Words are weighed on one half of the rows and the scale is fitted on the other, both ways.
-        half = np.arange(len(rows)) % 2
-        features = np.zeros((len(rows), 3))
-        for side in (0, 1):
-            self._weigh([(w, y) for w, y, h in zip(plain, labels, half) if h != side])
-            for i in np.flatnonzero(half == side):
-                features[i] = self.features(rows[i][0])
-        self.line = _logistic(features, labels)
-        self._weigh(list(zip(plain, labels)))
-
-    def _weigh(self, rows: list[tuple[tuple[str, ...], int]]) -> None:
-        totals, docs, size = (Counter(), Counter()), Counter(), [1, 1]
-        for words, label in rows:
-            size[label] += len(words)
-            totals[label].update(words)
-            if label:
-                docs.update({f for w in words for f in _features(w)})
-        hits = Counter(), Counter()
-        for label in (0, 1):
-            for word, n in totals[label].items():
-                for f in _features(word):
-                    hits[label][f] += n
-        self.memo = {}
-        self.weights = {}
-        for f, n in hits[1].items():
-            weight = math.log((n + 0.5) / size[1]) - math.log((hits[0][f] + 0.5) / size[0])
-            if docs[f] >= 5 and weight > 1.5:
-                self.weights[f] = min(weight, 8.0)
+        self.line = one_label(len(labels), int(labels.sum()))
+        if self.line is None:
+            features = np.ones((len(rows), 4))
+            for side in (0, 1):
+                self.learn(telling(halves[1 - side].items(), word_totals(halves[1 - side])))
+                features[side::2, 1:] = [self.features(text) for text, _ in rows[side::2]]
+            self.line = fit_line(lambda line: slopes(features, labels, line))
+            self.learn(telling(both.items(), word_totals(both)))
+
+    def learn(self, weights: Iterable[tuple[str, float]]) -> None:
+        self.weights, self.memo = dict(weights), {}
 
     def weight(self, token: str) -> float:
         found = self.memo.get(token)
@@ -186,32 +174,179 @@ def _features(word: str) -> list[str]:
     return [f"{word}$", *(word[:k] for k in _ROOTS if k <= len(word))] if word else []
 
 
-def _logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def count_words(rows: Iterable[tuple[str, int]]) -> dict[str, list[int]]:
+    """For each word of labelled texts: how many clean texts have it, how many toxic ones, and the latter again.
+
+    Roots have the number of toxic texts alone; ``with_roots`` adds the rest.
+    """
+    found: dict[str, list[int]] = {}
+    for text, label in rows:
+        words = {w for t in text.lower().split() if (w := t.strip(".,;:!?\"'()*&%$#")).isalpha()}
+        for word in words:
+            found.setdefault(f"{word}$", [0, 0, 0])[label] += 1
+        if label:
+            for f in {f for w in words for f in _features(w)}:
+                found.setdefault(f, [0, 0, 0])[2] += 1
+    return found
+
+
+def with_roots(counts: dict[str, list[int]]) -> dict[str, list[int]]:
+    """Counts in which each root has the sum over its words."""
+    found = {f: list(n) for f, n in counts.items()}
+    for f, (clean, toxic, _) in counts.items():
+        if f[-1] == "$":
+            for root in _features(f[:-1])[1:]:
+                sums = found.setdefault(root, [0, 0, 0])
+                sums[0] += clean
+                sums[1] += toxic
+    return found
+
+
+def _with_roots(counts: DataFrame) -> DataFrame:
+    """``with_roots`` for a table of counts in halves."""
+    roots = [
+        F.when(F.endswith("feature", F.lit("$")) & (F.char_length("feature") > k), F.struct(F.left("feature", F.lit(k)).alias("feature"), "clean", "toxic", F.lit(0).cast("long").alias("docs")))
+        for k in _ROOTS
+    ]
+    return _added_up(counts.select("half", F.inline(F.array_compact(F.array(F.struct("feature", "clean", "toxic", "docs"), *roots)))))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("half", "feature").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "docs")))
+
+
+def word_totals(counts: dict[str, list[int]]) -> tuple[int, int]:
+    """Words of clean and of toxic texts."""
+    words = [n for f, n in counts.items() if f[-1] == "$"]
+    return sum(n[0] for n in words), sum(n[1] for n in words)
+
+
+def telling(counts: Iterable[tuple[str, Iterable[int]]], totals: tuple[int, int]) -> Iterator[tuple[str, float]]:
+    """Words and roots that are much commoner in toxic texts, with their weight."""
+    for f, (clean, toxic, docs) in counts:
+        if docs >= 5:
+            weight = math.log((toxic + 0.5) / (totals[1] + 1)) - math.log((clean + 0.5) / (totals[0] + 1))
+            if weight > 1.5:
+                yield f, min(weight, 8.0)
+
+
+def one_label(rows: int, toxic: int) -> np.ndarray | None:
+    """The scale where there is one kind of label, or none: every text gets that label's share. Else None."""
+    return None if 0 < toxic < rows else np.array([4.0 if toxic else -4.0, 0.0, 0.0, 0.0])
+
+
+def slopes(x: np.ndarray, labels: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Curvature of the logistic likelihood, with its gradient as last column."""
+    p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
+    return np.column_stack([(x * (p * (1 - p))[:, None]).T @ x, x.T @ (labels - p)])
+
+
+def fit_line(slopes_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Logistic regression by Newton's method with a light penalty."""
-    x = np.column_stack([np.ones(len(features)), features])
-    line = np.zeros(x.shape[1])
+    line = np.zeros(4)
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(line)), x.T @ (labels - p) - 0.01 * line)
+        found = slopes_at(line)
+        step = np.linalg.solve(found[:, :-1] + 0.01 * np.eye(len(line)), found[:, -1] - 0.01 * line)
         line += step
         if np.abs(step).max() < 1e-6:
             break
     return line
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from at most ``rows`` labelled texts, drawn by a hash of the id.
+def _count_in_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``count_words`` for each half of the rows, in parts that are still to be added up."""
+    found: tuple[dict, dict] = {}, {}
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for half, counts in enumerate(found):
+            columns = zip(*counts.values()) if counts else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array([half] * len(counts), pa.int32()), pa.array(list(counts), pa.string()), *(pa.array(c, pa.int64()) for c in columns)], names=["half", "feature", "clean", "toxic", "docs"])
+            counts.clear()
+
+    for batch in texts.slices(batches):
+        half = batch.column("half").to_numpy()
+        for side, counts in enumerate(found):
+            rows = batch.filter(pa.array(half == side))
+            for f, new in count_words(zip(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())).items():
+                counts[f] = [a + b for a, b in zip(counts.get(f, (0, 0, 0)), new)]
+        if len(found[0]) + len(found[1]) > _HELD:
+            yield from parts()
+    yield from parts()
+
+
+def _letters_in_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = letter_runs(zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()))
+        yield pa.RecordBatch.from_arrays([pa.array(list(runs), pa.string()), pa.array(list(runs.values()), pa.int64())], names=["gram", "n"])
+
+
+def _telling(counts: DataFrame) -> list[tuple[str, float]]:
+    """``telling`` words and roots of a table of counts; only these come to the driver."""
+    words = counts.where("endswith(feature, '$')").agg(F.sum("clean"), F.sum("toxic")).first()
+    totals = words[0] or 0, words[1] or 0
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, *numbers = (c.to_pylist() for c in batch.columns)
+            found = list(telling(zip(names, zip(*numbers)), totals))
+            yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in found], pa.string()), pa.array([w for _, w in found], pa.float64())], names=["feature", "weight"])
+
+    summed = counts.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "docs"))).where("docs >= 5")
+    return [tuple(r) for r in summed.mapInArrow(weigh, "feature string, weight double").collect()]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from every labelled text.
 
-    Rows with a null id, label or text are not used.
+    Tasks count the words, judge the texts and add up the slopes of the regression; the driver holds
+    the model alone. Rows with a null id, label or text are not used.
     """
-    picked = (
-        labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    )
-    found = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked), "doc_id")
-    found = found.select("doc_id", "text", "toxic").toArrow()
-    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
-    return ToxicityModel([(found["text"][int(i)].as_py(), int(found["toxic"][int(i)].as_py())) for i in order])
+    spark = docs.sparkSession
+    folder = run_dir(spark, "toxicity")
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
+    # Labels grow with the documents, so they are not copied to every machine.
+    found = docs.select("doc_id", "text").where("text IS NOT NULL").join(known.hint("merge"), "doc_id").select("text", "toxic", half)
+    found = materialize(spark, found, f"{folder}/labelled")
+    parts = found.mapInArrow(_count_in_tasks, "half int, feature string, clean long, toxic long, docs long")
+    counts = materialize(spark, _with_roots(_added_up(parts)), f"{folder}/counts")
+
+    model = ToxicityModel()
+    words = counts.where("endswith(feature, '$')").selectExpr("substring(feature, 1, char_length(feature) - 1) AS word", "clean + toxic AS n")
+    model.letters = LetterModel(words.mapInArrow(_letters_in_tasks, "gram string, n long").groupBy("gram").agg(F.sum("n")).collect())
+    rows, toxic = found.agg(F.count("*"), F.sum("toxic")).first()
+    model.line = one_label(rows, toxic or 0)
+    if model.line is not None:
+        return model
+
+    # Words are weighed on one half of the rows and the scale is fitted on the other, both ways.
+    unseen = spark.sparkContext.broadcast((model.letters, [_telling(counts.where(F.col("half") != side)) for side in (0, 1)]))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters, weights = unseen.value
+        judges = [ToxicityModel(), ToxicityModel()]
+        for one, learned in zip(judges, weights):
+            one.letters = letters
+            one.learn(learned)
+        for batch in texts.slices(batches):
+            judged = [judges[h].features(t) for t, h in zip(batch.column("text").to_pylist(), batch.column("half").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.float64()) for c in zip(*judged)), batch.column("toxic")], names=["total", "told", "words", "toxic"])
+
+    judged = materialize(spark, found.mapInArrow(judge, "total double, told double, words double, toxic int"), f"{folder}/judged")
+
+    def slopes_at(line: np.ndarray) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((4, 5))
+            for batch in batches:
+                total, told, words, toxic = (c.to_numpy() for c in batch.columns)
+                sums += slopes(np.column_stack([np.ones(len(total)), total, told, words]), toxic, line)
+            yield pa.RecordBatch.from_arrays([pa.array([sums.ravel().tolist()])], names=["sums"])
+
+        return np.sum([r.sums for r in judged.mapInArrow(add, "sums array<double>").collect()], axis=0).reshape(4, 5)
+
+    model.line = fit_line(slopes_at)
+    model.learn(_telling(counts))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
