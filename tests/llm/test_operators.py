@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tickforge.config import settings
 from tickforge.llm import chat, dedup, fingerprints, language, mixing, near, pieces, scoring, toxicity, urls
 from tickforge.llm import text as texts
 
@@ -225,6 +226,17 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert model.score("we walk home you sn@rfle") >= 0.3 and model.score("we walk home with milk") < 0.3
 
 
+def test_toxicity_shuffles_only_texts_with_a_label(spark, scratch):
+    spark.range(0, 3000, 100).selectExpr("id AS doc_id", "int(id % 3 = 0) AS toxic").write.parquet(f"{scratch}/labels")
+    spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id) AS text").write.parquet(f"{scratch}/docs")
+    docs, labels = (spark.read.parquet(f"{scratch}/{name}") for name in ("docs", "labels"))
+    with settings(spark, toxicity.label_filter(30)):
+        found = toxicity.labelled_texts(docs, labels)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(r.text for r in found.collect()) == sorted(f"text {i}" for i in range(0, 3000, 100))
+    assert "might_contain" in plan
+
+
 def test_toxicity_learns_the_same_from_a_table_as_from_a_list(spark):
     # Invented insults in invented sentences.
     rows = [(i, f"we walk home number {i} " + ("you grobnik" if i % 3 == 0 else "with milk"), int(i % 3 == 0)) for i in range(90)]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.config import run_dir
+from tickforge.config import run_dir, settings
 from tickforge.llm import text as texts
 from tickforge.sources.sinks import materialize
 
@@ -295,6 +295,26 @@ def _telling(counts: DataFrame) -> list[tuple[str, float]]:
     return [tuple(r) for r in summed.mapInArrow(weigh, "feature string, weight double").collect()]
 
 
+def label_filter(labels: int) -> dict[str, str]:
+    """Settings with which ``labelled_texts`` tests documents against a Bloom filter of so many labels before it shuffles them."""
+    name, items = "spark.sql.optimizer.runtime.bloomFilter.", max(labels, 1000)
+    sizes = {"expectedNumItems": items, "maxNumItems": items, "numBits": 10 * items, "maxNumBits": 10 * items}
+    always = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1t"}
+    # Spark adds no filter to a join that it could do by a broadcast.
+    return {f"{name}{k}": str(v) for k, v in (sizes | always).items()} | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def labelled_texts(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``text, toxic, half`` of the documents that stored labels, one for each identifier, are known for.
+
+    Labels grow with the documents, so they are not copied to every machine.
+    """
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
+    # Spark filters by a table only where that table has a condition of its own.
+    known = known.where("toxic IN (0, 1)").hint("merge")
+    return docs.select("doc_id", "text").where("text IS NOT NULL").join(known, "doc_id").select("text", "toxic", half)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from every labelled text.
 
@@ -304,10 +324,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     spark = docs.sparkSession
     folder = run_dir(spark, "toxicity")
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
-    # Labels grow with the documents, so they are not copied to every machine.
-    found = docs.select("doc_id", "text").where("text IS NOT NULL").join(known.hint("merge"), "doc_id").select("text", "toxic", half)
-    found = materialize(spark, found, f"{folder}/labelled")
+    known = materialize(spark, known, f"{folder}/labels")
+    with settings(spark, label_filter(known.count())):
+        found = materialize(spark, labelled_texts(docs, known), f"{folder}/labelled")
     parts = found.mapInArrow(_count_in_tasks, "half int, feature string, clean long, toxic long, docs long")
     counts = materialize(spark, _with_roots(_added_up(parts)), f"{folder}/counts")
 
