@@ -55,12 +55,15 @@ def test_a_restart_loses_no_candle(spark, scratch):
     assert stored.count() == stored.select("instrument", "bucket").distinct().count() == 49
 
 
-def test_candles_expire_while_nothing_arrives(spark, scratch):
-    rows = spark.range(3).select(
+def _minutes(spark, start: int, end: int):
+    return spark.range(start, end).select(
         F.lit("EUR_USD").alias("instrument"), F.timestamp_seconds(F.col("id") * 60).alias("bucket"),
         *(F.lit(1.0).alias(c) for c in CANDLE_COLUMNS[2:-1]), F.lit(1).cast("long").alias("tick_count"),
     )
-    rows.write.parquet(f"{scratch}/m1")
+
+
+def test_candles_expire_while_nothing_arrives(spark, scratch):
+    _minutes(spark, 0, 3).write.parquet(f"{scratch}/m1")
     candles = ingest.stream_source(spark, f"{scratch}/m1", CANDLE_SCHEMA)
     query = serve_completed(candles, f"{scratch}/served", f"{scratch}/checkpoint", "1 second", ttl_seconds=8)
     sizes, end = [], time.time() + 90
@@ -71,3 +74,24 @@ def test_candles_expire_while_nothing_arrives(spark, scratch):
         time.sleep(0.5)
     query.stop()
     assert sizes[0] == 3 and sizes[-1] == 0
+
+
+def test_candles_of_a_day_share_a_timer_and_expire_each_in_its_time(spark, scratch):
+    _minutes(spark, 0, 3).write.parquet(f"{scratch}/m1")
+    candles = ingest.stream_source(spark, f"{scratch}/m1", CANDLE_SCHEMA)
+    query = serve_completed(candles, f"{scratch}/served", f"{scratch}/checkpoint", "1 second", ttl_seconds=15)
+    sizes, timers, late, end = [], set(), None, time.time() + 120
+    while time.time() < end and (not sizes or sizes[-1] != 0):
+        found = latest_snapshot(spark, f"{scratch}/served")
+        if found is not None and (size := found.count()) not in sizes[-1:]:
+            sizes.append(size)
+        timers |= {s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]}
+        late = late or (time.time() + 6 if sizes else None)
+        if sizes == [3] and time.time() > late:
+            _minutes(spark, 2, 5).write.mode("append").parquet(f"{scratch}/m1")
+            late = end
+        time.sleep(0.3)
+    query.stop()
+    # Minute 2 arrives again, so its time starts over.
+    assert sizes == [3, 5, 3, 0]
+    assert max(timers) == 1

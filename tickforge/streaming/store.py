@@ -36,23 +36,35 @@ _CHANGES = _CHANGE_SCHEMA.fieldNames()
 def expiring(candles: DataFrame, ttl_seconds: float) -> DataFrame:
     """Changes of a served table: each candle when it arrives, and its key again (``expired``) once its time is up.
 
-    Every candle is a key of its own with a timer, so no task holds an instrument's candles.
-    A candle that arrives again is served anew and its timer starts over.
+    An instrument's candles of one day share a timer, which is set for the first of them to expire. No task holds
+    more than such a day, and a long backlog does not start a timer for every minute.
+    A candle that arrives again is served anew and its time starts over.
     """
+    ttl = int(ttl_seconds * 1000)
 
     def serve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = pd.Timestamp(state.getCurrentProcessingTimeMs(), unit="ms")
+        now = state.getCurrentProcessingTimeMs()
+        # When each minute's candle was written.
+        written = dict(zip(*state.get)) if state.exists else {}
         if state.hasTimedOut:
-            state.remove()
-            row = pd.DataFrame([key], columns=["instrument", "bucket"])
+            over = [bucket for bucket, at in written.items() if at + ttl <= now]
+            for bucket in over:
+                del written[bucket]
+            rows = pd.DataFrame({"instrument": key[0], "bucket": pd.to_datetime(over, unit="us")})
+        else:
+            rows = pd.concat(batches).drop_duplicates("bucket", keep="last")
+            written |= dict.fromkeys(rows["bucket"].astype("datetime64[us]").astype("int64").tolist(), now)
+        expired = state.hasTimedOut
+        if written:
+            state.update((list(written), list(written.values())))
+            state.setTimeoutDuration(max(min(written.values()) + ttl - now, 1))
         else:
-            row = pd.concat(batches).iloc[[-1]]
-            state.update((now,))
-            state.setTimeoutDuration(int(ttl_seconds * 1000))
-        yield row.assign(written_at=now, expired=len(row.columns) == 2).reindex(columns=_CHANGES)
+            state.remove()
+        yield rows.assign(written_at=pd.Timestamp(now, unit="ms"), expired=expired).reindex(columns=_CHANGES)
 
-    return candles.select(*CANDLE_COLUMNS).groupBy("instrument", "bucket").applyInPandasWithState(
-        serve, _CHANGE_SCHEMA, "written_at timestamp", "append", GroupStateTimeout.ProcessingTimeTimeout
+    days = candles.select(*CANDLE_COLUMNS, F.to_date("bucket").alias("day"))
+    return days.groupBy("instrument", "day").applyInPandasWithState(
+        serve, _CHANGE_SCHEMA, "buckets array<long>, written array<long>", "append", GroupStateTimeout.ProcessingTimeTimeout
     )
 
 
