@@ -237,6 +237,15 @@ def test_toxicity_shuffles_only_texts_with_a_label(spark, scratch):
     assert "might_contain" in plan
 
 
+def test_toxicity_adds_up_words_and_roots_in_one_shuffle(spark):
+    # Counts of an invented insult, from two tasks.
+    parts = spark.createDataFrame([(0, "grobnik$", 1, 2, 2), (0, "grobnik$", 0, 1, 1), (1, "grobnik$", 4, 0, 0), (0, "grobn", 0, 0, 3)], "half int, feature string, clean long, toxic long, docs long")
+    counts = toxicity._with_roots(parts)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = {r.feature: tuple(r)[1:] for r in counts.collect()}
+    assert found == {"grobnik$": (1, 3, 3, 4, 0, 0), "grobn": (1, 3, 3, 4, 0, 0), "grobni": (1, 3, 0, 4, 0, 0), "grobnik": (1, 3, 0, 4, 0, 0)}
+
+
 def test_toxicity_learns_the_same_from_a_table_as_from_a_list(spark):
     # Invented insults in invented sentences.
     rows = [(i, f"we walk home number {i} " + ("you grobnik" if i % 3 == 0 else "with milk"), int(i % 3 == 0)) for i in range(90)]

@@ -32,6 +32,8 @@ READINGS = {
 _ROOTS = range(5, 10)
 _MEMO = 300_000
 _MEMO_LETTERS = 64
+# What is counted for each word or root.
+_COUNTS = ["clean", "toxic", "docs"]
 # Counts that a task holds before it passes them on.
 _HELD = 200_000
 # Costs of a digit in a plain number and of a sign that stands for itself.
@@ -202,17 +204,14 @@ def with_roots(counts: dict[str, list[int]]) -> dict[str, list[int]]:
     return found
 
 
-def _with_roots(counts: DataFrame) -> DataFrame:
-    """``with_roots`` for a table of counts in halves."""
+def _with_roots(parts: DataFrame) -> DataFrame:
+    """``with_roots`` for a table of counts in parts, one row for each word or root with the sums of both halves side by side."""
     roots = [
         F.when(F.endswith("feature", F.lit("$")) & (F.char_length("feature") > k), F.struct(F.left("feature", F.lit(k)).alias("feature"), "clean", "toxic", F.lit(0).cast("long").alias("docs")))
         for k in _ROOTS
     ]
-    return _added_up(counts.select("half", F.inline(F.array_compact(F.array(F.struct("feature", "clean", "toxic", "docs"), *roots)))))
-
-
-def _added_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("half", "feature").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "docs")))
+    rows = parts.select("half", F.inline(F.array_compact(F.array(F.struct("feature", *_COUNTS), *roots))))
+    return rows.groupBy("feature").agg(*(F.sum(F.when(F.col("half") == half, F.col(c)).otherwise(0)).alias(f"{c}{half}") for half in (0, 1) for c in _COUNTS))
 
 
 def word_totals(counts: dict[str, list[int]]) -> tuple[int, int]:
@@ -280,8 +279,9 @@ def _letters_in_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(list(runs), pa.string()), pa.array(list(runs.values()), pa.int64())], names=["gram", "n"])
 
 
-def _telling(counts: DataFrame) -> list[tuple[str, float]]:
-    """``telling`` words and roots of a table of counts; only these come to the driver."""
+def _telling(counts: DataFrame, halves: tuple[int, ...]) -> list[tuple[str, float]]:
+    """``telling`` words and roots in the given halves of a table of counts; only these come to the driver."""
+    counts = counts.select("feature", *(sum((F.col(f"{c}{half}") for half in halves), F.lit(0)).alias(c) for c in _COUNTS))
     words = counts.where("endswith(feature, '$')").agg(F.sum("clean"), F.sum("toxic")).first()
     totals = words[0] or 0, words[1] or 0
 
@@ -291,8 +291,7 @@ def _telling(counts: DataFrame) -> list[tuple[str, float]]:
             found = list(telling(zip(names, zip(*numbers)), totals))
             yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in found], pa.string()), pa.array([w for _, w in found], pa.float64())], names=["feature", "weight"])
 
-    summed = counts.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "docs"))).where("docs >= 5")
-    return [tuple(r) for r in summed.mapInArrow(weigh, "feature string, weight double").collect()]
+    return [tuple(r) for r in counts.where("docs >= 5").mapInArrow(weigh, "feature string, weight double").collect()]
 
 
 def label_filter(labels: int) -> dict[str, str]:
@@ -328,10 +327,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     with settings(spark, label_filter(known.count())):
         found = materialize(spark, labelled_texts(docs, known), f"{folder}/labelled")
     parts = found.mapInArrow(_count_in_tasks, "half int, feature string, clean long, toxic long, docs long")
-    counts = materialize(spark, _with_roots(_added_up(parts)), f"{folder}/counts")
+    counts = materialize(spark, _with_roots(parts), f"{folder}/counts")
 
     model = ToxicityModel()
-    words = counts.where("endswith(feature, '$')").selectExpr("substring(feature, 1, char_length(feature) - 1) AS word", "clean + toxic AS n")
+    words = counts.where("endswith(feature, '$')").selectExpr("substring(feature, 1, char_length(feature) - 1) AS word", "clean0 + toxic0 + clean1 + toxic1 AS n")
     model.letters = LetterModel(words.mapInArrow(_letters_in_tasks, "gram string, n long").groupBy("gram").agg(F.sum("n")).collect())
     rows, toxic = found.agg(F.count("*"), F.sum("toxic")).first()
     model.line = one_label(rows, toxic or 0)
@@ -339,7 +338,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return model
 
     # Words are weighed on one half of the rows and the scale is fitted on the other, both ways.
-    unseen = spark.sparkContext.broadcast((model.letters, [_telling(counts.where(F.col("half") != side)) for side in (0, 1)]))
+    unseen = spark.sparkContext.broadcast((model.letters, [_telling(counts, (1 - side,)) for side in (0, 1)]))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, weights = unseen.value
@@ -364,7 +363,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return np.sum([r.sums for r in judged.mapInArrow(add, "sums array<double>").collect()], axis=0).reshape(4, 5)
 
     model.line = fit_line(slopes_at)
-    model.learn(_telling(counts))
+    model.learn(_telling(counts, (0, 1)))
     return model
 
 
