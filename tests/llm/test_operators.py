@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -116,6 +117,18 @@ def test_pieces_join_to_the_text(spark):
     assert sorted(map(str, rows)) == sorted(map(str, pieces.decode_pieces(pieces.encode_pieces(docs.repartition(3))).collect()))
 
 
+def test_pieces_of_much_text_take_little_memory():
+    # Random letters, made up for the test.
+    letters = np.random.default_rng(3).choice(np.frombuffer(b"etaoinshr   ", np.uint8), (4000, 1000))
+    batch = pa.RecordBatch.from_arrays([pa.array([bytes(x).decode() for x in letters]), pa.array(np.arange(4000))], ["text", "_seed"])
+    known = vocabulary()
+    tracemalloc.start()
+    found = sum(len(b.column("piece_ids")) for b in pieces._encoded(iter([batch]), known, "text", ["text"]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 4000 and peak < 200 << 20, peak
+
+
 def test_pieces_are_drawn_with_their_probability():
     v, word, n = vocabulary(), "then", 40_000
     data, offsets = texts.utf8(pa.array([word] * n))

@@ -29,6 +29,8 @@ _SPACE_MARK = "▁"
 # Sums of probabilities are scaled anew after this many bytes, so that they never get too small.
 _SCALED = 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# Text that a task works on at a time; its lattice takes a hundred times the space and more.
+_SLICE_BYTES = 1 << 20
 
 
 class Vocabulary:
@@ -214,6 +216,14 @@ def _model(model_path: str | None) -> bytes:
         return f.read()
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, text: str, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows with their pieces in place of ``_seed``, their last column."""
+    for batch in texts.slices(batches, text, _SLICE_BYTES):
+        data, offsets = texts.utf8(batch.column(text))
+        ids, counts = sample_pieces(vocabulary, data, offsets, batch.column("_seed").to_numpy().view(np.uint64))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts.lists(ids, counts)], [*names, "piece_ids"])
+
+
 def encode_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", model_path: str | None = None, seed: int = 0) -> DataFrame:
     """Add ``piece_ids``, one sampled segmentation of the text of every row.
 
@@ -225,11 +235,7 @@ def encode_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", mode
     names = rows.columns[:-1]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(model.value)
-        for batch in texts.slices(batches, text):
-            data, offsets = texts.utf8(batch.column(text))
-            ids, counts = sample_pieces(vocabulary, data, offsets, batch.column("_seed").to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts.lists(ids, counts)], [*names, "piece_ids"])
+        yield from _encoded(batches, _vocabulary(model.value), text, names)
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("piece_ids", "_seed").schema)
     return rows.mapInArrow(encode, f"{kinds}, piece_ids array<int>")
