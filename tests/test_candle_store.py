@@ -13,6 +13,7 @@ from tickforge.plans.candles import feed_to_m1_job
 from tickforge.schemas import CANDLE_COLUMNS
 from tickforge.sources.feed import decode_feed
 from tickforge.sources.lake import read_feed
+from tickforge.sources.sinks import subfolders
 from tickforge.streaming import ingest
 from tickforge.streaming.arrival import CANDLE_SCHEMA
 from tickforge.streaming.jobs import live_candle_store_job
@@ -79,19 +80,21 @@ def test_candles_expire_while_nothing_arrives(spark, scratch):
 def test_candles_of_a_day_share_a_timer_and_expire_each_in_its_time(spark, scratch):
     _minutes(spark, 0, 3).write.parquet(f"{scratch}/m1")
     candles = ingest.stream_source(spark, f"{scratch}/m1", CANDLE_SCHEMA)
-    query = serve_completed(candles, f"{scratch}/served", f"{scratch}/checkpoint", "1 second", ttl_seconds=15)
-    sizes, timers, late, end = [], set(), None, time.time() + 120
-    while time.time() < end and (not sizes or sizes[-1] != 0):
-        found = latest_snapshot(spark, f"{scratch}/served")
-        if found is not None and (size := found.count()) not in sizes[-1:]:
-            sizes.append(size)
-        timers |= {s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]}
-        late = late or (time.time() + 6 if sizes else None)
-        if sizes == [3] and time.time() > late:
-            _minutes(spark, 2, 5).write.mode("append").parquet(f"{scratch}/m1")
-            late = end
-        time.sleep(0.3)
-    query.stop()
+    query = serve_completed(candles, f"{scratch}/served", f"{scratch}/checkpoint", "1 second", ttl_seconds=20)
+    timers, end = set(), time.time() + 150
+
+    def wait_for(size: int) -> None:
+        found = None
+        while time.time() < end and (found is None or found.count() != size):
+            time.sleep(0.5)
+            found = latest_snapshot(spark, f"{scratch}/served")
+            timers.update(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"])
+
+    wait_for(3)
+    time.sleep(10)
     # Minute 2 arrives again, so its time starts over.
-    assert sizes == [3, 5, 3, 0]
+    _minutes(spark, 2, 5).write.mode("append").parquet(f"{scratch}/m1")
+    wait_for(0)
+    query.stop()
+    assert [spark.read.parquet(p).count() for p in subfolders(spark, f"{scratch}/served")] == [3, 5, 3, 0]
     assert max(timers) == 1
