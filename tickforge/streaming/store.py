@@ -4,8 +4,8 @@ Three streams share the work, each with its own checkpoint, so a restart loses
 no candle:
 
 1. the feed becomes one-minute candles, each appended to the M1 store once it is complete;
-2. new candles of the M1 store are served, each with a timer that takes it back
-   after its time to live, also while no tick arrives;
+2. new candles of the M1 store are served, and each is taken back after its
+   time to live, also while no tick arrives;
 3. the candle in progress of every instrument is kept beside them.
 """
 
