@@ -71,6 +71,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_groups_are_kept_in_few_parts(spark):
+    near.shared_dir(spark)
+    labels = spark.createDataFrame([(i, i) for i in range(8)], "cls long, comp long")
+    links = spark.createDataFrame([(i, i + 1) for i in range(6)], "a long, b long")
+    with settings(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        _, between = near.join_groups(labels, links, fully=False)
+        found, _ = near.join_groups(labels, links)
+    assert between.count() > 0 and between.rdd.getNumPartitions() <= 16
+    assert {tuple(r) for r in found.collect()} == {*((i, 0) for i in range(7)), (7, 7)}
+
+
 def test_prefix_tree_counts_every_overlap():
     draw = np.random.default_rng(1)
     sets = [np.sort(draw.choice(40, draw.integers(1, 40), replace=False)) for _ in range(200)]
