@@ -9,6 +9,7 @@ import math
 import os
 import tracemalloc
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -333,6 +334,20 @@ def test_byte_probabilities_sum_to_one(spark):
     assert scores["banana"] > scores["nbaana"]
 
 
+def test_contexts_of_much_text_take_little_memory():
+    # Random letters, made up for the test.
+    letters = np.random.default_rng(3).choice(np.frombuffer(b"etaoinshr   ", np.uint8), (4000, 1000))
+    batch = pa.RecordBatch.from_arrays([pa.array([bytes(x).decode() for x in letters]), pa.array(np.arange(4000) % 2 == 0)], ["text", "held_out"])
+    (docs := Mock()).mapInArrow.return_value.groupBy.return_value.agg.return_value = None
+    scoring.byte_contexts(docs)
+    count = docs.mapInArrow.call_args.args[0]
+    tracemalloc.start()
+    found = sum(scoring.pc.sum(b.column("n")).as_py() for b in count(iter([batch])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 2000 * 1001 and peak < 180 << 20, peak
+
+
 def weighted_score(text, corpus):
     """Log10 probability of a text by the definition, from ``{training text: times}``."""
     seen = Counter()
