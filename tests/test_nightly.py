@@ -5,14 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import landed, ts
 from tests.conftest import data_dir
 from tickforge.operators import nightly
 from tickforge.operators.nightly import compact_due_files, landed_files
-from tickforge.schemas import BRONZE, BRONZE_COLUMNS
+from tickforge.schemas import BRONZE, BRONZE_COLUMNS, PARTITION_COLUMNS
 from tickforge.sources.lake import read_landed, read_raw_ticks
-from tickforge.sources.sinks import exists, subfolders
+from tickforge.sources.sinks import exists, materialize, subfolders
 
 
 def rows_of(report):
@@ -51,6 +52,30 @@ def test_nights_one_by_one_equal_all_at_once(spark, scratch):
     assert subfolders(spark, f"{scratch}/record") == runs
 
 
+def tick(name, price, written):
+    """One tick of a landed file, made up for the test."""
+    return (1, "PRICE", "t", [(str(price), 1)], [], None, None, None, True, "X", "b", dt.date(2026, 1, 14), name, ts(written))
+
+
+def test_a_file_written_over_two_nights_is_merged_whole_by_the_later(spark, scratch):
+    rows = [tick("a", 5, "2026-01-14 10:00"), tick("a", 6, "2026-01-15 10:00"), tick("b", 5, "2026-01-14 10:00"), tick("b", 7, "2026-01-14 10:00")]
+    ticks = landed(spark, rows)
+    first = rows_of(compact_due_files(spark, ticks, f"{scratch}/bronze", f"{scratch}/record", dt.datetime(2026, 1, 15, 0, 10)))
+    second = rows_of(compact_due_files(spark, ticks, f"{scratch}/bronze", f"{scratch}/record"))
+    assert [r[4:] for r in first + second] == [(1, 2, 2), (1, 1, 3)]
+    assert rows_of(compact_due_files(spark, ticks, f"{scratch}/once", f"{scratch}/record-once")) == first + second
+
+
+def test_ticks_find_their_night_without_a_shuffle(spark, scratch):
+    ticks = landed(spark, [tick("a", 5, "2026-01-14 10:00"), tick("a", 6, "2026-01-15 10:00"), tick("b", 5, "2026-01-14 10:00")])
+    files = landed_files(ticks).withColumn("due", F.lit(True))
+    others = materialize(spark, files.where("first_run_at < run_at"), f"{scratch}/others")
+    rows = nightly._due_rows(ticks, F.broadcast(files.select(*PARTITION_COLUMNS).distinct()), others)
+    assert sorted(r.run_at.day for r in rows.collect()) == [15, 16, 16]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_an_interrupted_run_is_finished_with_the_same_report(spark, scratch, monkeypatch):
     # Two copies of one tick, and another one, made up for the test.
     def row(seq, price):

@@ -32,6 +32,7 @@ from tickforge.sources.sinks import write_table
 REMOVED_LOG = "_removed_landing_files"
 # Rows that one task sorts and writes, about 20 MB of ticks in a shuffle.
 ROWS_PER_SLICE = 250_000
+_TIME_ORDER = [*PARTITION_COLUMNS, "time"]
 
 
 def dedup_ticks(raw: DataFrame) -> DataFrame:
@@ -115,24 +116,34 @@ def cluster_by_time(bronze: DataFrame, prefix_len: int = 19) -> DataFrame:
     )
 
 
-def write_clustered(df: DataFrame, path: str, mode: str = "overwrite", distinct: bool = False) -> None:
+def time_slices(df: DataFrame) -> DataFrame:
+    """Deal ticks out by partition keys and time, each task getting one contiguous slice.
+
+    A large partition is split over several tasks, and equal rows share a slice. The
+    number of slices follows the number of rows, so a task's share does not grow with
+    the table. ``df`` is read three times; give one that is quick to read.
+    """
+    return df.repartitionByRange(df.count() // ROWS_PER_SLICE + 1, *_TIME_ORDER)
+
+
+def in_time_order(slices: DataFrame) -> DataFrame:
+    return slices.sortWithinPartitions(*_TIME_ORDER)
+
+
+def write_clustered(df: DataFrame, path: str, mode: str = "overwrite", distinct: bool = False, ordered: bool = False) -> None:
     """Write ticks partitioned by broker, instrument and ingest_date, each
     partition's files in ascending time-text order.
 
-    Range partitioning on (partition keys, time) gives every task one
-    contiguous slice, so a large partition is written by several tasks into
-    files with disjoint, ordered time ranges. Equal rows share a slice, so
-    ``distinct`` removes repeats there without another shuffle.
-
-    The number of slices follows the number of rows, so a task's share does not
-    grow with the table. ``df`` is counted first; give a stored table.
+    The slices of ``time_slices`` become files with disjoint, ordered time
+    ranges. Equal rows share a slice, so ``distinct`` removes repeats there
+    without another shuffle. With ``ordered``, ``df`` holds such slices in time
+    order already and is written as it is.
     """
-    order = [F.col(k).asc_nulls_first() for k in PARTITION_COLUMNS + ["time"]]
-    slices = df.count() // ROWS_PER_SLICE + 1
-    ranged = df.select(*BRONZE_COLUMNS).repartitionByRange(slices, *order)
-    ordered = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*order)
+    if not ordered:
+        slices = time_slices(df.select(*BRONZE_COLUMNS))
+        df = in_time_order(slices.distinct() if distinct else slices)
     write_table(
-        ordered.select(*BRONZE_COLUMNS),
+        df.select(*BRONZE_COLUMNS),
         path,
         partition_by=PARTITION_COLUMNS,
         mode=mode,
