@@ -334,6 +334,16 @@ def test_byte_probabilities_sum_to_one(spark):
     assert scores["banana"] > scores["nbaana"]
 
 
+def test_blocks_scored_in_turns_leave_no_shuffle_and_the_same_scores(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, f"text {k} of {k % 7} words", k % 5 == 0) for k in range(40)], "doc_id long, text string, held_out boolean")
+    whole = {r.doc_id: r.score for r in scoring.score_texts(docs).collect()}
+    monkeypatch.setattr(scoring.counts, "in_blocks", functools.partial(scoring.counts.in_blocks, block_bytes=100))
+    scores = scoring.score_texts(docs)
+    assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()
+    rows = scores.collect()
+    assert len(rows) == 40 and all(math.isclose(r.score, whole[r.doc_id], rel_tol=1e-5) for r in rows)
+
+
 def test_contexts_of_much_text_take_little_memory():
     # Random letters, made up for the test.
     letters = np.random.default_rng(3).choice(np.frombuffer(b"etaoinshr   ", np.uint8), (4000, 1000))
